@@ -43,6 +43,8 @@ def strict_date(text: Column | str) -> Column:
 
 def lenient_timestamp(text: Column) -> Column:
     """Read an ISO 8601 time, converted to UTC, or a date written out in English; else null."""
+    # Spark reads a zone only after the seconds.
+    text = F.regexp_replace(text, r"([T ]\d{2}:\d{2})(?= ?[Z+-])", "$1:00")
     micros = F.unix_micros(text.try_cast("timestamp"))
     in_utc = F.timestamp_add("MICROSECOND", micros, moment(datetime(1970, 1, 1)))
     written = F.coalesce(*(F.try_to_date(text, pattern) for pattern in _WRITTEN_DATES))

@@ -1,12 +1,13 @@
 """The model families, their default settings and their MLlib estimators."""
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import product
 from typing import Any
 
-from pyspark.ml import Estimator, classification, regression
+from pyspark.ml import Estimator, Model, classification, regression
 from pyspark.sql import DataFrame
 
 from signalmill.operators.sampling import SEED
@@ -47,6 +48,14 @@ class ModelSpec:
     settings: Mapping[str, Any] = field(default_factory=dict)
     balanced: bool = False
 
+    @classmethod
+    def parse(cls, text: str) -> "ModelSpec":
+        """Read a spec such as 'random_forest,balanced,trees=50'."""
+        family, *parts = text.split(",")
+        settings = dict(part.split("=") for part in parts if part != "balanced")
+        typed = {name: json.loads(value) if value[:1].isdigit() else value for name, value in settings.items()}
+        return cls(family, typed, "balanced" in parts)
+
     def resolved(self, catalog: Mapping[str, Mapping[str, Any]]) -> dict[str, Any]:
         if self.family not in catalog:
             raise ValueError(f"Unknown model '{self.family}'; choose from {', '.join(catalog)}")
@@ -103,6 +112,18 @@ def laid_out(rows: DataFrame, spec: ModelSpec, row_count: int) -> DataFrame:
     return rows.repartition(tasks, "id").sortWithinPartitions("id")
 
 
+def fit_model(estimator: Estimator, rows: DataFrame) -> Model:
+    """Fit a copy of the estimator, and drop the training summary.
+
+    A summary holds on to the session and would be sent to every scoring task with the model. That
+    fails as soon as any query of the session has used ``observe``.
+    """
+    model = estimator.copy().fit(rows)
+    if getattr(model, "hasSummary", False):
+        model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return model
+
+
 def _forest(settings: Mapping[str, Any]) -> dict[str, Any]:
     return {
         "numTrees": settings["trees"],

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.functions.arrays import argmax, softmax
-from signalmill.models.catalog import CLASSIFIERS, ModelSpec, classifier_estimator, laid_out
+from signalmill.models.catalog import CLASSIFIERS, ModelSpec, classifier_estimator, fit_model, laid_out
 from signalmill.operators.execution import collect_bounded, in_parallel
 from signalmill.sources.location import Location
 
@@ -61,7 +61,7 @@ class Classifier:
 
         def fit_machine(target: Column, classes: int) -> Model:
             nominal = {"ml_attr": {"type": "nominal", "num_vals": classes}}
-            return estimator.copy().fit(examples.withColumn("label", target.cast("double").alias("", metadata=nominal)))
+            return fit_model(estimator, examples.withColumn("label", target.cast("double")).withMetadata("label", nominal))
 
         if spec.family == "svm" or (spec.family == "gradient_boosting" and len(labels) > 2):
             machines = in_parallel(rows.sparkSession, lambda own: fit_machine(F.col("label") == own, 2), labels)
@@ -137,6 +137,9 @@ class Classifier:
         if self.spec.family == "random_forest":
             trees = self.machines[0].getNumTrees
             return F.transform(outputs[0], lambda votes: votes / trees)
+        if self.spec.family == "logistic_regression" and len(self.labels) == 2:
+            # The two outputs are the log-odds and its negative, so they lie twice as far apart as they should.
+            return F.transform(outputs[0], lambda log_odds: log_odds / 2)
         if self.spec.family == "naive_bayes":
             # MLlib smooths the priors as well as the likelihoods; the plain class shares replace them.
             total = sum(self.class_sizes.values())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from signalmill.operators.execution import materialize
 from signalmill.operators.joins import lookup_join
 
-Order = Sequence[Column | str]
+Order = Sequence[str | Column]
 
 # Up to this k, Spark keeps only a group's best k rows in each task before it shuffles them.
 MAX_PUSHED_DOWN_RANK = 1000

@@ -12,13 +12,7 @@ from signalmill.operators.execution import together
 from signalmill.operators.joins import lookup_join
 from signalmill.operators.ordering import with_position
 from signalmill.operators.sampling import class_distribution
-from signalmill.plans.churn.features import (
-    CATEGORICAL_FEATURES,
-    FEATURE_TABLE,
-    FEATURES,
-    NUMERIC_FEATURES,
-    build_features,
-)
+from signalmill.plans.churn.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES, build_features
 from signalmill.plans.crm.load import load_extracts
 from signalmill.plans.crm.tables import CrmTables
 from signalmill.sources.store import Store
@@ -55,7 +49,7 @@ def customer_labels(crm: CrmTables, as_of: datetime = DEFAULT_AS_OF) -> DataFram
 
 def update_labels(store: Store, crm: CrmTables, as_of: datetime = DEFAULT_AS_OF) -> int:
     """Label the churned customers that have no label yet, and return how many those were."""
-    inserted = store.append_new(LABELS, customer_labels(crm, as_of), ["customer_id"])
+    inserted = store.append_new(LABELS, customer_labels(crm, as_of), ["customer_id"]).count()
     log.info("Inserted %d churn labels", inserted)
     return inserted
 
@@ -85,14 +79,13 @@ def churn_rates(training: DataFrame) -> DataFrame:
 
 def build_training_table(store: Store, crm: CrmTables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Bring labels and features up to date, replace the training table and report its churn rates."""
-    *_, splits = together(
+    _, features, splits = together(
         store.spark,
         lambda: update_labels(store, crm, as_of),
         lambda: build_features(store, crm, as_of),
         lambda: time_split(crm.customers),
     )
-    store.replace(TRAINING_TABLE, training_rows(store.read(FEATURE_TABLE), store.read(LABELS), splits))
-    training = store.read(TRAINING_TABLE)
+    training = store.replace(TRAINING_TABLE, training_rows(features, store.read(LABELS), splits))
     rates = {rate.split: rate.asDict() for rate in churn_rates(training).collect()}
     store.save_json(CHURN_RATES, rates)
     log.info("Training table: %s", list(rates.values()))

@@ -54,7 +54,7 @@ def delete_accounts(store: Store, crm: CrmTables, account_ids: DataFrame) -> Dat
         doomed = customers if CONSTRAINTS[table].parent == "crm_customers" else accounts
         before = tables[table].count()
         kept = tables[table].join(doomed, doomed.columns, "left_anti").select(*tables[table].columns)
-        after = store.replace(stored_name(table), kept)
+        after = store.replace(stored_name(table), kept).count()
         return {"table_name": table, "rows_before": before, "rows_deleted": before - after, "rows_after": after}
 
     leaves = ["usage_events", "support_tickets", "subscriptions", "billing_invoices"]

@@ -87,8 +87,8 @@ def update_partners(store: Store, count: int = TOP_PARTNERS) -> DataFrame:
     """Store each skill's ``partners`` per month, as a list in rank order."""
     partner = F.struct("partner_rank", "other_skill_id", "job_count")
     ranked = skill_partners(demanded_skills(store), count)
-    store.replace(PARTNERS, ranked.groupBy(_SKILL_MONTH).agg(ordered_list(partner, "partner_rank").alias("partners")))
-    return store.read(PARTNERS)
+    lists = ranked.groupBy(_SKILL_MONTH).agg(ordered_list(partner, "partner_rank").alias("partners"))
+    return store.replace(PARTNERS, lists)
 
 
 def hiring_profile(demanded: DataFrame, companies: int = TOP_COMPANIES) -> DataFrame:

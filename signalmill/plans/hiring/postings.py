@@ -107,8 +107,7 @@ def posting_tags(postings: DataFrame) -> DataFrame:
 
 def tag_postings(store: Store) -> DataFrame:
     """Replace the tag table by the tags of the stored postings."""
-    store.replace(TAGS, posting_tags(store.read(POSTINGS)))
-    return store.read(TAGS)
+    return store.replace(TAGS, posting_tags(store.read(POSTINGS)))
 
 
 def run_audit(sightings: DataFrame) -> DataFrame:
@@ -134,8 +133,7 @@ def run_audit(sightings: DataFrame) -> DataFrame:
 
 def write_run_log(store: Store, sightings: DataFrame) -> DataFrame:
     """Replace the log of scraper runs by an audit of all sightings."""
-    store.replace(RUN_LOG, run_audit(sightings))
-    return store.read(RUN_LOG)
+    return store.replace(RUN_LOG, run_audit(sightings))
 
 
 def _recency() -> Column:

@@ -60,7 +60,7 @@ def extract_new_skills(store: Store, taxonomy: DataFrame) -> int:
     """Find the skills of the stored postings that are new or changed, and return how many those were."""
     pending = store.not_stored(PROCESSED_SIGHTINGS, spread(store.read(POSTINGS)), ["sighting_id"])
     store.append_new(POSTING_SKILLS, posting_skills(pending, taxonomy), ["sighting_id"])
-    return store.append(PROCESSED_SIGHTINGS, pending.select("sighting_id"))
+    return store.append(PROCESSED_SIGHTINGS, pending.select("sighting_id")).count()
 
 
 def demanded_skills(store: Store) -> DataFrame:

@@ -23,8 +23,7 @@ def flag_near_duplicates(store: Store, threshold: float = SIMILARITY_THRESHOLD)
     matches = earliest_matches(articles.select(F.col("article_id").alias("id"), features), threshold)
     flagged = articles.join(matches.toDF("article_id", "duplicate_of", "similarity"), "article_id", "left")
     is_duplicate = F.isnotnull("duplicate_of").alias("is_duplicate")
-    store.replace(DUPLICATE_FLAGS, flagged.select("article_id", is_duplicate, "duplicate_of", "similarity"))
-    return store.read(DUPLICATE_FLAGS)
+    return store.replace(DUPLICATE_FLAGS, flagged.select("article_id", is_duplicate, "duplicate_of", "similarity"))
 
 
 def flagged_articles(store: Store) -> DataFrame:

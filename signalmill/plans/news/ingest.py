@@ -90,4 +90,5 @@ def store_articles(store: Store, articles: DataFrame, source: str) -> int:
         rows = materialize(store.not_stored(ARTICLES, rows, ["url"]))
         if not rows.join(store.read(ARTICLES), "article_id", "left_semi").isEmpty():
             raise ValueError(f"New articles from '{source}' reuse ids of stored ones; ids must be unique in a store")
-    return store.append(ARTICLES, rows.withColumns({"source": F.lit(source), "scraped_at": F.current_timestamp()}))
+    stamped = rows.withColumns({"source": F.lit(source), "scraped_at": F.current_timestamp()})
+    return store.append(ARTICLES, stamped).count()

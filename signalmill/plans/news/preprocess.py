@@ -44,7 +44,7 @@ def preprocess_articles(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
 def process_new_articles(store: Store, lexicon: DataFrame) -> int:
     """Process the stored articles that have no processed row yet, and return their number."""
     pending = store.not_stored(PROCESSED, spread(store.read(ARTICLES)), ["article_id"])
-    processed = store.append(PROCESSED, preprocess_articles(pending, lexicon))
+    processed = store.append(PROCESSED, preprocess_articles(pending, lexicon)).count()
     log.info("Processed %d articles", processed)
     return processed
 

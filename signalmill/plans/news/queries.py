@@ -77,8 +77,7 @@ def news_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading terms of each topic, the rarest terms and the make-up of the vocabulary."""
-    store = _with_processed(spark, data_dir)
-    return terms.write_term_report(store, topics.labelled_articles(store), _lexicon(spark, data_dir))
+    return topics.write_term_report(_with_processed(spark, data_dir), _lexicon(spark, data_dir))
 
 
 def news_training_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from signalmill.plans.news.preprocess import PROCESSED
 from signalmill.sources.store import Store
 
 VOCABULARY = "news/vocabulary"
-TERM_REPORT = "news/reports/terms"
 
 MAX_TERMS = 50_000
 KEYWORDS_PER_ARTICLE = 20
@@ -90,11 +89,3 @@ def term_report(documents: DataFrame, settings: TermSettings) -> DataFrame:
             top_k(rarity, [], order, RAREST_TERMS, "item_rank"),
         ]
     )
-
-
-def write_term_report(store: Store, documents: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Write the term report of (label, text) documents as a text file, and return its rows."""
-    report = materialize(term_report(documents, article_term_settings(lexicon)))
-    line = F.format_string("%-10s  %-20s  %3d. %-40s %14.6f", *report.columns)
-    store.export(TERM_REPORT, report.orderBy("section", "label", "item_rank").select(line), "text")
-    return report

@@ -7,13 +7,15 @@ from signalmill.models import selection, text
 from signalmill.models.catalog import Grid, ModelSpec
 from signalmill.models.classifier import confident_label
 from signalmill.models.text import TextClassifier, TrainingOptions
+from signalmill.operators.execution import materialize
 from signalmill.plans.news.duplicates import flagged_articles
 from signalmill.plans.news.preprocess import PROCESSED
-from signalmill.plans.news.terms import article_term_settings
+from signalmill.plans.news.terms import article_term_settings, term_report
 from signalmill.sources.store import Store
 
 TASK = "news/topics"
 CLASSIFICATIONS = "news/classifications"
+TERM_REPORT = "news/reports/terms"
 
 MIN_TOKENS = 51
 MODEL_VERSION = "v1.0.0"
@@ -34,6 +36,14 @@ def labelled_articles(store: Store, min_class_size: int = DEFAULT_OPTIONS.min_cl
     return text.without_rare_classes(documents, min_class_size)
 
 
+def write_term_report(store: Store, lexicon: DataFrame) -> DataFrame:
+    """Write each topic's leading terms and the vocabulary's make-up as a text file, and return the rows."""
+    report = materialize(term_report(labelled_articles(store), article_term_settings(lexicon)))
+    line = F.format_string("%-10s  %-20s  %3d. %-40s %14.6f", *report.columns)
+    store.export(TERM_REPORT, report.orderBy("section", "label", "item_rank").select(line), "text")
+    return report
+
+
 def training_split(store: Store, options: TrainingOptions = DEFAULT_OPTIONS) -> DataFrame:
     """The articles fit for training, with their stratified ``split`` and ``fold``."""
     return text.split_documents(labelled_articles(store, min_class_size=1), options)

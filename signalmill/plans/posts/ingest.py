@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.functions.text import clean_text, letter_tokens, normal_form, word_count
-from signalmill.operators.execution import spread
+from signalmill.operators.execution import spread, together
 from signalmill.operators.lexicon import with_base_forms
 from signalmill.operators.ordering import first_per_group, with_position
 from signalmill.operators.sampling import SEED, class_distribution, undersample
@@ -51,7 +51,7 @@ def with_provenance(posts: DataFrame, source: str) -> DataFrame:
 
 def store_posts(store: Store, tweets: DataFrame, source: str = "archive") -> int:
     """Append the posts whose content is new, and return their number."""
-    return store.append_new(POSTS, with_provenance(unique_posts(tweets), source), ["content_hash"])
+    return store.append_new(POSTS, with_provenance(unique_posts(tweets), source), ["content_hash"]).count()
 
 
 def load_posts(store: Store, csv_path: str, source: str = "archive") -> DataFrame:
@@ -74,7 +74,8 @@ def process_new_posts(store: Store, lexicon: DataFrame) -> dict[str, int]:
     pending = store.not_stored(PROCESSED, spread(posts.where(F.isnotnull("text"))), ["content_hash"])
     processed = with_processed_text(pending, lexicon, "content_hash").drop("text")
     stamped = processed.withColumns({"language": F.lit(LANGUAGE), "processed_at": F.current_timestamp()})
-    report = {"processed": store.append(PROCESSED, stamped), "failed": posts.where(F.isnull("text")).count()}
+    counts = together(store.spark, lambda: store.append(PROCESSED, stamped).count(), posts.where("text IS NULL").count)
+    report = dict(zip(("processed", "failed"), counts))
     log.info("Posts: %s", report)
     return report
 

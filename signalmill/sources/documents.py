@@ -1,20 +1,30 @@
 """Folders of documents, one file each."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.file_text import BINARY_TYPES, extracted_text
 from signalmill.functions.text import is_blank
+from signalmill.operators.execution import gather, materialize, small_table
 from signalmill.sources.location import Location
 
 TEXT_TYPES = ("txt", "md")
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file in the folder, as for ``as_documents``."""
-    Location(spark, folder).require("Document folder")
-    files = spark.read.format("binaryFile").load(folder)
-    return as_documents(files.select(F.substring_index("path", "/", -1).alias("source"), "content"))
+    """One row per file in the folder, as for ``as_documents``. The files are opened only once."""
+    file_count = Location(spark, folder).require("Document folder").file_count()
+    scan = spark.read.format("binaryFile").load(folder)
+    files = gather(scan).select(F.substring_index("path", "/", -1).alias("source"), "content")
+    documents = materialize(as_documents(files))
+    if documents.count() == file_count:
+        return documents
+    # A scan passes over files of zero bytes in silence; only Spark's listing knows their names.
+    names = ({"source": unquote(path.rpartition("/")[2])} for path in scan.inputFiles())
+    empty = small_table(spark, names, "source string").join(documents, "source", "left_anti")
+    return documents.union(as_documents(empty.withColumn("content", F.lit(b""))))
 
 
 def as_documents(files: DataFrame) -> DataFrame:

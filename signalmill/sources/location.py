@@ -37,6 +37,9 @@ class Location:
         matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def file_count(self) -> int:
+        return self._file_system.getContentSummary(self._hadoop_path).getFileCount()
+
     def size(self) -> int:
         return self._file_system.getFileStatus(self._hadoop_path).getLen()
 

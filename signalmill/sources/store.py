@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -88,11 +88,11 @@ class Store:
         same_key = [F.col(column).eqNullSafe(F.col(f"_stored_{column}")) for column in key]
         return rows.join(stored, same_key, "left_anti")
 
-    def append(self, name: str, rows: DataFrame) -> int:
-        """Add all rows or none, and return their number."""
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add all rows or none, and return them as stored."""
         return self._write(name, rows, "append")
 
-    def append_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> int:
+    def append_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add the rows whose key is not stored yet, so that repeating the call adds nothing."""
         return self.append(name, self.not_stored(name, rows, key))
 
@@ -104,8 +104,8 @@ class Store:
         else:
             self._write(name, rows, "append", batch=batch)
 
-    def replace(self, name: str, rows: DataFrame) -> int:
-        """Make these rows the whole table, and return their number."""
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make these rows the whole table, and return them as stored."""
         return self._write(name, rows, "replace")
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
@@ -137,9 +137,12 @@ class Store:
     def _layout(folder: Location) -> dict[str, Any]:
         return json.loads((folder / _LAYOUT).read_text())
 
-    def _write(self, name: str, rows: DataFrame, mode: str, **layout: Any) -> int:
-        written = Observation()
+    def _write(self, name: str, rows: DataFrame, mode: str, **layout: Any) -> DataFrame:
+        if mode != "replace" and self.has(name):
+            stored = StructType.fromJson(self._layout(self.latest(name))["schema"]).simpleString()
+            if rows.schema.simpleString() != stored:
+                raise ValueError(f"'{name}' has the columns {stored}, not {rows.schema.simpleString()}")
         with self.publish(name, mode) as folder:
-            rows.observe(written, F.count("*").alias("rows")).write.parquet(folder.path)
+            rows.write.parquet(folder.path)
             (folder / _LAYOUT).write_text(json.dumps({"schema": rows.schema.jsonValue(), **layout}))
-        return written.get["rows"]
+        return self.spark.read.schema(rows.schema).parquet(folder.path)

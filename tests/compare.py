@@ -1,14 +1,22 @@
 """Comparing Spark results with expected rows and with DuckDB's."""
 
+import io
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 
+def each_query(expected: Mapping[Callable, str]) -> pytest.MarkDecorator:
+    """Run a test once for every ``query`` and the ``sql`` that states its result."""
+    return pytest.mark.parametrize(("query", "sql"), expected.items(), ids=[query.__name__ for query in expected])
+
+
 def expected_result(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB finds in the folder's tables."""
     with duckdb.connect() as connection:
@@ -39,6 +47,14 @@ def column_values(rows: DataFrame, expression: Any) -> list:
     return [row[0] for row in rows.select(expression).collect()]
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as adaptive execution finally ran it."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def _plain(value: Any) -> Any:
     if isinstance(value, dict):
         value = list(value.values())
