@@ -14,15 +14,13 @@ def using(value: Column, expression: Callable[[Column], Column]) -> Column:
 def ngrams(words: Column, longest: int) -> Column:
     """The words, followed by all runs of two to ``longest`` neighbours, joined by a space."""
 
-    def all_runs(single: Column) -> Column:
-        runs = [single]
-        for length in range(2, longest + 1):
-            count = F.greatest(F.size(single) - (length - 1), F.lit(0))
-            heads, lasts = F.slice(runs[-1], 1, count), F.slice(single, length, count)
-            runs.append(F.zip_with(heads, lasts, lambda head, last: F.concat(head, F.lit(" "), last)))
-        return F.concat(*runs)
-
-    return using(words, all_runs)
+    def runs(single: Column, length: int) -> Column:
+        starts = F.slice(single, 1, F.greatest(F.size(single) - (length - 1), F.lit(0)))
+        return F.transform(
+            starts, lambda first, at: F.concat_ws(" ", first, *(single[at + step] for step in range(1, length)))
+        )
+
+    return using(words, lambda single: F.concat(single, *(runs(single, length) for length in range(2, longest + 1))))
 
 
 def softmax(margins: Column) -> Column:

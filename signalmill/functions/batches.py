@@ -44,3 +44,20 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as Arrow lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def used_indices(vectors: pa.Array) -> np.ndarray:
+    """The sorted indices at which any of the unwrapped sparse vectors has a value."""
+    return np.flatnonzero(np.bincount(vectors.field("indices").flatten().to_numpy()))
+
+
+def to_dense(vectors: pa.Array, kept: np.ndarray) -> np.ndarray:
+    """Unwrapped sparse vectors as the rows of a matrix that has a column for each kept index."""
+    column_of = np.full(vectors.field("size")[0].as_py(), -1, np.int32)
+    column_of[kept] = np.arange(len(kept))
+    rows, indices = unnest(vectors.field("indices"))
+    columns = column_of[indices.to_numpy()]
+    wanted = columns >= 0
+    matrix = np.zeros((len(vectors), len(kept)))
+    matrix[rows[wanted], columns[wanted]] = vectors.field("values").flatten().to_numpy()[wanted]
+    return matrix

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from signalmill.functions.batches import unnest
 
-_BASKETS_PER_PRODUCT = 4_096
-_ITEMS_PER_PRODUCT = 1_024
+# Counts up to this size are also still exact in single precision.
+_MATRIX_CELLS = 4_000_000
 
 
 def pair_counts(baskets: DataFrame, by: str) -> DataFrame:
@@ -25,9 +25,8 @@ def pair_counts(baskets: DataFrame, by: str) -> DataFrame:
         for batch in batches:
             for group in pc.unique(batch[by]):
                 own = batch["items"].filter(pc.is_in(batch[by], pa.repeat(group, 1)))
-                for start in range(0, len(own), _BASKETS_PER_PRODUCT):
-                    for cells in _shared_baskets(own[start : start + _BASKETS_PER_PRODUCT]):
-                        yield pa.record_batch({by: pa.repeat(group, len(cells["item"])), **cells})
+                for cells in _shared_baskets(own):
+                    yield pa.record_batch({by: pa.repeat(group, len(cells["item"])), **cells})
 
     schema = f"{by} {dict(baskets.dtypes)[by]}, item bigint, other_item bigint, basket_count bigint"
     partial = baskets.select(by, "items").sortWithinPartitions(by).mapInArrow(count_batches, schema)
@@ -37,10 +36,15 @@ def pair_counts(baskets: DataFrame, by: str) -> DataFrame:
 def _shared_baskets(baskets: pa.Array) -> Iterator[dict[str, np.ndarray]]:
     basket_numbers, listed = unnest(baskets)
     items, item_numbers = np.unique(listed.to_numpy(), return_inverse=True)
+    if len(items) * len(baskets) > _MATRIX_CELLS and len(baskets) > 1:
+        yield from _shared_baskets(baskets[: len(baskets) // 2])
+        yield from _shared_baskets(baskets[len(baskets) // 2 :])
+        return
     incidence = np.zeros((len(items), len(baskets)), np.float32)
     incidence[item_numbers, basket_numbers] = 1
-    for start in range(0, len(items), _ITEMS_PER_PRODUCT):
-        counts = incidence[start : start + _ITEMS_PER_PRODUCT] @ incidence.T
+    step = _MATRIX_CELLS // (len(items) + 1) + 1
+    for start in range(0, len(items), step):
+        counts = incidence[start : start + step] @ incidence.T
         np.fill_diagonal(counts[:, start:], 0)
         rows, columns = np.nonzero(counts)
         yield {

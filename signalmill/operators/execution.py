@@ -7,10 +7,12 @@ from typing import Any, TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from signalmill.session import scratch_folder
+from signalmill.sources.tables import write_table
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -25,15 +27,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table survives the loss of executors. Unlike a checkpoint it lets later steps prune columns,
     count from metadata and choose their joins by its true size.
     """
-    path = (scratch_folder(rows.sparkSession) / "rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_table(rows, (scratch_folder(rows.sparkSession) / "rows").path)
+
+
+def computed_once(rows: DataFrame) -> DataFrame:
+    """Keep the optimizer from copying these columns' costly expressions into later filters and Python calls.
+
+    It looks through projections, but not through a generator. Nothing is shuffled or stored.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small file scan out to all cores before costly per-row work. Large scans stay as they are."""
+    """Deal a small file scan out to all cores before costly per-row work. Large scans stay as they are.
+
+    Spark cuts a small input into one split per core, but only the splits that hold a row group get rows.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    return scan.repartition(cores) if is_small else scan
 
 
 def gather(rows: DataFrame) -> DataFrame:

@@ -1,19 +1,21 @@
 """For each document, the earliest document that it nearly repeats.
 
 Weighted MinHash (Moulton and Jiang, "Maximally Consistent Sampling", 2018) puts similar documents into
-shared buckets. A bucket's members are never all paired up. They are compared with its earliest members
-in growing waves, and drop out as soon as no later member could be an earlier match than the one they
-have. A group of copies, however large, is done after the first wave. Every reported similarity is exact.
+shared buckets, and buckets with the same earliest member form one group. A group is cut into blocks,
+and a task compares two blocks by one matrix product, so no pair ever becomes a row. Members meet the
+earliest blocks first, in growing waves, and drop out as soon as no later block could hold an earlier
+match than the one they have. A group of copies, however large, is done after the first wave.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.functions.batches import from_matrix, unnest
+from signalmill.functions.batches import from_matrix, to_dense, unnest, used_indices
 from signalmill.operators.execution import materialize
 from signalmill.operators.joins import lookup_join
 from signalmill.operators.ordering import with_position
@@ -21,29 +23,36 @@ from signalmill.operators.sampling import SEED
 
 # The accepted chance that a pair right at the threshold shares no bucket.
 MISS_RATE = 0.01
+BLOCK_SIZE = 512
 
 _WAVE_GROWTH = 8
-_PARTNERS_PER_TASK = 64
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_TILE = ["leader", "seeker_block", "partner_block"]
 
 
-def earliest_matches(documents: DataFrame, threshold: float, seed: int = SEED) -> DataFrame:
+def earliest_matches(
+    documents: DataFrame, threshold: float, seed: int = SEED, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """(id, match, similarity) for the documents with cosine >= threshold to one with a smaller id.
 
-    ``documents`` has a unique ``id`` and ``features``, a non-negative sparse vector of length one.
+    ``documents`` has a unique bigint ``id`` and ``features``, a non-negative sparse vector of length
+    one. A match may be missed, rarely; a reported similarity is always exact.
     """
     if not 0.5 <= threshold <= 1:
         raise ValueError(f"The threshold must lie between 0.5 and 1, not {threshold}")
     vectors = materialize(documents.select("id", F.unwrap_udt("features").alias("vector")))
-    members = _shared_buckets(vectors, threshold, seed)
-    best, waiting, compared = None, members, 0
+    members = _groups(vectors, threshold, seed)
+    best, waiting, blocks = None, members.withColumn("seat", F.col("position")), range(1)
     while True:
-        reach = max(compared, 1) * _WAVE_GROWTH
-        found = _verified(_wave(waiting, members, compared, reach), vectors, threshold)
+        found = _compared(_tiles(waiting, members, blocks, block_size), vectors, threshold)
         best = materialize(_earliest(found if best is None else best.union(found)))
-        waiting, compared = materialize(_still_waiting(waiting, members, best, reach)), reach
+        ahead = members.where(F.col("position") == blocks.stop * block_size + 1)
+        if ahead.isEmpty():
+            return best
+        waiting = with_position(_still_waiting(waiting, ahead, best), ["id"], ["leader"], "seat")
         if waiting.isEmpty():
             return best
+        blocks = range(blocks.stop, blocks.stop * _WAVE_GROWTH)
 
 
 def band_shape(document_count: int, threshold: float) -> tuple[int, int]:
@@ -53,42 +62,54 @@ def band_shape(document_count: int, threshold: float) -> tuple[int, int]:
     return terms, math.ceil(math.log(MISS_RATE) / math.log(1 - agreement**terms))
 
 
-def _shared_buckets(vectors: DataFrame, threshold: float, seed: int) -> DataFrame:
-    """(bucket, id, position by id) for all buckets with more than one member."""
+def _groups(vectors: DataFrame, threshold: float, seed: int) -> DataFrame:
+    """(leader, id, position by id) for all documents that share a bucket. The leader is the earliest."""
     keys = _bucket_keys(F.col("vector"), *band_shape(vectors.count(), threshold), seed)
-    with_terms = vectors.where(F.size("vector.indices") > 0)
-    members = materialize(with_terms.select("id", F.explode(keys).alias("bucket")))
-    shared = members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    return with_position(lookup_join(members, shared, ["bucket"], "inner"), ["id"], ["bucket"])
+    entries = materialize(vectors.where(F.size("vector.indices") > 0).select("id", F.explode(keys).alias("bucket")))
+    buckets = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
+    shared = lookup_join(entries, buckets.where(F.col("size") > 1), ["bucket"], "inner")
+    return with_position(shared.select("leader", "id").distinct(), ["id"], ["leader"])
+
+
+def _tiles(waiting: DataFrame, members: DataFrame, blocks: range, block_size: int) -> DataFrame:
+    """The ids in each tile: a block of waiting members, packed by ``seat``, and one of the group's ``blocks``."""
+
+    def block_of(place: str) -> Column:
+        return F.floor((F.col(place) - 1) / block_size)
 
+    partner_blocks = F.sequence(F.lit(blocks.start), F.least(block_of("position"), F.lit(blocks.stop - 1)))
+    seekers = waiting.withColumn("seeker_block", block_of("seat")).withColumn("partner_block", F.explode(partner_blocks))
+    before = F.col("partner_block") * block_size
+    positions = F.sequence(before + 1, F.least(before + block_size, "last_position"))
+    tiles = seekers.groupBy(_TILE).agg(F.max("position").alias("last_position"))
+    partners = tiles.withColumn("position", F.explode(positions)).join(members, ["leader", "position"])
+    return seekers.select(*_TILE, "id", F.lit(True).alias("seeks")).union(partners.select(*_TILE, "id", F.lit(False)))
 
-def _wave(waiting: DataFrame, members: DataFrame, compared: int, reach: int) -> DataFrame:
-    """Pair the waiting members with those at the next positions, which are cut into blocks."""
-    partners = members.where(F.col("position").between(compared + 1, reach)).select(
-        "bucket", F.floor((F.col("position") - 1) / _PARTNERS_PER_TASK).alias("block"), F.col("id").alias("match")
-    )
-    last_block = F.floor((F.least(F.col("position") - 1, F.lit(reach)) - 1) / _PARTNERS_PER_TASK)
-    blocks = F.sequence(F.lit(compared // _PARTNERS_PER_TASK), last_block)
-    seekers = waiting.where(F.col("position") > compared + 1).select("id", "bucket", F.explode(blocks).alias("block"))
-    pairs = seekers.join(partners, ["bucket", "block"]).where(F.col("match") < F.col("id"))
-    return pairs.select("id", "match").distinct()
 
+def _compared(tiles: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    def first_matches(tile: pa.Table) -> pa.Table:
+        seekers, partners = tile.filter(tile["seeks"]), tile.filter(pc.invert(tile["seeks"])).sort_by("id")
+        own, other = seekers["vector"].combine_chunks(), partners["vector"].combine_chunks()
+        terms = np.intersect1d(used_indices(own), used_indices(other), assume_unique=True)
+        similarities = to_dense(own, terms) @ to_dense(other, terms).T
+        ids, partner_ids = seekers["id"].to_numpy(), partners["id"].to_numpy()
+        matches = (similarities >= threshold - 1e-12) & (partner_ids < ids[:, None])
+        rows = np.flatnonzero(matches.any(axis=1))
+        first = matches[rows].argmax(axis=1)
+        return pa.table({"id": ids[rows], "match": partner_ids[first], "similarity": similarities[rows, first]})
 
-def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    both = pairs.join(vectors, "id").join(vectors.toDF("match", "other"), "match")
-    # Marked so that the filter reuses the result instead of computing it a second time.
-    similarity = F.arrow_udf(_dot_products, "double").asNondeterministic()("vector", "other")
-    return both.select("id", "match", similarity.alias("similarity")).where(F.col("similarity") >= threshold - 1e-12)
+    grouped = tiles.join(vectors, "id").groupBy(_TILE)
+    return grouped.applyInArrow(first_matches, "id bigint, match bigint, similarity double")
 
 
 def _earliest(matches: DataFrame) -> DataFrame:
     return matches.groupBy("id").agg(F.min("match").alias("match"), F.min_by("similarity", "match").alias("similarity"))
 
 
-def _still_waiting(waiting: DataFrame, members: DataFrame, best: DataFrame, compared: int) -> DataFrame:
-    upcoming = members.where(F.col("position") == compared + 1).select("bucket", F.col("id").alias("next_id"))
-    later = waiting.where(F.col("position") > compared + 1).join(upcoming, "bucket").join(best, "id", "left")
-    return later.where(F.isnull("match") | (F.col("match") > F.col("next_id"))).select(*waiting.columns)
+def _still_waiting(waiting: DataFrame, ahead: DataFrame, best: DataFrame) -> DataFrame:
+    """The members that could still find an earlier match. ``ahead`` is each group's first member not met yet."""
+    later = waiting.join(ahead.select("leader", F.col("id").alias("next_id")), "leader").join(best, "id", "left")
+    return later.where(F.coalesce("match", "id") > F.col("next_id")).select("leader", "id", "position")
 
 
 def _bucket_keys(vector: Column, terms_per_key: int, keys: int, seed: int) -> Column:
@@ -109,14 +130,3 @@ def _bucket_keys(vector: Column, terms_per_key: int, keys: int, seed: int) -> Co
         return from_matrix(buckets.view(np.int64).T)
 
     return F.arrow_udf(draw_keys, "array<bigint>")(vector)
-
-
-def _dot_products(left: pa.Array, right: pa.Array) -> pa.Array:
-    def cells(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        rows, indices = unnest(vectors.field("indices"))
-        return rows << 32 | indices.to_numpy(), vectors.field("values").flatten().to_numpy()
-
-    (left_cells, left_values), (right_cells, right_values) = cells(left), cells(right)
-    shared, in_left, in_right = np.intersect1d(left_cells, right_cells, assume_unique=True, return_indices=True)
-    products = left_values[in_left] * right_values[in_right]
-    return pa.array(np.bincount(shared >> 32, products, len(left)), pa.float64())

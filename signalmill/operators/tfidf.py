@@ -6,9 +6,10 @@ its smoothing and has no sublinear frequencies.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from decimal import Decimal
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -43,9 +44,12 @@ class TermSettings:
     word_pattern: str = r"\b[a-z]{3,}+\b"
     fold: bool = True
 
+    def words(self, text: Column) -> Column:
+        return F.regexp_extract_all(F.lower(ascii_fold(text)) if self.fold else text, F.lit(self.word_pattern), 0)
+
     def terms(self, text: Column) -> Column:
         """All occurrences of terms in a text. Stop words go before neighbours are paired."""
-        words = F.regexp_extract_all(F.lower(ascii_fold(text)) if self.fold else text, F.lit(self.word_pattern), 0)
+        words = self.words(text)
         if self.stop_words:
             words = F.filter(words, lambda word: ~word.isin(*self.stop_words))
         return ngrams(words, self.longest_ngram)
@@ -96,31 +100,31 @@ class Vocabulary:
 
     def weights(self, text: str) -> Column:
         """An array of (term, term_index, tf, weight) for the vocabulary terms in a text."""
-        known, idf = self._lookup()
+        known, weigh = self.terms["term"].combine_chunks(), self._weigher()
 
-        def term_weights(term_lists: pa.Array) -> pa.Array:
-            cells = _weigh(term_lists, known, idf)
+        def term_weights(word_lists: pa.Array) -> pa.Array:
+            cells = weigh(word_lists)
             fields = [known.take(cells.indices), cells.indices, cells.counts, cells.weights]
             entries = pa.StructArray.from_arrays(fields, ["term", "term_index", "tf", "weight"])
-            return nest(cells.rows, entries, len(term_lists))
+            return nest(cells.rows, entries, len(word_lists))
 
-        return F.arrow_udf(term_weights, _WEIGHTS_TYPE)(self.settings.terms(F.col(text)))
+        return F.arrow_udf(term_weights, _WEIGHTS_TYPE)(self.settings.words(F.col(text)))
 
     def vector(self, text: str) -> Column:
         """The same weights as a sparse MLlib vector."""
-        known, idf = self._lookup()
+        size, weigh = max(len(self), 1), self._weigher()
 
-        def term_vectors(term_lists: pa.Array) -> pa.Array:
-            cells, count = _weigh(term_lists, known, idf), len(term_lists)
+        def term_vectors(word_lists: pa.Array) -> pa.Array:
+            cells, count = weigh(word_lists), len(word_lists)
             fields = {
                 "type": np.zeros(count, np.int8),
-                "size": np.full(count, max(len(known), 1), np.int32),
+                "size": np.full(count, size, np.int32),
                 "indices": nest(cells.rows, cells.indices, count),
                 "values": nest(cells.rows, cells.weights, count),
             }
             return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-        return F.arrow_udf(term_vectors, VectorUDT())(self.settings.terms(F.col(text)))
+        return F.arrow_udf(term_vectors, VectorUDT())(self.settings.words(F.col(text)))
 
     def save(self, folder: Location) -> None:
         self.table(folder.spark).coalesce(1).write.parquet((folder / "terms").path)
@@ -137,8 +141,8 @@ class Vocabulary:
     def saved_terms(folder: Location) -> DataFrame:
         return folder.spark.read.schema(_TERMS_SCHEMA).parquet((folder / "terms").path)
 
-    def _lookup(self) -> tuple[pa.Array, np.ndarray]:
-        return self.terms["term"].combine_chunks(), self.terms["idf"].to_numpy()
+    def _weigher(self) -> Callable[[pa.Array], "_Cells"]:
+        return partial(_weigh, self.settings, self.terms["term"].combine_chunks(), self.terms["idf"].to_numpy())
 
 
 def heaviest(weights: Column, count: int) -> Column:
@@ -156,8 +160,22 @@ class _Cells(NamedTuple):
     weights: np.ndarray
 
 
-def _weigh(term_lists: pa.Array, known: pa.Array, idf: np.ndarray) -> _Cells:
-    rows, terms = unnest(term_lists)
+def _batch_terms(settings: TermSettings, word_lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """``TermSettings.terms`` for a whole batch at once, so that only single words cross over to Python."""
+    rows, words = unnest(word_lists)
+    kept = pc.invert(pc.is_in(words, pa.array(settings.stop_words, words.type)))
+    rows, words = rows[kept.to_numpy(zero_copy_only=False)], words.filter(kept)
+    all_rows, all_terms = [rows], [words]
+    for extra in range(1, settings.longest_ngram):
+        starts = np.flatnonzero(rows[extra:] == rows[:-extra])
+        parts = [words.take(starts + step) for step in range(extra + 1)]
+        all_rows.append(rows[starts])
+        all_terms.append(pc.binary_join_element_wise(*parts, pa.scalar(" ", words.type)))
+    return np.concatenate(all_rows), pa.concat_arrays(all_terms)
+
+
+def _weigh(settings: TermSettings, known: pa.Array, idf: np.ndarray, word_lists: pa.Array) -> _Cells:
+    rows, terms = _batch_terms(settings, word_lists)
     indices = pc.index_in(terms, value_set=known).fill_null(-1).to_numpy()
     cells, counts = np.unique((rows << 32 | indices)[indices >= 0], return_counts=True)
     rows, indices = cells >> 32, cells.astype(np.int32)

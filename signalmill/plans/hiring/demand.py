@@ -97,14 +97,14 @@ def hiring_profile(demanded: DataFrame, companies: int = TOP_COMPANIES) -> DataF
     country = F.when(F.col("job_location").contains(",") & (after_comma != ""), after_comma).otherwise(UNKNOWN)
     monthly = _by_month(demanded)
     by_country = monthly.groupBy(*_SKILL_MONTH, country.alias("country")).agg(F.count("*").alias("job_count"))
-    spread = by_country.groupBy(_SKILL_MONTH).agg(
+    countries = by_country.groupBy(_SKILL_MONTH).agg(
         F.sum("job_count").alias("job_count"),
         ordered_list(F.struct("country", "job_count"), "country").alias("geo_distribution"),
     )
     by_company = monthly.groupBy(*_SKILL_MONTH, normalized_company(F.col("company_name")).alias("company")).count()
-    leaders = top_k(by_company.dropna(), _SKILL_MONTH, [F.desc("count"), "company"], companies)
+    leaders = top_k(by_company.where(F.col("company") != ""), _SKILL_MONTH, [F.desc("count"), "company"], companies)
     leaders = leaders.groupBy(_SKILL_MONTH).agg(ordered_list("company", "rank").alias("leaders"))
-    return spread.join(leaders, _SKILL_MONTH, "left").select(
+    return countries.join(leaders, _SKILL_MONTH, "left").select(
         *_SKILL_MONTH, "job_count", F.coalesce("leaders", F.array()).alias("top_companies"), "geo_distribution"
     )
 

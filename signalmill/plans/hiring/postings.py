@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.functions.numbers import band_from
-from signalmill.functions.text import collapse_spaces
+from signalmill.functions.text import LOWER_ALPHANUMERIC, collapse_spaces
 from signalmill.functions.times import elapsed_seconds
 from signalmill.operators.ordering import with_previous
 from signalmill.sources.store import Store
@@ -57,33 +57,37 @@ def posting_key() -> Column:
 
 
 def normalized_company(name: Column) -> Column:
-    """A company name without case, ASCII punctuation and extra spaces; null if nothing is left."""
-    return F.nullif(collapse_spaces(F.regexp_replace(F.lower(name), r"\p{Punct}", "")), F.lit(""))
+    """A company name without case, ASCII punctuation and extra spaces."""
+    return collapse_spaces(F.regexp_replace(F.lower(name), r"\p{Punct}", ""))
 
 
 def current_postings(sightings: DataFrame) -> DataFrame:
     """Each posting as it was last seen, with the time at which it was first seen."""
-    return _newest(_as_postings(sightings))
+    versions = sightings.withColumn("company_name", F.col("company.name")).select(
+        posting_key().alias("posting_key"), *POSTING_COLUMNS, F.col("scraped_at").alias("first_scraped_at")
+    )
+    return _newest(versions)
 
 
 def merge_sightings(store: Store, sightings: DataFrame) -> None:
     """Merge a batch into the posting table. Order and repetition of batches make no difference."""
-    versions = _as_postings(sightings)
+    merged = current_postings(sightings)
     if store.has(POSTINGS):
-        versions = versions.unionByName(store.read(POSTINGS).join(versions, "posting_key", "left_semi"))
-    store.upsert(POSTINGS, _newest(versions), ["posting_key"])
+        arrived = materialize(merged)
+        merged = _newest(arrived.unionByName(store.read(POSTINGS).join(arrived, "posting_key", "left_semi")))
+    store.upsert(POSTINGS, merged, ["posting_key"])
 
 
 def company_records(sightings: DataFrame) -> DataFrame:
     """One record per normalised name. Each field comes from the newest sighting that has it."""
     seen = sightings.select("sighting_id", "scraped_at", "company.*").distinct()
-    seen = seen.withColumnRenamed("name", "company_name")
+    named = seen.withColumn("normalized_name", normalized_company(F.col("name"))).withColumnRenamed("name", "company_name")
     latest_known = (
         F.max_by(field, F.when(F.isnotnull(field), _recency())).alias(field)
         for field in ("company_name", "website", "industry", "employees")
     )
-    companies = seen.groupBy(normalized_company(F.col("company_name")).alias("normalized_name"))
-    companies = companies.agg(*latest_known, F.count("*").alias("sighting_count")).dropna(subset="normalized_name")
+    companies = computed_once(named).where(F.col("normalized_name") != "").groupBy("normalized_name")
+    companies = companies.agg(*latest_known, F.count("*").alias("sighting_count"))
     size_band = band_from("employees", SIZE_BANDS, UNKNOWN).alias("size_band")
     return companies.select(*companies.columns[:-1], size_band, "sighting_count")
 
@@ -140,12 +144,6 @@ def _recency() -> Column:
     return F.struct("scraped_at", "sighting_id")
 
 
-def _as_postings(sightings: DataFrame) -> DataFrame:
-    return sightings.withColumn("company_name", F.col("company.name")).select(
-        posting_key().alias("posting_key"), *POSTING_COLUMNS, F.col("scraped_at").alias("first_scraped_at")
-    )
-
-
 def _newest(versions: DataFrame) -> DataFrame:
     postings = versions.groupBy("posting_key").agg(
         F.max_by(F.struct(*POSTING_COLUMNS), _recency()).alias("newest"),
@@ -155,6 +153,7 @@ def _newest(versions: DataFrame) -> DataFrame:
 
 
 def _tag_values(text: Column, tags: Mapping[str, str]) -> Column:
-    keywords = F.regexp_extract_all(F.lower(text), F.lit(f"(?<![a-z0-9])(?:{'|'.join(tags)})(?![a-z0-9])"), 0)
+    pattern = f"(?<![{LOWER_ALPHANUMERIC}])(?:{'|'.join(tags)})(?![{LOWER_ALPHANUMERIC}])"
+    keywords = F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
     tag_of = F.map_from_arrays(F.lit(list(tags)), F.lit(list(tags.values())))
     return F.array_distinct(F.transform(keywords, lambda keyword: tag_of[keyword]))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalmill.operators.execution import spread
 from signalmill.plans.hiring import demand, postings, skills
 from signalmill.sources.store import Store
 from signalmill.sources.tables import read_table
@@ -35,7 +36,9 @@ def skill_category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skills that each posting names."""
-    return _with_skills(spark, data_dir).read(skills.POSTING_SKILLS)
+    store = _with_postings(spark, data_dir)
+    skills.extract_new_skills(store, _taxonomy(spark, data_dir))
+    return store.read(skills.POSTING_SKILLS)
 
 
 def skill_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,5 +77,6 @@ def _with_postings(spark: SparkSession, data_dir: str) -> Store:
 
 def _with_skills(spark: SparkSession, data_dir: str) -> Store:
     store = _with_postings(spark, data_dir)
-    skills.extract_new_skills(store, _taxonomy(spark, data_dir))
+    found = skills.posting_skills(spread(store.read(postings.POSTINGS)), _taxonomy(spark, data_dir))
+    store.append(skills.POSTING_SKILLS, found)
     return store

@@ -1,8 +1,11 @@
 """The skill taxonomy, and finding its skills in postings."""
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalmill.functions.text import LOWER_ALPHANUMERIC
 from signalmill.operators.execution import materialize, spread
 from signalmill.operators.hierarchy import ancestry
 from signalmill.plans.hiring.postings import POSTINGS
@@ -16,8 +19,8 @@ SNIPPET_LENGTH = 40
 
 # A name is mentioned only where none of these touches it, so that 'c' is not found in 'c++' or 'music'.
 # Before lower-casing, they include the Kelvin sign.
-_NAME_CHARACTER = "[a-z0-9+#]"
-_NAME_CHARACTER_IN_ANY_CASE = r"[A-Za-z0-9+#\x{212A}]"
+_NAME_CHARACTER = f"[{LOWER_ALPHANUMERIC}+#]"
+_NAME_CHARACTER_IN_ANY_CASE = f"[{LOWER_ALPHANUMERIC}{string.ascii_uppercase}+#]|\N{KELVIN SIGN}"
 
 
 def skill_forms(taxonomy: DataFrame) -> DataFrame:
@@ -81,4 +84,5 @@ def taxonomy_paths(taxonomy: DataFrame) -> DataFrame:
 
 
 def _first_word(text: str) -> Column:
-    return F.regexp_extract(text, f"(?s)\\A(?:{_NAME_CHARACTER}+|.)", 0)
+    """Never null, so that a join does not compute it a second time just to rule nulls out."""
+    return F.coalesce(F.regexp_extract(text, rf"(?s)\A(?:{_NAME_CHARACTER}+|.)", 0), F.lit(""))

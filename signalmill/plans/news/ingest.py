@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from signalmill.functions.html import page_article, page_links
 from signalmill.functions.times import lenient_timestamp
 from signalmill.functions.urls import is_valid_url, resolve
-from signalmill.operators.execution import materialize
+from signalmill.operators.execution import computed_once, materialize
 from signalmill.operators.joins import with_presence
 from signalmill.operators.ordering import first_per_group
 from signalmill.sources.csv import read_csv
@@ -46,8 +46,8 @@ def one_per_address(articles: DataFrame) -> DataFrame:
 def page_articles(pages: DataFrame) -> DataFrame:
     """The pages that hold an article, each address and each content only once. The page id is the article's."""
     fetched = pages.dropna(subset=["url", "html"])
-    # Unpacking by a generator keeps the filter below from parsing every page a second time.
-    parsed = fetched.select("page_id", "url", F.inline(F.array(page_article(F.col("html")))))
+    parsed = computed_once(fetched.select("page_id", "url", page_article(F.col("html")).alias("article")))
+    parsed = parsed.select("page_id", "url", "article.*")
     articles = parsed.where((F.col("title") != "") & (F.length("body") >= MIN_BODY_LENGTH)).select(
         F.col("page_id").alias("article_id"),
         "url",
@@ -70,7 +70,7 @@ def discover_links(pages: DataFrame) -> DataFrame:
 def load_archive(store: Store, csv_path: str, source: str = "archive") -> dict[str, int]:
     """Append an archive CSV's new addresses to the article table; report the rows read, dropped and stored."""
     archive = materialize(read_csv(store.spark, csv_path, SCHEMAS["news_articles"]).drop("authors", "published"))
-    read, stored = archive.count(), store_articles(store, one_per_address(archive_articles(archive)), source)
+    read, stored = archive.count(), store_articles(store, one_per_address(archive_articles(archive)), source).count()
     report = {"read": read, "dropped": read - stored, "stored": stored}
     log.info("Article archive: %s", report)
     return report
@@ -78,11 +78,11 @@ def load_archive(store: Store, csv_path: str, source: str = "archive") -> dict[s
 
 def ingest_pages(store: Store, pages: DataFrame, source: str = "web") -> int:
     """Append the articles of fetched pages whose address and content are both new; return their number."""
-    return store_articles(store, store.not_stored(ARTICLES, page_articles(pages), ["content_hash"]), source)
+    return store_articles(store, store.not_stored(ARTICLES, page_articles(pages), ["content_hash"]), source).count()
 
 
-def store_articles(store: Store, articles: DataFrame, source: str) -> int:
-    """Append the articles whose address is new, and return their number."""
+def store_articles(store: Store, articles: DataFrame, source: str) -> DataFrame:
+    """Append the articles whose address is new, and return them."""
     optional = {"category": "string", "content_hash": "string", "published_date": "timestamp_ntz"}
     absent = {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in articles.columns}
     rows = articles.withColumns(absent).select("article_id", "url", "title", "body", *optional)
@@ -91,4 +91,4 @@ def store_articles(store: Store, articles: DataFrame, source: str) -> int:
         if not rows.join(store.read(ARTICLES), "article_id", "left_semi").isEmpty():
             raise ValueError(f"New articles from '{source}' reuse ids of stored ones; ids must be unique in a store")
     stamped = rows.withColumns({"source": F.lit(source), "scraped_at": F.current_timestamp()})
-    return store.append(ARTICLES, stamped).count()
+    return store.append(ARTICLES, stamped)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.functions.text import clean_text, letter_tokens, strip_markup
-from signalmill.operators.execution import spread
+from signalmill.operators.execution import computed_once, spread
 from signalmill.operators.lexicon import with_base_forms
 from signalmill.plans.news.categories import url_category
 from signalmill.plans.news.ingest import ARTICLES, ingest_pages
@@ -30,7 +30,8 @@ def preprocess_articles(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
         F.coalesce(F.nullif("category", F.lit("")), url_category(F.col("url"))).alias("category"),
     )
     tokens = letter_tokens(F.concat_ws(" ", "cleaned_title", "cleaned_body"), *TOKEN_LENGTHS)
-    return with_base_forms(cleaned.withColumn("tokens", tokens), "article_id", lexicon, "stop_news").select(
+    tokenised = computed_once(cleaned).withColumn("tokens", tokens)
+    return with_base_forms(tokenised, "article_id", lexicon, "stop_news").select(
         "article_id",
         "cleaned_title",
         "cleaned_body",

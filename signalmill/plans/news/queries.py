@@ -52,7 +52,10 @@ def news_page_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's articles, cleaned and lemmatised."""
-    return _with_processed(spark, data_dir).read(preprocess.PROCESSED)
+    store = Store.temporary(spark)
+    ingest.store_articles(store, _articles(spark, data_dir), "archive")
+    preprocess.process_new_articles(store, _lexicon(spark, data_dir))
+    return store.read(preprocess.PROCESSED)
 
 
 def news_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,11 +125,15 @@ def _lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lexicon")
 
 
+def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.one_per_address(ingest.archive_articles(read_table(spark, data_dir, "news_articles")))
+
+
 def _with_processed(spark: SparkSession, data_dir: str) -> Store:
+    """A store with just what the later steps read, written in one pass over the archive."""
     store = Store.temporary(spark)
-    articles = ingest.one_per_address(ingest.archive_articles(read_table(spark, data_dir, "news_articles")))
-    ingest.store_articles(store, articles, "archive")
-    preprocess.process_new_articles(store, _lexicon(spark, data_dir))
+    processed = preprocess.preprocess_articles(_articles(spark, data_dir), _lexicon(spark, data_dir))
+    store.append(preprocess.PROCESSED, processed.select("article_id", "processed_text", "token_count", "category"))
     return store
 
 

@@ -49,14 +49,15 @@ def with_provenance(posts: DataFrame, source: str) -> DataFrame:
     return tagged.withColumn("metadata", F.struct("source", "topic", "sentiment", "char_count", "token_count"))
 
 
-def store_posts(store: Store, tweets: DataFrame, source: str = "archive") -> int:
-    """Append the posts whose content is new, and return their number."""
-    return store.append_new(POSTS, with_provenance(unique_posts(tweets), source), ["content_hash"]).count()
+def store_posts(store: Store, tweets: DataFrame, source: str = "archive") -> DataFrame:
+    """Append the posts whose content is new, and return them."""
+    return store.append_new(POSTS, with_provenance(unique_posts(tweets), source), ["content_hash"])
 
 
 def load_posts(store: Store, csv_path: str, source: str = "archive") -> DataFrame:
     """Load a CSV of labelled posts, each content only once; report the stored posts per sentiment."""
-    log.info("Stored %d new posts", store_posts(store, read_csv(store.spark, csv_path, SCHEMAS["tweets"]), source))
+    added = store_posts(store, read_csv(store.spark, csv_path, SCHEMAS["tweets"]), source)
+    log.info("Stored %d new posts", added.count())
     counts = sentiment_distribution(store.read(POSTS))
     store.export(LOAD_REPORT, counts)
     return counts

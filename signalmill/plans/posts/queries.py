@@ -22,7 +22,10 @@ def tweet_balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweet_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct posts, cleaned and lemmatised."""
-    return _with_processed(spark, data_dir).read(ingest.PROCESSED).drop("content_hash", "processed_at")
+    store = Store.temporary(spark)
+    ingest.store_posts(store, read_table(spark, data_dir, "tweets"))
+    ingest.process_new_posts(store, read_table(spark, data_dir, "lexicon"))
+    return store.read(ingest.PROCESSED).drop("content_hash", "processed_at")
 
 
 def tweet_tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +73,9 @@ def _tweets_and_lexicon(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def _with_processed(spark: SparkSession, data_dir: str) -> Store:
+    """A store with just what training reads, written in one pass over the posts."""
     store = Store.temporary(spark)
-    ingest.store_posts(store, read_table(spark, data_dir, "tweets"))
-    ingest.process_new_posts(store, read_table(spark, data_dir, "lexicon"))
+    tweets, lexicon = _tweets_and_lexicon(spark, data_dir)
+    processed = ingest.with_processed_text(ingest.unique_posts(tweets), lexicon)
+    store.append(ingest.PROCESSED, processed.select("content_hash", "sentiment", "processed_text"))
     return store

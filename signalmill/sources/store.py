@@ -20,6 +20,7 @@ from signalmill.operators.ordering import first_per_group
 from signalmill.session import scratch_folder
 from signalmill.sources.csv import write_csv
 from signalmill.sources.location import Location
+from signalmill.sources.tables import write_table
 
 # An upsert writes only its own rows. After this many, the next one rewrites the table in one piece.
 MAX_PENDING_UPSERTS = 8
@@ -143,6 +144,6 @@ class Store:
             if rows.schema.simpleString() != stored:
                 raise ValueError(f"'{name}' has the columns {stored}, not {rows.schema.simpleString()}")
         with self.publish(name, mode) as folder:
-            rows.write.parquet(folder.path)
+            written = write_table(rows, folder.path)
             (folder / _LAYOUT).write_text(json.dumps({"schema": rows.schema.jsonValue(), **layout}))
-        return self.spark.read.schema(rows.schema).parquet(folder.path)
+        return written

@@ -1,7 +1,10 @@
-"""The raw input tables and their declared schemas. Timestamps are UTC without a zone."""
+"""Parquet tables, and the declared schemas of the raw ones. Timestamps are UTC without a zone."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A row group is the least that one task can read, so small ones keep a table easy to spread out.
+ROW_GROUP_BYTES = 16 << 20
+
 SCHEMAS = {
     "crm_accounts": """
         account_id string, company_name string, industry string, company_size int,
@@ -48,3 +51,9 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, without a pass to infer its schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new folder, and return them as read from there."""
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -18,8 +18,7 @@ def test_ancestry_of_a_deep_chain_and_of_cycles(spark):
 
 
 def test_pair_counts_equal_counting_every_pair(spark, monkeypatch):
-    monkeypatch.setattr(cooccurrence, "_BASKETS_PER_PRODUCT", 16)
-    monkeypatch.setattr(cooccurrence, "_ITEMS_PER_PRODUCT", 7)
+    monkeypatch.setattr(cooccurrence, "_MATRIX_CELLS", 200)
     draw = random.Random(4)
     baskets = [(draw.choice(["a", "b", None]), draw.sample(range(30), draw.choice([0, 1, 3, 30]))) for _ in range(300)]
     expected = Counter((group, *pair) for group, items in baskets for pair in permutations(items, 2))

@@ -24,7 +24,7 @@ def text(random, length: int) -> np.ndarray:
 def check_against_all_pairs(spark, matrix: np.ndarray) -> None:
     similarities = np.tril(matrix @ matrix.T, -1)
     expected = {number: int(np.argmax(row >= 0.85)) for number, row in enumerate(similarities) if row.max() >= 0.85}
-    found = earliest_matches(as_documents(spark, matrix), 0.85).collect()
+    found = earliest_matches(as_documents(spark, matrix), 0.85, block_size=10).collect()
     assert len({row.id for row in found}) == len(found)
     assert all(row.similarity >= 0.85 for row in found)
     assert [row.similarity for row in found] == pytest.approx([similarities[row.id, row.match] for row in found])
@@ -46,14 +46,15 @@ def test_a_match_deep_in_a_crowded_bucket_is_found(spark, monkeypatch):
     check_against_all_pairs(spark, normalised([*variants, *variants[-40:]]))
 
 
-def test_a_large_group_of_copies_needs_one_wave(spark, monkeypatch):
+def test_a_large_group_of_copies_needs_one_wave_of_small_tiles(spark, monkeypatch):
     waves = []
-    verify = near_duplicates._verified
-    monkeypatch.setattr(near_duplicates, "_verified", lambda pairs, *rest: waves.append(pairs) or verify(pairs, *rest))
+    compare = near_duplicates._compared
+    monkeypatch.setattr(near_duplicates, "_compared", lambda tiles, *rest: waves.append(tiles) or compare(tiles, *rest))
     copies = normalised([text(np.random.default_rng(3), 30)] * 1000)
-    found = earliest_matches(as_documents(spark, copies), 0.85)
+    found = earliest_matches(as_documents(spark, copies), 0.85, block_size=10)
     assert found.where("match = 0").count() == 999
-    assert len(waves) == 1 and waves[0].count() < 8 * 1000
+    (tiles,) = waves
+    assert [row["count"] for row in tiles.groupBy("seeker_block", "partner_block").count().collect()] == [20] * 100
 
 
 def test_keys_get_longer_and_more_for_larger_corpora():
