@@ -28,15 +28,22 @@ REGRESSORS = {
     "ridge": {"alpha": 0.1},
     "lasso": {"alpha": 0.1},
 }
+TREE_FAMILIES = ("random_forest", "gradient_boosting")
+L1_SHARES = {"l1": 1.0, "l2": 0.0}
 
 Grid = Mapping[str, Sequence[Any]]
 
 _LINEAR = {"maxIter": 1000, "tol": 1e-4, "standardization": False}
-_L1_SHARE = {"l1": 1.0, "l2": 0.0}
+
+# Thousands of features are term weights, nearly all zero. A few thresholds each lose nothing, and keep
+# the statistics that trees shuffle small.
+_MANY_FEATURES = 1_000
+_BINS, _BINS_FOR_MANY_FEATURES = 32, 4
 
 # Training passes over its rows hundreds of times, so tasks that are too small cost more than they save.
 _ROWS_PER_TASK = 40_000
 _FOREST_ROWS_PER_TASK = 4_000
+_WIDE_ROWS_PER_TASK = 700
 _MAX_ROWS_PER_TASK = 500_000
 
 
@@ -69,12 +76,13 @@ class ModelSpec:
         return [ModelSpec(self.family, {**self.settings, **changes}, self.balanced) for changes in combinations]
 
 
-def classifier_estimator(spec: ModelSpec, row_count: int) -> Estimator:
+def classifier_estimator(spec: ModelSpec, row_count: int, feature_count: int) -> Estimator:
     """MLlib weighs its penalty against the mean loss, so it depends on the number of rows."""
     settings = spec.resolved(CLASSIFIERS)
+    bins = _BINS_FOR_MANY_FEATURES if feature_count > _MANY_FEATURES else _BINS
     match spec.family:
         case "logistic_regression":
-            l1_share = _L1_SHARE[settings["penalty"]]
+            l1_share = L1_SHARES[settings["penalty"]]
             strength = 1 / (settings["c"] * row_count)
             return classification.LogisticRegression(regParam=strength, elasticNetParam=l1_share, **_LINEAR)
         case "svm":
@@ -82,8 +90,8 @@ def classifier_estimator(spec: ModelSpec, row_count: int) -> Estimator:
         case "naive_bayes":
             return classification.NaiveBayes(smoothing=settings["alpha"])
         case "random_forest":
-            return classification.RandomForestClassifier(**_forest(settings))
-    return classification.GBTClassifier(**_boosting(settings))
+            return classification.RandomForestClassifier(maxBins=bins, **_forest(settings))
+    return classification.GBTClassifier(maxBins=bins, **_boosting(settings))
 
 
 def regressor_estimator(spec: ModelSpec, row_count: int, label_deviation: float) -> Estimator:
@@ -102,12 +110,15 @@ def regressor_estimator(spec: ModelSpec, row_count: int, label_deviation: float)
     return regression.GBTRegressor(**_boosting(settings))
 
 
-def laid_out(rows: DataFrame, spec: ModelSpec, row_count: int) -> DataFrame:
+def laid_out(rows: DataFrame, spec: ModelSpec, row_count: int, feature_count: int) -> DataFrame:
     """Partition training rows by their number. Trees draw rows by position, so they also get a fixed order."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
+    has_trees = spec.family in TREE_FAMILIES
     least = _FOREST_ROWS_PER_TASK if spec.family == "random_forest" else _ROWS_PER_TASK
+    if has_trees and feature_count > _MANY_FEATURES:
+        least = _WIDE_ROWS_PER_TASK
     tasks = max(min(cores, math.ceil(row_count / least)), math.ceil(row_count / _MAX_ROWS_PER_TASK))
-    if spec.family not in ("random_forest", "gradient_boosting"):
+    if not has_trees:
         return rows.coalesce(tasks)
     return rows.repartition(tasks, "id").sortWithinPartitions("id")
 

@@ -17,7 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.functions.arrays import argmax, softmax
-from signalmill.models.catalog import CLASSIFIERS, ModelSpec, classifier_estimator, fit_model, laid_out
+from signalmill.models import logistic
+from signalmill.models.catalog import (
+    CLASSIFIERS,
+    L1_SHARES,
+    TREE_FAMILIES,
+    ModelSpec,
+    classifier_estimator,
+    fit_model,
+    laid_out,
+)
 from signalmill.operators.execution import collect_bounded, in_parallel
 from signalmill.sources.location import Location
 
@@ -33,11 +42,17 @@ def class_sizes(rows: DataFrame) -> dict[str, int]:
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted model. Families that only tell two classes apart get one ``machines`` entry per class."""
+    """A fitted model.
+
+    It holds one MLlib model in ``machines``, or one per class if the family only tells two classes
+    apart. A two-class logistic regression on few features holds its ``log_odds`` instead, and a model
+    that has seen a single class holds nothing.
+    """
 
     spec: ModelSpec
     class_sizes: dict[str, int]
-    machines: Sequence[Model]
+    machines: Sequence[Model] = ()
+    log_odds: Sequence[float] = ()
 
     @property
     def labels(self) -> list[str]:
@@ -45,28 +60,10 @@ class Classifier:
 
     @classmethod
     def fit(cls, spec: ModelSpec, rows: DataFrame) -> "Classifier":
-        sizes = class_sizes(rows)
-        labels, total = list(sizes), sum(sizes.values())
-        if not labels:
+        (model,) = fit_many(rows, [(spec, F.lit(True))])
+        if model is None:
             raise ValueError("There are no rows to learn from")
-        estimator = classifier_estimator(spec, total)
-        if len(labels) == 1:
-            return cls(spec, sizes, [])
-
-        index = F.array_position(F.lit(labels), F.col("label")).cast("int") - 1
-        examples = laid_out(rows, spec, total)
-        if spec.balanced:
-            weights = F.lit([total / (len(labels) * size) for size in sizes.values()])
-            examples, estimator = examples.withColumn("weight", weights[index]), estimator.setWeightCol("weight")
-
-        def fit_machine(target: Column, classes: int) -> Model:
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": classes}}
-            return fit_model(estimator, examples.withColumn("label", target.cast("double")).withMetadata("label", nominal))
-
-        if spec.family == "svm" or (spec.family == "gradient_boosting" and len(labels) > 2):
-            machines = in_parallel(rows.sparkSession, lambda own: fit_machine(F.col("label") == own, 2), labels)
-            return cls(spec, sizes, machines)
-        return cls(spec, sizes, [fit_machine(index, len(labels))])
+        return model
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``margins`` and ``probabilities`` in the order of ``labels``, ``predicted`` and its ``confidence``."""
@@ -93,18 +90,18 @@ class Classifier:
         """A linear model's coefficients, one row per label."""
         if self.spec.family not in ("svm", "logistic_regression"):
             raise ValueError(f"'{self.spec.family}' has no coefficients")
-        if not self.machines:
+        if len(self.labels) == 1:
             return np.zeros((1, 0))
         if self.spec.family == "svm":
             return np.array([machine.coefficients.toArray() for machine in self.machines])
-        matrix = self.machines[0].coefficientMatrix.toArray()
+        matrix = np.array([self.log_odds[:-1]]) if self.log_odds else self.machines[0].coefficientMatrix.toArray()
         return matrix if len(matrix) > 1 else np.vstack([-matrix, matrix])
 
     def importances(self, feature_count: int) -> np.ndarray:
         """Each feature's share of the trees' impurity reduction, or its mean absolute coefficient."""
-        if not self.machines:
+        if len(self.labels) == 1:
             return np.zeros(feature_count)
-        if self.spec.family in ("random_forest", "gradient_boosting"):
+        if self.spec.family in TREE_FAMILIES:
             return np.mean([machine.featureImportances.toArray() for machine in self.machines], axis=0)
         return np.abs(self.coefficients()).mean(axis=0)
 
@@ -115,6 +112,7 @@ class Classifier:
             "spec": {**asdict(self.spec), "settings": self.spec.resolved(CLASSIFIERS)},
             "class_sizes": self.class_sizes,
             "machines": [type(machine).__name__ for machine in self.machines],
+            "log_odds": list(self.log_odds),
             "saved_at": datetime.now(timezone.utc).isoformat(),
         }
         (folder / _DESCRIPTION).write_text(json.dumps(description, indent=2))
@@ -125,10 +123,14 @@ class Classifier:
         kinds = [getattr(classification, name) for name in description["machines"]]
         numbers = range(len(kinds))
         machines = in_parallel(folder.spark, lambda number: kinds[number].load((folder / str(number)).path), numbers)
-        return cls(ModelSpec(**description["spec"]), description["class_sizes"], machines)
+        return cls(ModelSpec(**description["spec"]), description["class_sizes"], machines, description["log_odds"])
 
     def _margins(self, outputs: Sequence[Column]) -> Column:
         """Per label, a forest's share of the votes, or for the others a logarithm of relative probability."""
+        if self.log_odds:
+            *coefficients, intercept = self.log_odds
+            terms = F.zip_with(vector_to_array("features"), F.lit(coefficients), lambda value, factor: value * factor)
+            return F.array(F.lit(0.0), F.aggregate(terms, F.lit(intercept), lambda so_far, term: so_far + term))
         if not outputs:
             return F.lit([1.0])
         if len(outputs) > 1:
@@ -149,6 +151,69 @@ class Classifier:
         return outputs[0]
 
 
+def fit_many(rows: DataFrame, fits: Sequence[tuple[ModelSpec, Column]]) -> list[Classifier | None]:
+    """Fit each spec on the rows that meet its condition, side by side; None where no row does."""
+    counted = rows.groupBy("label").agg(*(F.count_if(where).alias(f"fit_{n}") for n, (_, where) in enumerate(fits)))
+    counts = sorted(collect_bounded(counted, MAX_CLASSES, "classes"))
+    tasks = [
+        _Task(spec, where, {row.label: row[f"fit_{number}"] for row in counts if row[f"fit_{number}"]})
+        for number, (spec, where) in enumerate(fits)
+    ]
+    feature_count = rows.select("features").first()[0].size if counts else 0
+    all_logistic = all(task.spec.family == "logistic_regression" and len(task.sizes) == 2 for task in tasks)
+    if all_logistic and len(counts) == 2 and feature_count <= logistic.MAX_FEATURES:
+        problems = [task.as_problem() for task in tasks]
+        solutions = logistic.fit_log_odds(rows, F.col("label") == counts[1].label, feature_count, problems)
+        return [Classifier(task.spec, task.sizes, log_odds=odds) for task, odds in zip(tasks, solutions.tolist())]
+    return in_parallel(rows.sparkSession, lambda task: task.fit(rows, feature_count), tasks)
+
+
 def confident_label(threshold: float) -> Column:
     """In scored rows, the predicted label if its confidence reaches the threshold, else 'uncertain'."""
     return F.when(F.col("confidence") >= threshold, F.col("predicted")).otherwise("uncertain")
+
+
+@dataclass(frozen=True)
+class _Task:
+    """One model to fit, the condition on its rows, and the sizes of the classes among them."""
+
+    spec: ModelSpec
+    where: Column
+    sizes: dict[str, int]
+
+    def fit(self, rows: DataFrame, feature_count: int) -> Classifier | None:
+        labels, total = list(self.sizes), sum(self.sizes.values())
+        if not labels:
+            return None
+        estimator = classifier_estimator(self.spec, total, feature_count)
+        if len(labels) == 1:
+            return Classifier(self.spec, self.sizes)
+        examples = laid_out(rows.where(self.where), self.spec, total, feature_count)
+        if self.spec.balanced:
+            examples, estimator = examples.withColumn("weight", self._weight()), estimator.setWeightCol("weight")
+
+        def machine(target: Column, classes: int) -> Model:
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": classes}}
+            labelled = examples.withColumn("label", target.cast("double")).withMetadata("label", nominal)
+            return fit_model(estimator, labelled)
+
+        if self.spec.family == "svm" or (self.spec.family == "gradient_boosting" and len(labels) > 2):
+            machines = in_parallel(rows.sparkSession, lambda own: machine(F.col("label") == own, 2), labels)
+        else:
+            machines = [machine(self._class_index(), len(labels))]
+        return Classifier(self.spec, self.sizes, machines)
+
+    def as_problem(self) -> logistic.Problem:
+        settings = self.spec.resolved(CLASSIFIERS)
+        l1_share, strength = L1_SHARES[settings["penalty"]], 1 / settings["c"]
+        weight = F.when(self.where, self._weight()).otherwise(0.0)
+        return logistic.Problem(weight, l1=l1_share * strength, l2=(1 - l1_share) * strength)
+
+    def _class_index(self) -> Column:
+        return F.array_position(F.lit(list(self.sizes)), F.col("label")).cast("int") - 1
+
+    def _weight(self) -> Column:
+        if not self.spec.balanced:
+            return F.lit(1.0)
+        mean_size = sum(self.sizes.values()) / len(self.sizes)
+        return F.lit([mean_size / size for size in self.sizes.values()])[self._class_index()]

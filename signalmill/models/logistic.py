@@ -1,0 +1,91 @@
+"""Many two-class logistic regressions on the same rows, fitted in shared passes.
+
+When classes are nearly separable, MLlib needs hundreds of passes over the rows for one fit, and a grid
+search over ten thousand. With few features Newton's method needs about twenty, and one aggregation
+per pass sums the loss, gradient and curvature for all fits at once.
+"""
+
+import logging
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from signalmill.functions.batches import to_matrix
+from signalmill.operators.execution import materialize
+
+log = logging.getLogger(__name__)
+
+# The curvature has one entry for every pair of features.
+MAX_FEATURES = 100
+
+_MAX_PASSES = 100
+_TOLERANCE = 1e-6
+_REWEIGHTINGS = 100
+_ZERO = 1e-8
+
+
+class Problem(NamedTuple):
+    """One fit: each row's weight, 0 for rows left out, and the penalties against the summed loss."""
+
+    weight: Column
+    l1: float
+    l2: float
+
+
+def fit_log_odds(rows: DataFrame, positive: Column, feature_count: int, problems: Sequence[Problem]) -> np.ndarray:
+    """For each problem, the coefficients of the log-odds followed by their intercept."""
+    inputs = F.array_append(vector_to_array("features"), 1.0)
+    table = rows.select(inputs, positive.cast("double"), F.array(*(problem.weight for problem in problems)))
+    table = materialize(table.toDF("inputs", "outcome", "weights"))
+    penalised = np.append(np.ones(feature_count), 0.0)
+    l1, l2 = np.outer([p.l1 for p in problems], penalised), np.outer([p.l2 for p in problems], penalised)
+    best, lowest, proposed = np.zeros_like(l1), np.full(len(problems), np.inf), np.zeros_like(l1)
+    for _ in range(_MAX_PASSES):
+        loss, gradient, curvature = _summed(table, proposed)
+        objective = loss + (l1 * np.abs(proposed) + l2 / 2 * proposed**2).sum(axis=1)
+        settled = np.abs(objective - lowest) <= _TOLERANCE * (1 + objective)
+        improved = (objective <= lowest)[:, None]
+        best, lowest = np.where(improved, proposed, best), np.minimum(objective, lowest)
+        if settled.all():
+            break
+        # A step that made a fit worse was too long, and is halved.
+        proposed = np.where(improved, _newton_step(proposed, gradient, curvature, l1, l2), (proposed + best) / 2)
+    else:
+        log.warning("A logistic regression has not settled after %d passes", _MAX_PASSES)
+    return best
+
+
+def _summed(table: DataFrame, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    fits, width = coefficients.shape
+
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((fits, 2 + width, width))
+        for batch in batches:
+            inputs, outcomes = to_matrix(batch["inputs"]), batch["outcome"].to_numpy()
+            for own, log_odds, weights in zip(sums, coefficients @ inputs.T, to_matrix(batch["weights"]).T):
+                chances = np.exp(-np.logaddexp(0, -log_odds))
+                own[0, 0] += weights @ (np.logaddexp(0, log_odds) - outcomes * log_odds)
+                own[1] += (weights * (chances - outcomes)) @ inputs
+                own[2:] += (inputs.T * (weights * chances * (1 - chances))) @ inputs
+        yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
+
+    cells = table.mapInArrow(task_sums, "cell bigint, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+    totals = cells.toArrow().sort_by("cell")["value"].to_numpy().reshape(fits, 2 + width, width)
+    return totals[:, 0, 0], totals[:, 1], totals[:, 2:]
+
+
+def _newton_step(
+    start: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, l1: np.ndarray, l2: np.ndarray
+) -> np.ndarray:
+    """The minimum of the local quadratic model. The L1 penalty enters as a ridge that is reweighted repeatedly."""
+    target = curvature @ start[..., None] - gradient[..., None]
+    solution = np.ones_like(start)
+    for _ in range(_REWEIGHTINGS if l1.any() else 1):
+        ridge = l2 + l1 / (np.abs(solution) + _ZERO**2) + _ZERO
+        solution = np.linalg.solve(curvature + ridge[..., None] * np.eye(start.shape[1]), target)[..., 0]
+    return np.where(np.abs(solution) < _ZERO, 0.0, solution)

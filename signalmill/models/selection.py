@@ -10,11 +10,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.models.catalog import CLASSIFIERS, Grid, ModelSpec
-from signalmill.models.classifier import Classifier
+from signalmill.models.classifier import Classifier, fit_many
 from signalmill.operators import metrics
 from signalmill.operators.execution import in_parallel, materialize, small_table, union_all
 from signalmill.operators.ordering import with_position
@@ -109,12 +109,11 @@ def cross_validate(
     specs: Sequence[ModelSpec], rows: DataFrame, measure: Measure, folds: int = FOLDS
 ) -> list[FoldScores]:
     """Score every spec on each fold, after it has learned from the other folds."""
-
-    def trial(task: tuple[ModelSpec, int]) -> Trial:
-        spec, fold = task
-        return Classifier.fit(spec, rows.where(F.col("fold") != fold)), rows.where(F.col("fold") == fold)
-
-    scores = measure(in_parallel(rows.sparkSession, trial, product(specs, range(folds))))
+    tasks = list(product(specs, range(folds)))
+    models = fit_many(rows, [(spec, F.col("fold") != fold) for spec, fold in tasks])
+    if not all(models):
+        raise ValueError("There are too few rows to cross-validate")
+    scores = measure([(model, rows.where(F.col("fold") == fold)) for model, (_, fold) in zip(models, tasks)])
     return [FoldScores(spec, scores[number * folds : (number + 1) * folds]) for number, spec in enumerate(specs)]
 
 
@@ -139,18 +138,18 @@ def learning_curve(
     drawn = with_position(rows, shuffled("id", seed), ["label"], "draw", "class_size")
     before = F.col("draw") - 1
     drawn = materialize(drawn.withColumns({"fold": before % folds, "percent": 100 * before / F.col("class_size")}))
-
-    def point(task: tuple[int, int]) -> dict:
-        percent, fold = task
-        learned = drawn.where((F.col("fold") != fold) & (F.col("percent") < percent))
-        record = {"size_pct": percent, "train_rows": 0}
-        if learned.isEmpty():
-            return record
-        model = Classifier.fit(spec, learned)
-        train, held_out = weighted_f1([(model, learned), (model, drawn.where(F.col("fold") == fold))])
-        return {**record, "train_rows": sum(model.class_sizes.values()), "train": train, "val": held_out}
-
-    points = in_parallel(rows.sparkSession, point, product(sorted(percents, reverse=True), range(folds)))
+    tasks = list(product(percents, range(folds)))
+    shares = [(F.col("fold") != fold) & (F.col("percent") < percent) for percent, fold in tasks]
+
+    def point(trial: tuple[tuple[int, int], Column, Classifier | None]) -> dict:
+        (percent, fold), share, model = trial
+        if model is None:
+            return {"size_pct": percent, "train_rows": 0}
+        train, held_out = weighted_f1([(model, drawn.where(share)), (model, drawn.where(F.col("fold") == fold))])
+        return {"size_pct": percent, "train_rows": sum(model.class_sizes.values()), "train": train, "val": held_out}
+
+    models = fit_many(drawn, [(spec, share) for share in shares])
+    points = in_parallel(rows.sparkSession, point, zip(tasks, shares, models))
     table = small_table(rows.sparkSession, points, "size_pct int, train_rows bigint, train double, val double")
     return table.groupBy("size_pct").agg(
         F.lit(drawn.count()).cast("bigint").alias("total_rows"),

@@ -4,7 +4,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from signalmill.models import selection
+from signalmill.models import logistic, selection
 from signalmill.models.catalog import ModelSpec
 from signalmill.models.classifier import Classifier
 from signalmill.models.importance import ranked_features
@@ -47,15 +47,28 @@ def test_every_family_learns_and_scores_alike_after_loading(rows, store, spec):
     assert_rows(model.score(rows.where("fold = 1")).drop("features"), scored)
 
 
-def test_c_and_balanced_weights_are_meant_against_the_summed_loss(rows, points):
-    rows.observe(Observation(), F.count("*")).collect()
+@pytest.mark.parametrize("max_features", [logistic.MAX_FEATURES, 0], ids=["shared passes", "MLlib"])
+@pytest.mark.parametrize("penalty", ["l1", "l2"])
+def test_logistic_regression_minimises_the_penalised_summed_loss(rows, points, monkeypatch, max_features, penalty):
+    monkeypatch.setattr(logistic, "MAX_FEATURES", max_features)
     features, classes = (part[:250] for part in points)
     pair = rows.where("label != 'c'")
-    model = Classifier.fit(ModelSpec("logistic_regression", {"c": 0.05}, balanced=True), pair)
+    model = Classifier.fit(ModelSpec("logistic_regression", {"c": 0.05, "penalty": penalty}, balanced=True), pair)
     probabilities = np.array(column_values(model.score(pair).orderBy("id"), model.probability_of("b")))
     weights = 250 / (2 * np.bincount(classes))[classes]
-    optimal = 0.05 * features.T @ (weights * (classes - probabilities))
-    assert model.coefficients()[1] == pytest.approx(optimal, abs=0.02)
+    pull, coefficients = 0.05 * features.T @ (weights * (classes - probabilities)), model.coefficients()[1]
+    if penalty == "l2":
+        assert pull == pytest.approx(coefficients, abs=0.02)
+    else:
+        assert pull[:2] == pytest.approx(np.sign(coefficients[:2]), abs=0.02)
+        assert np.abs(pull[2:]).max() < 1 and not coefficients[2:].any()
+
+
+def test_models_score_in_a_session_that_has_observed_a_query(rows, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_FEATURES", 0)
+    rows.observe(Observation(), F.count("*")).collect()
+    model = Classifier.fit(ModelSpec("logistic_regression"), rows.where("label != 'c'"))
+    assert set(column_values(model.score(rows), "predicted")) == {"a", "b"}
 
 
 def test_a_single_class_is_always_predicted(rows):
