@@ -86,6 +86,7 @@ COMMANDS = {
         topics.train_topic_models,
         topics.tune_topic_model,
         topics.evaluate_topic_model,
+        topics.topic_curves,
         topics.topic_terms,
         topics.classify_articles,
     ),

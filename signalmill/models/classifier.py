@@ -152,7 +152,8 @@ class Classifier:
 
 
 def fit_many(rows: DataFrame, fits: Sequence[tuple[ModelSpec, Column]]) -> list[Classifier | None]:
-    """Fit each spec on the rows that meet its condition, side by side; None where no row does."""
+    """Fit each spec on the labelled rows that meet its condition, side by side; None where no row does."""
+    rows = rows.where(F.isnotnull("label"))
     counted = rows.groupBy("label").agg(*(F.count_if(where).alias(f"fit_{n}") for n, (_, where) in enumerate(fits)))
     counts = sorted(collect_bounded(counted, MAX_CLASSES, "classes"))
     tasks = [

@@ -77,8 +77,8 @@ def _tiles(waiting: DataFrame, members: DataFrame, blocks: range, block_size: in
     def block_of(place: str) -> Column:
         return F.floor((F.col(place) - 1) / block_size)
 
-    partner_blocks = F.sequence(F.lit(blocks.start), F.least(block_of("position"), F.lit(blocks.stop - 1)))
-    seekers = waiting.withColumn("seeker_block", block_of("seat")).withColumn("partner_block", F.explode(partner_blocks))
+    met = F.sequence(F.lit(blocks.start), F.least(block_of("position"), F.lit(blocks.stop - 1)))
+    seekers = waiting.select("*", block_of("seat").alias("seeker_block"), F.explode(met).alias("partner_block"))
     before = F.col("partner_block") * block_size
     positions = F.sequence(before + 1, F.least(before + block_size, "last_position"))
     tiles = seekers.groupBy(_TILE).agg(F.max("position").alias("last_position"))

@@ -80,7 +80,7 @@ def with_previous(rows: DataFrame, column: str, order: Order, by: Sequence[str],
     carry = ends.select(_SLICE, F.lag("_end").over(Window.orderBy(_SLICE)).alias("_before"))
     before = F.coalesce(F.lag(entry).over(Window.partitionBy(*by, _SLICE).orderBy(_ROW)), "_before")
     return (
-        sliced.join(carry, _SLICE)
+        _with_carry(sliced, carry, ())
         .withColumn("_before", before)
         .withColumn(name, F.when(F.col("_before.group") == F.struct(*by), F.col("_before.value")))
         .drop(_SLICE, _ROW, "_before")
@@ -95,4 +95,6 @@ def _sorted_slices(rows: DataFrame, by: Sequence[str], order: Order) -> DataFram
 
 
 def _with_carry(sliced: DataFrame, carry: DataFrame, by: Sequence[str]) -> DataFrame:
-    return lookup_join(sliced, carry, [*by, _SLICE], "inner", match_nulls=True)
+    """Without groups there is one carry per slice. With groups, Spark broadcasts them if they prove few."""
+    sized = materialize(carry) if by else F.broadcast(carry)
+    return lookup_join(sliced, sized, [*by, _SLICE], "inner", match_nulls=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from signalmill.functions.times import DEFAULT_AS_OF, moment
 from signalmill.operators.encoding import Preparation
-from signalmill.operators.execution import together
+from signalmill.operators.execution import materialize, together
 from signalmill.operators.joins import lookup_join
 from signalmill.operators.ordering import with_position
 from signalmill.operators.sampling import class_distribution
@@ -108,10 +108,14 @@ def build_feature_matrix(store: Store) -> DataFrame:
     The codes, medians, means and deviations are saved, so that later rows can be prepared alike.
     """
     training = store.read(TRAINING_TABLE)
-    preparation = fit_preparation(training)
+    is_train = F.col("split") == "train"
+    preparation, classes = together(
+        store.spark,
+        lambda: fit_preparation(training),
+        lambda: materialize(class_distribution(training.where(is_train), "churned")),
+    )
     with store.publish(PREPARATION) as folder:
         preparation.save(folder)
-    is_train = F.col("split") == "train"
-    weighted = preparation.apply(training).join(class_distribution(training.where(is_train), "churned"), "churned", "left")
+    weighted = preparation.apply(training).join(classes, "churned", "left")
     weight = F.when(is_train, F.col("class_weight")).alias("class_weight")
     return weighted.select("customer_id", *FEATURES, "churned", "split", weight)

@@ -45,6 +45,11 @@ FROM crm_customers
 LEFT JOIN crm_accounts USING (account_id) LEFT JOIN current_term USING (account_id)
 LEFT JOIN billing USING (account_id) LEFT JOIN activity USING (customer_id) LEFT JOIN support USING (customer_id)"""
 
+CHURNED_ACCOUNTS = f"""
+SELECT account_id, max(end_date) AS churn_date
+FROM subscriptions ANTI JOIN (FROM subscriptions WHERE status = 'active' AND end_date >= {_NOW}) USING (account_id)
+WHERE account_id IS NOT NULL GROUP BY account_id"""
+
 CUSTOMER_LABELS = f"""
 SELECT customer_id, true AS churned, max(end_date) AS churn_date, 'Account subscription ended' AS churn_reason
 FROM crm_customers JOIN subscriptions s USING (account_id)
@@ -62,6 +67,10 @@ JOIN (SELECT customer_id, row_number() OVER (ORDER BY signup_date NULLS LAST, cu
                   ELSE 'test' END AS split
       FROM crm_customers) USING (customer_id)"""
 
+CHURN_RATES = f"""
+SELECT coalesce(split, 'all') AS split, count(*) AS customer_count, avg(churned::INT) AS churn_rate
+FROM ({TRAINING_TABLE}) GROUP BY ROLLUP (split) HAVING count(*) > 0"""
+
 _LOADED = ", ".join(
     f"{table} AS (SELECT * EXCLUDE (outcome) FROM {checked} WHERE outcome = 'loaded')"
     for table, checked in CHECKED_NAMES.items()

@@ -34,6 +34,18 @@ def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(dataset.LABELS)
 
 
+def churned_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that have no running subscription, and when their last one ends."""
+    return dataset.churned_accounts(read_table(spark, data_dir, "subscriptions")).drop("churned")
+
+
+def churn_rate_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and churn rate in each split, to see whether churn drifts from older to newer customers."""
+    crm = CrmTables.from_folder(spark, data_dir)
+    labelled = dataset.time_split(crm.customers).join(dataset.customer_labels(crm), "customer_id", "left")
+    return dataset.churn_rates(labelled.fillna(False, "churned"))
+
+
 def churn_training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table: features, label and split of every customer."""
     return _with_training_table(spark, data_dir).read(dataset.TRAINING_TABLE)

@@ -64,7 +64,7 @@ def update_trends(store: Store) -> DataFrame:
 
 def category_demand(demanded: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Distinct skills, distinct postings and mentions under each category, at any depth."""
-    under = ancestry(taxonomy).select(F.col("node_id").alias("skill_id"), F.explode("ancestor_ids").alias("category_id"))
+    under = ancestry(taxonomy).select("node_id", F.explode("ancestor_ids")).toDF("skill_id", "category_id")
     counts = demanded.join(under, "skill_id").groupBy("category_id").agg(
         F.count_distinct("skill_id").alias("skill_count"),
         F.count_distinct("sighting_id").alias("posting_count"),

@@ -49,10 +49,12 @@ FROM (SELECT {_normalized("company.name")} AS normalized_name, {_newest_known("c
 
 TAGS = f"""
 WITH keywords (tag_type, keyword) AS (
-    SELECT 'seniority', unnest(string_split('intern junior mid senior lead principal manager director vp executive', ' '))
+    SELECT 'seniority',
+        unnest(string_split('intern junior mid senior lead principal manager director vp executive', ' '))
     UNION ALL SELECT 'domain', unnest(['backend', 'ml', 'devops'])
     UNION ALL SELECT 'remote', unnest(['remote', 'hybrid', 'on-site', 'onsite']))
-SELECT DISTINCT sighting_id, p.tag_type, coalesce(if(keyword LIKE 'on%site', 'on_site', keyword), 'unknown') AS tag_value
+SELECT DISTINCT sighting_id, p.tag_type,
+    coalesce(if(keyword LIKE 'on%site', 'on_site', keyword), 'unknown') AS tag_value
 FROM (SELECT *, unnest(['seniority', 'domain', 'remote']) AS tag_type FROM ({CURRENT_POSTINGS})) p
 LEFT JOIN keywords k ON k.tag_type = p.tag_type AND regexp_matches(
     lower(concat(title, ' ', if(p.tag_type = 'remote', job_location, ''))),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from signalmill.functions.numbers import band_from
 from signalmill.functions.text import LOWER_ALPHANUMERIC, collapse_spaces
 from signalmill.functions.times import elapsed_seconds
+from signalmill.operators.execution import computed_once
 from signalmill.operators.ordering import with_previous
 from signalmill.sources.store import Store
 
@@ -73,15 +74,14 @@ def merge_sightings(store: Store, sightings: DataFrame) -> None:
     """Merge a batch into the posting table. Order and repetition of batches make no difference."""
     merged = current_postings(sightings)
     if store.has(POSTINGS):
-        arrived = materialize(merged)
-        merged = _newest(arrived.unionByName(store.read(POSTINGS).join(arrived, "posting_key", "left_semi")))
+        merged = _newest(merged.unionByName(store.read(POSTINGS).join(merged, "posting_key", "left_semi")))
     store.upsert(POSTINGS, merged, ["posting_key"])
 
 
 def company_records(sightings: DataFrame) -> DataFrame:
     """One record per normalised name. Each field comes from the newest sighting that has it."""
     seen = sightings.select("sighting_id", "scraped_at", "company.*").distinct()
-    named = seen.withColumn("normalized_name", normalized_company(F.col("name"))).withColumnRenamed("name", "company_name")
+    named = seen.withColumns({"normalized_name": normalized_company(F.col("name")), "company_name": F.col("name")})
     latest_known = (
         F.max_by(field, F.when(F.isnotnull(field), _recency())).alias(field)
         for field in ("company_name", "website", "industry", "employees")

@@ -107,6 +107,11 @@ def topic_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.evaluate_topic_model(_with_topic_model(spark, data_dir))
 
 
+def topic_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each topic's probability separates it from the others, at every threshold."""
+    return topics.topic_curves(_with_topic_model(spark, data_dir))
+
+
 def topic_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """A topic and a confidence for every article."""
     return topics.classify_articles(_with_topic_model(spark, data_dir)).drop("classified_at")

@@ -7,6 +7,7 @@ from signalmill.models import selection, text
 from signalmill.models.catalog import Grid, ModelSpec
 from signalmill.models.classifier import confident_label
 from signalmill.models.text import TextClassifier, TrainingOptions
+from signalmill.operators import metrics
 from signalmill.operators.execution import materialize
 from signalmill.plans.news.duplicates import flagged_articles
 from signalmill.plans.news.preprocess import PROCESSED
@@ -79,6 +80,13 @@ def evaluate_topic_model(
     return text.evaluate_text_classifier(store, TASK, model, labelled_articles(store))
 
 
+def topic_curves(store: Store, model_name: str | None = None) -> DataFrame:
+    """Each topic's ROC and precision-recall curve against all others, over all labelled articles."""
+    model = TextClassifier.load(store, TASK, model_name)
+    predictions = model.score(labelled_articles(store), "text")
+    return metrics.roc_pr_curve(metrics.one_against_rest(predictions, model.classifier.labels), ["label"])
+
+
 def classify_articles(
     store: Store,
     model_name: str | None = None,

@@ -56,6 +56,13 @@ def sentiment_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.drop("num_classes", "model_rank", "error")
 
 
+def sentiment_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three linear sentiment models, ranked on the same held-out posts."""
+    options = TrainingOptions(models=[ModelSpec(family) for family in ("logistic_regression", "naive_bayes", "svm")])
+    store, lexicon = _with_processed(spark, data_dir), read_table(spark, data_dir, "lexicon")
+    return sentiment.train_sentiment_models(store, lexicon, options, evaluate=False).drop("cv_f1_mean", "cv_f1_std")
+
+
 def sentiment_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's sentiment by the saved model, or the reason why it was not scored."""
     return sentiment.score_posts(store_with_sentiment_model(spark, data_dir), *_tweets_and_lexicon(spark, data_dir))

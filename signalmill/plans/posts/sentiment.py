@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from signalmill.functions.text import is_blank
 from signalmill.models import selection, text
 from signalmill.models.catalog import ModelSpec
-from signalmill.models.classifier import Classifier
+from signalmill.models.classifier import fit_many
 from signalmill.models.text import TextClassifier, TrainingOptions
-from signalmill.operators.execution import materialize
+from signalmill.operators.execution import materialize, small_table
 from signalmill.operators.tfidf import TermSettings, Vocabulary, term_stop_words
 from signalmill.plans.posts.ingest import PROCESSED, with_processed_text
 from signalmill.sources.store import Store
@@ -19,6 +19,8 @@ RAW_VOCABULARY = "posts/raw_text_vocabulary"
 MAX_TEXT_LENGTH = 1000
 DEFAULT_OPTIONS = TrainingOptions(cross_validate=True)
 
+_LABEL_SCORES = "tweet_id bigint, label string, margin double, probability double, is_predicted boolean"
+
 
 def train_sentiment_models(
     store: Store, lexicon: DataFrame, options: TrainingOptions = DEFAULT_OPTIONS, evaluate: bool = True
@@ -67,7 +69,9 @@ def weigh_unlabelled(store: Store, tweets: DataFrame, lexicon: DataFrame) -> Dat
 def label_scores(tweets: DataFrame, lexicon: DataFrame, model: ModelSpec) -> DataFrame:
     """Fit a model on the raw text of labelled posts; give every post a margin and probability per sentiment."""
     examples = _raw_examples(tweets, lexicon)
-    classifier = Classifier.fit(model, examples.where(F.isnotnull("label")))
+    (classifier,) = fit_many(examples, [(model, F.lit(True))])
+    if classifier is None:
+        return small_table(tweets.sparkSession, [], _LABEL_SCORES)
     per_label = F.arrays_zip(F.lit(classifier.labels), "margins", "probabilities")
     scores = classifier.score(examples).select(
         F.col("id").alias("tweet_id"), "predicted", F.inline(per_label).alias("label", "margin", "probability")

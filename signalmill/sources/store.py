@@ -113,7 +113,12 @@ class Store:
         """Update stored rows and insert the others. ``rows`` holds each key, never null, only once."""
         self._write(name, rows, "upsert", key=list(key))
         if len(self.folders(name)) > MAX_PENDING_UPSERTS:
-            self._write(name, self.read(name), "replace", key=list(key))
+            self.compact(name)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table in one piece, which turns all its earlier folders into history."""
+        layout = self._layout(self.latest(name))
+        self._write(name, self.read(name), "replace", key=layout.get("key"), batch=layout.get("batch"))
 
     def export(self, name: str, rows: DataFrame, file_format: str = "csv") -> Location:
         """Write rows for other tools, as 'csv', 'json' lines or 'text'."""

@@ -27,7 +27,7 @@ def test_paragraphs_end_at_their_tag_the_next_one_or_their_parent(check):
 
 
 def test_the_first_time_element_counts(check):
-    cases = {'<time datetime="2025-01-02">Jan</time><time>x</time>': "2025-01-02", "<time> May </time>": "May", "": None}
+    cases = {'<time datetime="2025-01-02">2</time><time>x</time>': "2025-01-02", "<time> May </time>": "May", "": None}
     check(lambda html: page_article(html)["time"], cases)
 
 

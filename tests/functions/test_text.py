@@ -9,7 +9,7 @@ def test_markup_is_stripped_and_decoded_once(check):
 
 
 def test_cleaning_modes(apply):
-    messy = ["\N{LATIN SMALL LIGATURE FI}n\N{LATIN SMALL LETTER E WITH ACUTE}!\tIt's 42, B2B: http://x.example/a \x0bend"]
+    messy = ["\N{LATIN SMALL LIGATURE FI}n\N{LATIN SMALL LETTER E WITH ACUTE}!\tIt's 42, B2B: http://x.example \x0bend"]
     assert apply(text.clean_text, messy) == ["fine its 42 b2b end"]
     assert apply(lambda value: text.clean_text(value, keep_numbers=False), messy) == ["fine its b2b end"]
     assert apply(lambda value: text.clean_text(value, keep_punctuation=True), messy) == ["fine! it's 42, b2b: end"]

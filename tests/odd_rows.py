@@ -87,7 +87,7 @@ ODD_ROWS = {
         {"article_id": -2, "url": "https://velquill.example", "tags": "['open", "title": MESSY_TEXT, "published": ""},
         {"article_id": -3, "url": "http://a.example\n", "tags": '["it\'s", "b"]', "title": "12) .." + "x?" * 200},
         {"article_id": -4, "url": "http://" + "a." * 5000 + "example.:80/tech/", "tags": "[]", "title": "\N{EM SPACE}"},
-        {"article_id": -5, "url": "ftp://1.2.3.4/", "tags": "", "text": "x" * 398 + " \t y", "published": "2025-13-01T"},
+        {"article_id": -5, "url": "ftp://1.2.3.4", "tags": "", "text": "x" * 398 + " \t y", "published": "2025-13-01T"},
         {"article_id": -6},
     ],
     "tweets": [

@@ -6,7 +6,9 @@ from tests.compare import assert_rows
 
 def test_estimates_stay_within_their_bounds(spark):
     rows = spark.range(100_000).selectExpr(
-        "if(id < 80000, id, double('nan')) AS number", "if(id % 2 = 0, '', string(id % 1000)) AS text", "int(null) AS gap"
+        "if(id < 80000, id, double('nan')) AS number",
+        "if(id % 2 = 0, '', string(id % 1000)) AS text",
+        "int(null) AS gap",
     )
     found = {row.column_name: row for row in profiling.approximate_profile(rows).collect()}
     assert found["number"].value_count == 80_000

@@ -34,7 +34,8 @@ def test_the_vocabulary_keeps_frequent_terms_within_the_bounds(spark, vocabulary
 def test_a_loaded_vocabulary_weighs_unseen_texts_without_a_shuffle(spark, store, vocabulary):
     vocabulary.save(store.root / "vocabulary")
     loaded = Vocabulary.load(store.root / "vocabulary")
-    unseen = spark.createDataFrame([(1, "dog red cat dog"), (2, "red"), (3, "fox"), (4, "cat"), (5, None)], ["id", "text"])
+    texts = [(1, "dog red cat dog"), (2, "red"), (3, "fox"), (4, "cat"), (5, None)]
+    unseen = spark.createDataFrame(texts, ["id", "text"])
     dog, red = (1 + log(2)) * (log(6 / 3) + 1), log(6 / 4) + 1
     dog, red = dog / hypot(dog, red), red / hypot(dog, red)
 

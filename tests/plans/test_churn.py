@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 
 from signalmill.plans.churn import context, dataset, expected_sql, features, queries, risk
 from signalmill.sources.store import Store
-from tests.compare import assert_matches_sql, assert_rows, column_values, each_query
+from tests.compare import assert_matches_sql, assert_rows, each_query
 
 
 @each_query(
     {
         queries.churn_features: expected_sql.CUSTOMER_FEATURES,
         queries.churn_labels: expected_sql.CUSTOMER_LABELS,
+        queries.churned_accounts: expected_sql.CHURNED_ACCOUNTS,
+        queries.churn_rate_by_split: expected_sql.CHURN_RATES,
         queries.churn_training_dataset: expected_sql.TRAINING_TABLE,
         queries.churn_feature_matrix: expected_sql.FEATURE_MATRIX,
         queries.churn_feature_backfill: expected_sql.POINT_IN_TIME_FEATURES,
@@ -82,7 +84,8 @@ class TestRisk:
         assert risk.work_list(scores, "High").count() == 2
 
     def test_the_summary_leaves_out_customers_without_risk(self, scores):
-        assert_rows(risk.tier_summary(scores), [("Medium", 1, 1.0, 20.0, 0.5, 240.0), ("High", 2, 0.5, 50.0, 0.8, 600.0)])
+        expected = [("Medium", 1, 1.0, 20.0, 0.5, 240.0), ("High", 2, 0.5, 50.0, 0.8, 600.0)]
+        assert_rows(risk.tier_summary(scores), expected)
 
     def test_business_value(self, scores):
         expected = (1, 1, 1, 1, 0.5, 0.5, 0.5, 0.5, 0.625, 840.0, 600.0, 600 / 840, 100.0, 12 * 20 * 0.6 - 100)

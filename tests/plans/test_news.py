@@ -96,7 +96,7 @@ def trained(spark, processed, lexicon):
 
 
 class TestLearning:
-    def test_reprints_match_a_comparison_of_all_pairs_and_are_not_learned(self, store, processed, lexicon, learning_dir):
+    def test_reprints_match_a_full_comparison_and_are_not_learned(self, store, processed, lexicon, learning_dir):
         store.append(preprocess.PROCESSED, processed)
         terms.build_vocabulary(store, lexicon)
         flags = duplicates.flag_near_duplicates(store)
@@ -128,11 +128,16 @@ class TestLearning:
         with pytest.raises(FileNotFoundError, match="Saved vocabulary"):
             topics.evaluate_topic_model(store, f"{store.root.path}/none", f"{store.root.path}/none")
 
+    def test_every_curve_ends_with_all_articles_of_its_topic(self, trained):
+        ends = topics.topic_curves(trained[0]).where("tpr = 1 AND fpr = 1").select("label", "true_positives")
+        assert_rows(ends, topics.labelled_articles(trained[0]).groupBy("label").count())
+
     def test_each_article_is_classified_once_per_version(self, trained, processed):
         topics.classify_articles(trained[0])
         rows = topics.classify_articles(trained[0]).collect()
         assert len(rows) == processed.count()
-        assert all(row.predicted_topic == (row.best_topic if row.confidence_score >= 0.5 else "uncertain") for row in rows)
+        for row in rows:
+            assert row.predicted_topic == (row.best_topic if row.confidence_score >= 0.5 else "uncertain")
 
     def test_positive_coefficients_belong_to_terms_typical_of_the_topic(self, trained):
         articles = topics.labelled_articles(trained[0]).toPandas()

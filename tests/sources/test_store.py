@@ -58,6 +58,8 @@ def test_a_failed_first_write_leaves_no_table(store, rows):
 def test_a_replayed_stream_batch_is_stored_once(store, rows):
     for batch in (0, 1, 1):
         store.append_batch("table", rows((batch, "a")), batch)
+    store.compact("table")
+    store.append_batch("table", rows((1, "a")), 1)
     assert_rows(store.read("table"), [(0, "a"), (1, "a")])
 
 

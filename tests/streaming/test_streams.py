@@ -61,7 +61,8 @@ def test_the_newest_sighting_wins_in_any_batch(store, with_restart, data_dir):
 
 
 def test_a_posting_counts_once_per_skill_and_week(store, with_restart, table, data_dir):
-    counts = with_restart("job_postings", lambda inbox: hiring.stream_skill_counts(store, inbox, table("skill_taxonomy")))
+    taxonomy = table("skill_taxonomy")
+    counts = with_restart("job_postings", lambda inbox: hiring.stream_skill_counts(store, inbox, taxonomy))
     assert_matches_sql(counts, hiring_sql.WEEKLY_SKILL_COUNTS, data_dir)
 
 
