@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from signalmill.functions.numbers import as_column
 
-# The moment at which the queries look at their tables, unless they are given another.
-DEFAULT_AS_OF = datetime(2026, 1, 1)
-
 _ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}"
 _WRITTEN_DATES = ("MMMM d, yyyy", "MMM d, yyyy", "d MMMM yyyy", "d MMM yyyy")
 

@@ -86,6 +86,8 @@ class TextClassifier:
     @classmethod
     def load(cls, store: Store, task: str, name: str | None = None) -> "TextClassifier":
         """The task's saved model of that family; by default the winner of its last training."""
+        if not (name or store.has(training_report(task))):
+            raise FileNotFoundError(f"No model for '{task}' has been trained in the store at {store.root.path}")
         folder = store.latest(f"{task}/models/{name or store.load_json(training_report(task))['best_model']}")
         return cls.from_paths(store.spark, (folder / "classifier").path, (folder / "vocabulary").path)
 

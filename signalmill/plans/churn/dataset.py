@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.functions.times import DEFAULT_AS_OF, moment
+from signalmill.functions.times import moment
 from signalmill.operators.encoding import Preparation
 from signalmill.operators.execution import materialize, together
 from signalmill.operators.joins import lookup_join
@@ -30,24 +30,24 @@ CHURN_REASON = "Account subscription ended"
 SPLIT_ENDS = {"train": 70, "validation": 85}
 
 
-def has_churned(as_of: datetime = DEFAULT_AS_OF) -> Column:
+def has_churned(as_of: datetime) -> Column:
     """The aggregate over an account's subscriptions that says that none of them is running."""
     return F.count_if((F.col("status") == "active") & (F.col("end_date") >= moment(as_of))) == 0
 
 
-def churned_accounts(subscriptions: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def churned_accounts(subscriptions: DataFrame, as_of: datetime) -> DataFrame:
     """The accounts that have subscriptions but none running at ``as_of``, with the last end date."""
     accounts = subscriptions.where(F.isnotnull("account_id")).groupBy("account_id")
     return accounts.agg(has_churned(as_of).alias("churned"), F.max("end_date").alias("churn_date")).where("churned")
 
 
-def customer_labels(crm: CrmTables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def customer_labels(crm: CrmTables, as_of: datetime) -> DataFrame:
     """One label for every customer of a churned account."""
     customers = lookup_join(crm.customers, churned_accounts(crm.subscriptions, as_of), ["account_id"], "inner")
     return customers.select("customer_id", "churned", "churn_date", F.lit(CHURN_REASON).alias("churn_reason"))
 
 
-def update_labels(store: Store, crm: CrmTables, as_of: datetime = DEFAULT_AS_OF) -> int:
+def update_labels(store: Store, crm: CrmTables, as_of: datetime) -> int:
     """Label the churned customers that have no label yet, and return how many those were."""
     inserted = store.append_new(LABELS, customer_labels(crm, as_of), ["customer_id"]).count()
     log.info("Inserted %d churn labels", inserted)
@@ -77,7 +77,7 @@ def churn_rates(training: DataFrame) -> DataFrame:
     return rates.fillna("all", "split")
 
 
-def build_training_table(store: Store, crm: CrmTables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def build_training_table(store: Store, crm: CrmTables, as_of: datetime) -> DataFrame:
     """Bring labels and features up to date, replace the training table and report its churn rates."""
     _, features, splits = together(
         store.spark,
@@ -92,7 +92,7 @@ def build_training_table(store: Store, crm: CrmTables, as_of: datetime = DEFAULT
     return training
 
 
-def refresh_dataset(store: Store, extracts_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def refresh_dataset(store: Store, extracts_dir: str, as_of: datetime) -> DataFrame:
     """Run the chain from CSV extracts to training table. Every stage may be repeated or resumed."""
     load_extracts(store, extracts_dir)
     return build_training_table(store, CrmTables.from_store(store), as_of)

@@ -10,14 +10,14 @@ from signalmill.plans.churn import advice, dataset, features, model
 from signalmill.plans.crm.tables import CrmTables
 from signalmill.plans.knowledge.collection import index_documents
 from signalmill.sources.store import Store
-from signalmill.sources.tables import read_table
+from signalmill.sources.tables import SNAPSHOT_TIME, read_table
 
 BACKFILL_VERSIONS = (date(2025, 10, 1), date(2025, 11, 1), date(2025, 12, 1), date(2026, 1, 1))
 
 
 def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn features of every customer."""
-    return features.customer_features(CrmTables.from_folder(spark, data_dir))
+    return features.customer_features(CrmTables.from_folder(spark, data_dir), SNAPSHOT_TIME)
 
 
 def churn_feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,19 +30,20 @@ def churn_feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label table: the customers of accounts without a running subscription."""
     store = Store.temporary(spark)
-    dataset.update_labels(store, CrmTables.from_folder(spark, data_dir))
+    dataset.update_labels(store, CrmTables.from_folder(spark, data_dir), SNAPSHOT_TIME)
     return store.read(dataset.LABELS)
 
 
 def churned_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that have no running subscription, and when their last one ends."""
-    return dataset.churned_accounts(read_table(spark, data_dir, "subscriptions")).drop("churned")
+    return dataset.churned_accounts(read_table(spark, data_dir, "subscriptions"), SNAPSHOT_TIME).drop("churned")
 
 
 def churn_rate_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and churn rate in each split, to see whether churn drifts from older to newer customers."""
     crm = CrmTables.from_folder(spark, data_dir)
-    labelled = dataset.time_split(crm.customers).join(dataset.customer_labels(crm), "customer_id", "left")
+    labels = dataset.customer_labels(crm, SNAPSHOT_TIME)
+    labelled = dataset.time_split(crm.customers).join(labels, "customer_id", "left")
     return dataset.churn_rates(labelled.fillna(False, "churned"))
 
 
@@ -99,7 +100,7 @@ def churn_retention_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_training_table(spark: SparkSession, data_dir: str) -> Store:
     store = Store.temporary(spark)
-    dataset.build_training_table(store, CrmTables.from_folder(spark, data_dir))
+    dataset.build_training_table(store, CrmTables.from_folder(spark, data_dir), SNAPSHOT_TIME)
     return store
 
 

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from signalmill.functions.times import DEFAULT_AS_OF, moment
+from signalmill.functions.times import moment
 from signalmill.operators.checks import check_link, check_range, check_unique
 from signalmill.operators.execution import union_all
 from signalmill.plans.crm.tables import CONSTRAINTS, CrmTables
@@ -17,7 +17,7 @@ UNIQUE_COLUMNS = {
 }
 
 
-def quality_report(crm: CrmTables, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def quality_report(crm: CrmTables, as_of: datetime) -> DataFrame:
     """Count repeated values, links to missing rows and values out of range, one row per check."""
     tables = crm.by_name()
     ranges = [

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from signalmill.plans.crm import accounts, maintenance, quality
 from signalmill.plans.crm.tables import CrmTables
 from signalmill.sources.store import Store
+from signalmill.sources.tables import SNAPSHOT_TIME
 
 
 def crm_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uniqueness, link and range violations in the raw extracts."""
-    return quality.quality_report(CrmTables.from_folder(spark, data_dir))
+    return quality.quality_report(CrmTables.from_folder(spark, data_dir), SNAPSHOT_TIME)
 
 
 def account_search(spark: SparkSession, data_dir: str, text: str = "labs") -> DataFrame:

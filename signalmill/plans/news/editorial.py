@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from signalmill.functions import display
 from signalmill.functions.text import is_blank
-from signalmill.functions.times import DEFAULT_AS_OF, strict_date
+from signalmill.functions.times import strict_date
 from signalmill.functions.urls import is_valid_url
 
 MIN_ARTICLE_LENGTH = 100
 MAX_ARTICLE_LENGTH = 50_000
-DEFAULT_DATE = DEFAULT_AS_OF.date()
 
 
-def validate_articles(archive: DataFrame, default_date: date = DEFAULT_DATE) -> DataFrame:
+def validate_articles(archive: DataFrame, default_date: date) -> DataFrame:
     """Check each line's address, title, length and date. An unreadable date becomes the default."""
     published = strict_date(F.substring("published", 1, 10))
     checks = {

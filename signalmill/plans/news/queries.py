@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from signalmill.operators.execution import spread
 from signalmill.plans.news import categories, duplicates, editorial, ingest, preprocess, terms, topics
 from signalmill.sources.store import Store
-from signalmill.sources.tables import read_table
+from signalmill.sources.tables import SNAPSHOT_TIME, read_table
 
 
 def news_url_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def news_url_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which raw articles have a sound address, title, length and date."""
-    return editorial.validate_articles(read_table(spark, data_dir, "news_articles"))
+    return editorial.validate_articles(read_table(spark, data_dir, "news_articles"), SNAPSHOT_TIME.date())
 
 
 def news_preview_export(spark: SparkSession, data_dir: str) -> DataFrame:

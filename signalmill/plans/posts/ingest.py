@@ -56,7 +56,7 @@ def store_posts(store: Store, tweets: DataFrame, source: str = "archive") -> Dat
 
 def load_posts(store: Store, csv_path: str, source: str = "archive") -> DataFrame:
     """Load a CSV of labelled posts, each content only once; report the stored posts per sentiment."""
-    added = store_posts(store, read_csv(store.spark, csv_path, SCHEMAS["tweets"]), source)
+    added = store_posts(store, read_csv(store.spark, csv_path, SCHEMAS["tweets"], check_header=False), source)
     log.info("Stored %d new posts", added.count())
     counts = sentiment_distribution(store.read(POSTS))
     store.export(LOAD_REPORT, counts)

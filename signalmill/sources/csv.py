@@ -1,6 +1,8 @@
 """CSV files with a header, quoted as in RFC 4180, that keep every character of their fields."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from signalmill.sources.location import Location
 
@@ -16,15 +18,23 @@ _DIALECT = {
 _UNUSED_NULL_MARKER = chr(0xFDD0) + chr(0xFDD1)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = True) -> DataFrame:
-    """Read a file or a folder of files. Columns go by position; an unreadable value becomes null.
+def read_csv(
+    spark: SparkSession, path: str, schema: str, multiline: bool = True, check_header: bool = True
+) -> DataFrame:
+    """Read a file or a folder of files. An unreadable value becomes null.
 
-    A file whose fields may hold line breaks cannot be split among tasks, so large inputs should
-    either come as many files or be read with ``multiline=False``.
+    The header must name the declared columns in order, unless ``check_header`` is off. A file whose
+    fields may hold line breaks cannot be split among tasks, so large inputs should either come as many
+    files or be read with ``multiline=False``.
     """
     Location(spark, path).require("CSV input")
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, nullValue=_UNUSED_NULL_MARKER)
-    return reader.schema(schema).csv(path)
+    declared = StructType.fromDDL(schema)
+    # Data frame libraries write the whole numbers of a column with gaps as '12.0'.
+    whole = {field.name: field.dataType for field in declared if isinstance(field.dataType, IntegralType)}
+    as_written = [StructField(field.name, StringType()) if field.name in whole else field for field in declared]
+    options = {"multiLine": multiline, "enforceSchema": not check_header, "nullValue": _UNUSED_NULL_MARKER}
+    rows = spark.read.options(**_DIALECT, **options).schema(StructType(as_written)).csv(path)
+    return rows.withColumns({name: F.regexp_replace(name, r"\.0+$", "").try_cast(kind) for name, kind in whole.items()})
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

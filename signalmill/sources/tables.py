@@ -1,7 +1,12 @@
 """Parquet tables, and the declared schemas of the raw ones. Timestamps are UTC without a zone."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+# The moment at which the raw tables were taken, which is "now" for the queries on them.
+SNAPSHOT_TIME = datetime(2026, 1, 1)
+
 # A row group is the least that one task can read, so small ones keep a table easy to spread out.
 ROW_GROUP_BYTES = 16 << 20
 

@@ -5,7 +5,7 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.functions.times import DEFAULT_AS_OF, moment
+from signalmill.functions.times import moment
 from signalmill.plans.churn.features import USAGE_COUNTS, usage_counts, usage_decline
 from signalmill.sources.store import Store
 from signalmill.streaming.inbox import Inbox
@@ -13,7 +13,7 @@ from signalmill.streaming.inbox import Inbox
 DAILY_USAGE = "streams/daily_usage"
 
 
-def stream_usage(store: Store, inbox: Inbox, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stream_usage(store: Store, inbox: Inbox, as_of: datetime) -> DataFrame:
     """Keep the events per customer and day current, and return the usage features they add up to.
 
     There is no watermark, because an event must count however late it comes. A batch emits the new
@@ -26,7 +26,7 @@ def stream_usage(store: Store, inbox: Inbox, as_of: datetime = DEFAULT_AS_OF) ->
     return usage_windows(store.read(DAILY_USAGE), as_of)
 
 
-def usage_windows(daily: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def usage_windows(daily: DataFrame, as_of: datetime) -> DataFrame:
     """The trailing usage features of each customer, from daily counts."""
     if as_of.time() != time() or as_of.utcoffset():
         raise ValueError("Daily counts give exact windows only as of midnight UTC")

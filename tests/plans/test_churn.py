@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from signalmill.plans.churn import context, dataset, expected_sql, features, queries, risk
 from signalmill.sources.store import Store
 from tests.compare import assert_matches_sql, assert_rows, each_query
+from tests.odd_rows import NOW
 
 
 @each_query(
@@ -34,15 +35,15 @@ def test_a_chain_that_stopped_during_the_load_can_be_resumed(store, csv_dir, dat
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Store, "append", stop_at_events)
-        dataset.refresh_dataset(store, csv_dir)
-    training = dataset.refresh_dataset(store, csv_dir)
+        dataset.refresh_dataset(store, csv_dir, NOW)
+    training = dataset.refresh_dataset(store, csv_dir, NOW)
     assert_matches_sql(training, expected_sql.TRAINING_TABLE_OF_LOADED_ROWS, data_dir)
     assert store.load_json(dataset.CHURN_RATES)["all"]["customer_count"] == training.count()
 
 
 def test_labels_are_only_added(store, crm):
-    first = dataset.update_labels(store, crm)
-    assert first > 0 == dataset.update_labels(store, crm)
+    first = dataset.update_labels(store, crm, NOW)
+    assert first > 0 == dataset.update_labels(store, crm, NOW)
     later = dataset.update_labels(store, crm, datetime(2030, 1, 1))
     assert later > 0 and store.read(dataset.LABELS).select("customer_id").distinct().count() == first + later
 
@@ -58,7 +59,7 @@ def test_rewriting_a_feature_version_leaves_the_others(store, crm):
 def test_context_lookup_reports_unknown_ids(spark, crm):
     ids = ["nobody", " c-edge ", "", None, "c-edge", "nobody"]
     requests = spark.createDataFrame(list(enumerate(ids)), ["line", "customer_id"])
-    found = context.look_up_context(requests, features.customer_features(crm), ["line"]).orderBy("request_no")
+    found = context.look_up_context(requests, features.customer_features(crm, NOW), ["line"]).orderBy("request_no")
     unknown, known = found.collect()
     assert tuple(unknown) == ("nobody", 1, "No data found", None, None, None, None, None)
     assert known[:3] == ("c-edge", 2, None)

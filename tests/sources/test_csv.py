@@ -18,9 +18,16 @@ def test_round_trip_keeps_every_value(spark, tmp_path):
 
 @pytest.mark.parametrize("multiline", [True, False])
 def test_an_unreadable_value_becomes_null(spark, tmp_path, multiline):
-    (tmp_path / "rows.csv").write_bytes(b"id,name\r\n1,a\r\nmany,b\r\n")
+    (tmp_path / "rows.csv").write_bytes(b"id,name\r\n1,a\r\nmany,b\r\n30.0,c\r\n2.5,d\r\n")
     rows = read_csv(spark, str(tmp_path / "rows.csv"), "id int, name string", multiline)
-    assert_rows(rows, [(1, "a"), (None, "b")])
+    assert_rows(rows, [(1, "a"), (None, "b"), (30, "c"), (None, "d")])
+
+
+def test_columns_in_another_order_are_refused(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text("last,first\na,b\n")
+    with pytest.raises(Exception, match="rows.csv"):
+        read_csv(spark, str(tmp_path / "rows.csv"), "first string, last string").collect()
+    assert_rows(read_csv(spark, str(tmp_path / "rows.csv"), "x string, y string", check_header=False), [("a", "b")])
 
 
 def test_a_missing_file_is_named(spark, tmp_path):

@@ -13,6 +13,7 @@ from signalmill.sources.store import Store
 from signalmill.streaming import expected_sql, hiring, texts, usage
 from signalmill.streaming.inbox import Inbox
 from tests.compare import assert_matches_sql, assert_rows, expected_result
+from tests.odd_rows import NOW
 
 
 @pytest.fixture
@@ -49,7 +50,7 @@ def test_each_article_is_processed_once(store, with_restart, table, data_dir):
 
 
 def test_late_and_repeated_events_count_once(store, with_restart, data_dir):
-    windows = with_restart("usage_events", lambda inbox: usage.stream_usage(store, inbox))
+    windows = with_restart("usage_events", lambda inbox: usage.stream_usage(store, inbox, NOW))
     assert_matches_sql(windows, expected_sql.USAGE_WINDOWS, data_dir)
     with pytest.raises(ValueError, match="midnight"):
         usage.usage_windows(store.read(usage.DAILY_USAGE), datetime(2026, 1, 1, 12))

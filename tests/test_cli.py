@@ -19,7 +19,7 @@ def run(spark, store, capsys):
 
 
 def test_options_become_arguments(run, data_dir):
-    now = json.loads(run(f"churn update-labels --crm {data_dir}"))
+    now = json.loads(run(f"churn update-labels --crm {data_dir} --as-of 2026-01-01"))
     later = json.loads(run(f"churn update-labels --crm {data_dir} --as-of 2030-01-01T12:00"))
     assert now > 0 and later > 0
 
