@@ -19,6 +19,7 @@ from signalmill.models.catalog import Grid, ModelSpec
 from signalmill.models.text import TrainingOptions
 from signalmill.plans.crm.tables import CrmTables
 from signalmill.plans.knowledge.answers import Writer
+from signalmill.plans.tables import Parameters
 from signalmill.session import build_session
 from signalmill.sources.location import Location
 from signalmill.sources.store import Store
@@ -37,6 +38,7 @@ _OPTION_TYPES = {
     datetime: (datetime.fromisoformat, "ISO_TIME"),
     ModelSpec: (ModelSpec.parse, "FAMILY[,balanced][,SETTING=VALUE]"),
     Grid: (json.loads, "JSON"),
+    Parameters: (json.loads, "JSON"),
     Writer: (pkgutil.resolve_name, "MODULE:FUNCTION"),
     Encoder: (str, "MODEL_DIR"),
     DataFrame: (str, f"PARQUET_PATH|{STORED_PREFIX}TABLE"),

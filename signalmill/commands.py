@@ -1,6 +1,7 @@
 """The jobs and reports that the command line offers, by domain and in the order in which they build on each other."""
 
 from signalmill.operators import profiling
+from signalmill.plans import tables
 from signalmill.plans.churn import advice, context, dataset, risk
 from signalmill.plans.churn import features as churn_features
 from signalmill.plans.churn import model as churn_model
@@ -134,4 +135,5 @@ COMMANDS = {
         hiring.stream_postings,
         hiring.stream_skill_counts,
     ),
+    "tables": (tables.find_rows, tables.count_rows, tables.run_sql, tables.update_rows, tables.compact_table),
 }

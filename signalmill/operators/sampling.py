@@ -24,6 +24,12 @@ def random_sample(
     return top_k(rows, by, shuffled(id_column, seed), size, "_draw").drop("_draw")
 
 
+def random_share(rows: DataFrame, id_column: str, share: float, seed: int = SEED) -> DataFrame:
+    """About that share of the rows, those that come first in the shuffled order, without sorting any."""
+    draw, _ = shuffled(id_column, seed)
+    return rows.where(draw / 2.0**64 + 0.5 <= share)
+
+
 def class_distribution(rows: DataFrame, label: str) -> DataFrame:
     """Size, share and balancing weight of every class."""
     classes = Window.partitionBy()
