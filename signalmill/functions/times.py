@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from signalmill.functions.numbers import as_column
 
+_EPOCH = datetime(1970, 1, 1)
 _ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}"
 _WRITTEN_DATES = ("MMMM d, yyyy", "MMM d, yyyy", "d MMMM yyyy", "d MMM yyyy")
 
@@ -33,6 +34,11 @@ def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(20,6)").cast("double")
 
 
+def as_instant(time: Column | str) -> Column:
+    """A UTC time as the zoned timestamp that watermarks need."""
+    return F.timestamp_seconds((as_column(time) - moment(_EPOCH)).cast("decimal(18,6)"))
+
+
 def strict_date(text: Column | str) -> Column:
     """The date if the text is exactly yyyy-MM-dd and that day exists, else null."""
     return F.when(as_column(text).rlike(_ISO_DATE + r"\z"), as_column(text).try_cast("date"))
@@ -43,7 +49,7 @@ def lenient_timestamp(text: Column) -> Column:
     # Spark reads a zone only after the seconds.
     text = F.regexp_replace(text, r"([T ]\d{2}:\d{2})(?= ?[Z+-])", "$1:00")
     micros = F.unix_micros(text.try_cast("timestamp"))
-    in_utc = F.timestamp_add("MICROSECOND", micros, moment(datetime(1970, 1, 1)))
+    in_utc = F.timestamp_add("MICROSECOND", micros, moment(_EPOCH))
     written = F.coalesce(*(F.try_to_date(text, pattern) for pattern in _WRITTEN_DATES))
     return (
         F.when(text.rlike(_ISO_DATE + r"[T ][\d:.]+ ?[+-]\d{2}(:?\d{2})?\z"), in_utc)

@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 LEARNING_CURVE_PERCENTS = tuple(range(10, 101, 10))
 
-# A measure gives one score, or None where it is undefined, for each pair of a model and rows to judge it on.
+# A measure gives one score, or None where it is undefined, for each pair of a model and rows to test it on.
 Trial = tuple[Classifier, DataFrame]
 Measure = Callable[[Sequence[Trial]], list[float | None]]
 

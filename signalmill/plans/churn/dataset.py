@@ -55,7 +55,7 @@ def update_labels(store: Store, crm: CrmTables, as_of: datetime) -> int:
 
 
 def time_split(customers: DataFrame) -> DataFrame:
-    """Split by signup, so that a model is always judged on customers younger than those it learned from."""
+    """Split by signup, so that a model is always tested on customers younger than those it learned from."""
     order = [F.asc_nulls_last("signup_date"), "customer_id"]
     ranked = with_position(customers.select("customer_id", "signup_date"), order, size="customers")
     splits = (F.when(F.col("position") * 100 <= F.col("customers") * end, name) for name, end in SPLIT_ENDS.items())

@@ -5,7 +5,7 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.functions.times import moment
+from signalmill.functions.times import as_instant, moment
 from signalmill.plans.churn.features import USAGE_COUNTS, usage_counts, usage_decline
 from signalmill.sources.store import Store
 from signalmill.streaming.inbox import Inbox
@@ -13,15 +13,21 @@ from signalmill.streaming.inbox import Inbox
 DAILY_USAGE = "streams/daily_usage"
 
 
-def stream_usage(store: Store, inbox: Inbox, as_of: datetime) -> DataFrame:
+def stream_usage(store: Store, inbox: Inbox, as_of: datetime, max_lateness: str | None = None) -> DataFrame:
     """Keep the events per customer and day current, and return the usage features they add up to.
 
-    There is no watermark, because an event must count however late it comes. A batch emits the new
-    totals of the days it touches, so writing it twice does no harm.
+    By default an event counts however late it comes, so the stream remembers every event id. With a
+    ``max_lateness`` such as '30 days' it forgets older ones and ignores events that come later still.
+    A batch emits the new totals of the days it touches, so writing it twice does no harm.
     """
     events = inbox.read(store.spark, "usage_events").select("event_id", "customer_id", "event_time").dropna()
-    daily = events.dropDuplicates(["event_id"]).groupBy("customer_id", F.col("event_time").cast("date").alias("day"))
-    daily = daily.agg(F.count("*").alias("event_count"), F.max("event_time").alias("last_event_time"))
+    events = events.withColumn("instant", as_instant("event_time"))
+    if max_lateness:
+        events = events.withWatermark("instant", max_lateness)
+    days = events.dropDuplicates(["event_id", "instant"]).groupBy("customer_id", F.window("instant", "1 day"))
+    daily = days.agg(F.count("*").alias("event_count"), F.max("event_time").alias("last_event_time")).select(
+        "customer_id", F.col("last_event_time").cast("date").alias("day"), "event_count", "last_event_time"
+    )
     inbox.upsert_into(store, DAILY_USAGE, daily, ["customer_id", "day"])
     return usage_windows(store.read(DAILY_USAGE), as_of)
 

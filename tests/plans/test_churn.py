@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from signalmill.plans.churn import context, dataset, expected_sql, features, queries, risk
 from signalmill.sources.store import Store
-from tests.compare import assert_matches_sql, assert_rows, each_query
+from tests.compare import assert_matches_sql, assert_rows, each_query, executed_plan
 from tests.odd_rows import NOW
 
 
@@ -25,6 +25,14 @@ def test_query_matches_its_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
 
+def test_features_stay_in_the_jvm_and_read_only_what_they_need(crm, as_if_large, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = executed_plan(features.customer_features(crm, NOW))
+    assert plan.count("FileScan") == 6
+    assert "EqualTo(status,active)" in plan and "GreaterThanOrEqual(created_at" in plan
+    assert not any(part in plan for part in ("Python", "NestedLoop", "SinglePartition", "device_type", "email"))
+
+
 def test_a_chain_that_stopped_during_the_load_can_be_resumed(store, csv_dir, data_dir, monkeypatch):
     append = Store.append
 

@@ -4,16 +4,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from signalmill.operators.execution import small_table
 from signalmill.plans.hiring import expected_sql as hiring_sql
 from signalmill.plans.news import expected_sql as news_sql
 from signalmill.plans.posts import expected_sql as posts_sql
 from signalmill.plans.posts import sentiment
 from signalmill.plans.posts.queries import store_with_sentiment_model
 from signalmill.sources.store import Store
+from signalmill.sources.tables import SCHEMAS
 from signalmill.streaming import expected_sql, hiring, texts, usage
 from signalmill.streaming.inbox import Inbox
 from tests.compare import assert_matches_sql, assert_rows, expected_result
-from tests.odd_rows import NOW
+from tests.odd_rows import NOW, days_ago
 
 
 @pytest.fixture
@@ -56,6 +58,15 @@ def test_late_and_repeated_events_count_once(store, with_restart, data_dir):
         usage.usage_windows(store.read(usage.DAILY_USAGE), datetime(2026, 1, 1, 12))
 
 
+@pytest.mark.parametrize(("max_lateness", "counted"), [(None, 4), ("10 days", 3)])
+def test_only_a_lateness_bound_drops_late_events(spark, store, tmp_path, max_lateness, counted):
+    for ages in ([0], [1], [5, 20]):
+        events = ({"event_id": str(age), "customer_id": "c", "event_time": days_ago(age)} for age in ages)
+        small_table(spark, events, SCHEMAS["usage_events"]).coalesce(1).write.parquet(str(tmp_path / "in"), "append")
+    windows = usage.stream_usage(store, Inbox(str(tmp_path / "in"), files_per_batch=1), NOW, max_lateness)
+    assert windows.first().usage_count_30d == counted
+
+
 def test_the_newest_sighting_wins_in_any_batch(store, with_restart, data_dir):
     postings = with_restart("job_postings", lambda inbox: hiring.stream_postings(store, inbox))
     assert_matches_sql(postings.drop("posting_key"), hiring_sql.CURRENT_POSTINGS, data_dir)
