@@ -35,15 +35,16 @@ Grid = Mapping[str, Sequence[Any]]
 
 _LINEAR = {"maxIter": 1000, "tol": 1e-4, "standardization": False}
 
-# Thousands of features are term weights, nearly all zero. A few thresholds each lose nothing, and keep
+# Thousands of features are term weights, nearly all zero. A few thresholds each lose little, and keep
 # the statistics that trees shuffle small.
 _MANY_FEATURES = 1_000
 _BINS, _BINS_FOR_MANY_FEATURES = 32, 4
 
 # Training passes over its rows hundreds of times, so tasks that are too small cost more than they save.
-_ROWS_PER_TASK = 40_000
-_FOREST_ROWS_PER_TASK = 4_000
-_WIDE_ROWS_PER_TASK = 700
+# The unit of cost is one row of a two-class linear model.
+_MIN_TASK_COST = 40_000
+_FOREST_ROW_COST = 10
+_WIDE_ROW_COST = 60
 _MAX_ROWS_PER_TASK = 500_000
 
 
@@ -110,17 +111,16 @@ def regressor_estimator(spec: ModelSpec, row_count: int, label_deviation: float)
     return regression.GBTRegressor(**_boosting(settings))
 
 
-def laid_out(rows: DataFrame, spec: ModelSpec, row_count: int, feature_count: int) -> DataFrame:
-    """Partition training rows by their number. Trees draw rows by position, so they also get a fixed order."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+def laid_out(rows: DataFrame, spec: ModelSpec, row_count: int, feature_count: int, class_count: int = 2) -> DataFrame:
+    """Partition training rows by the work they make. Trees draw rows by position, so they also get a fixed order."""
     has_trees = spec.family in TREE_FAMILIES
-    least = _FOREST_ROWS_PER_TASK if spec.family == "random_forest" else _ROWS_PER_TASK
     if has_trees and feature_count > _MANY_FEATURES:
-        least = _WIDE_ROWS_PER_TASK
-    tasks = max(min(cores, math.ceil(row_count / least)), math.ceil(row_count / _MAX_ROWS_PER_TASK))
-    if not has_trees:
-        return rows.coalesce(tasks)
-    return rows.repartition(tasks, "id").sortWithinPartitions("id")
+        row_cost = _WIDE_ROW_COST
+    else:
+        row_cost = {"random_forest": _FOREST_ROW_COST, "logistic_regression": class_count / 2}.get(spec.family, 1)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(max(min(row_count * row_cost / _MIN_TASK_COST, cores), row_count / _MAX_ROWS_PER_TASK))
+    return rows.repartition(tasks, "id").sortWithinPartitions("id") if has_trees else rows.coalesce(tasks)
 
 
 def fit_model(estimator: Estimator, rows: DataFrame) -> Model:

@@ -189,7 +189,7 @@ class _Task:
         estimator = classifier_estimator(self.spec, total, feature_count)
         if len(labels) == 1:
             return Classifier(self.spec, self.sizes)
-        examples = laid_out(rows.where(self.where), self.spec, total, feature_count)
+        examples = laid_out(rows.where(self.where), self.spec, total, feature_count, len(labels))
         if self.spec.balanced:
             examples, estimator = examples.withColumn("weight", self._weight()), estimator.setWeightCol("weight")
 

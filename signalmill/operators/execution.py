@@ -67,9 +67,9 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Union by column name. Pairing up the parts keeps the analysis of many of them short."""
-    first, *others = parts = list(parts)
-    if not others:
-        return first
+    parts = list(parts)
+    if len(parts) <= 1:
+        return parts[0]
     middle = len(parts) // 2
     return union_all(parts[:middle]).unionByName(union_all(parts[middle:]))
 

@@ -143,11 +143,17 @@ class Store:
     def _layout(folder: Location) -> dict[str, Any]:
         return json.loads((folder / _LAYOUT).read_text())
 
+    def _check_fit(self, name: str, rows: DataFrame, key: list[str] | None) -> None:
+        layout = self._layout(self.latest(name))
+        stored = StructType.fromJson(layout["schema"]).simpleString()
+        if rows.schema.simpleString() != stored:
+            raise ValueError(f"'{name}' has the columns {stored}, not {rows.schema.simpleString()}")
+        if layout.get("key") not in (None, key):
+            raise ValueError(f"'{name}' takes only upserts on {', '.join(layout['key'])}")
+
     def _write(self, name: str, rows: DataFrame, mode: str, **layout: Any) -> DataFrame:
         if mode != "replace" and self.has(name):
-            stored = StructType.fromJson(self._layout(self.latest(name))["schema"]).simpleString()
-            if rows.schema.simpleString() != stored:
-                raise ValueError(f"'{name}' has the columns {stored}, not {rows.schema.simpleString()}")
+            self._check_fit(name, rows, layout.get("key"))
         with self.publish(name, mode) as folder:
             written = write_table(rows, folder.path)
             (folder / _LAYOUT).write_text(json.dumps({"schema": rows.schema.jsonValue(), **layout}))

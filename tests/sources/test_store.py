@@ -36,6 +36,8 @@ def test_upserts_win_in_order_and_are_compacted(store, rows, monkeypatch):
         expected |= batch
         assert_rows(store.read("table"), expected.items())
     assert len(store.folders("table")) == 2
+    with pytest.raises(ValueError, match="only upserts on key"):
+        store.append("table", rows((1, "would repeat the key")))
 
 
 def test_an_interrupted_write_leaves_the_previous_table(store, rows):
