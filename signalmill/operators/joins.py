@@ -5,6 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot if it holds more than one in this many rows, so fewer than this many keys can be hot.
+HOT_KEY_RATIO = 4096
+
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def hot_key_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` to a ``lookup`` with one row per key, without ever shuffling the rows of a hot key.
+
+    The few hot keys are counted and answered by broadcast; all others take a balanced shuffle. Both
+    sides are read more than once, so they should be stored tables.
+    """
+    keys = list(on)
+    sizes = rows.groupBy(*(F.col(key).alias(f"_hot_{key}") for key in keys)).count()
+    hot = F.broadcast(sizes.where(F.col("count") * HOT_KEY_RATIO > rows.count()).drop("count"))
+    is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
+    hot_lookup = F.broadcast(lookup.join(hot, is_hot, "left_semi"))
+    answered = rows.join(hot, is_hot, "left_semi").join(hot_lookup, keys, how)
+    return answered.unionByName(rows.join(hot, is_hot, "left_anti").join(lookup, keys, how))
+
+
+def broadcast_if_few(lookup: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if a count shows it small; otherwise it is shuffled."""
+    return F.broadcast(lookup) if lookup.count() <= limit else lookup
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", match_nulls: bool = False

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from signalmill.operators.joins import lookup_join, with_presence
+from signalmill.operators.joins import broadcast_if_few, hot_key_join, lookup_join, with_presence
 from tests.compare import assert_rows, executed_plan
 
 
@@ -25,3 +25,19 @@ def test_null_keys_match_only_on_request(spark):
     assert_rows(lookup_join(rows, lookup, ["key"]), [(1, "one"), (2, None), (None, None)])
     assert_rows(lookup_join(rows, lookup, ["key"], "inner", match_nulls=True), [(1, "one"), (None, "none")])
     assert_rows(with_presence(rows, "key", lookup.select("key"), "known"), [(1, True), (2, False), (None, False)])
+
+
+def test_hot_keys_and_null_keys_stay_spread_over_the_tasks(spark, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.skewJoin.enabled": "false"})
+    rows = spark.range(90_000, numPartitions=16).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    lookup = spark.range(60_000).selectExpr("id AS key", "id + 1 AS value")
+    joined = hot_key_join(rows, lookup, ["key"])
+    totals = [F.count("*"), F.count("value"), F.sum("value")]
+    assert_rows(joined.agg(*totals), rows.join(lookup, "key", "left").agg(*totals))
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 5_000
+
+
+def test_only_a_table_counted_as_small_is_broadcast(spark, as_if_large):
+    rows, lookup = spark.range(100), spark.range(10)
+    assert "BroadcastHashJoin" in executed_plan(rows.join(broadcast_if_few(lookup, 10), "id"))
+    assert "BroadcastHashJoin" not in executed_plan(rows.join(broadcast_if_few(lookup, 9), "id"))
