@@ -3,7 +3,7 @@
 import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import product
 from typing import Any
 
@@ -12,19 +12,21 @@ from pyspark.sql import DataFrame
 
 from signalmill.operators.sampling import SEED
 
-# A forest travels whole to every scoring task, so its size must not follow the data: every leaf holds
-# at least ``min_leaf_share`` of the rows. 30 is the greatest depth that MLlib can grow.
-# ``c`` is the inverse strength of the penalty against the summed loss.
+# The deepest tree that MLlib can grow. A greater ``depth``, or None for any, means this one.
+MAX_DEPTH = 30
+
+# ``c`` is the inverse strength of the penalty against the summed loss, and ``bins`` the number of
+# intervals into which a tree cuts each feature.
 CLASSIFIERS = {
     "logistic_regression": {"c": 1.0, "penalty": "l2"},
     "naive_bayes": {"alpha": 1.0},
     "svm": {"c": 1.0},
-    "random_forest": {"trees": 100, "depth": 30, "min_leaf_share": 0.0001},
-    "gradient_boosting": {"trees": 100, "depth": 5, "rate": 0.1},
+    "random_forest": {"trees": 100, "depth": MAX_DEPTH, "bins": 32},
+    "gradient_boosting": {"trees": 100, "depth": 5, "rate": 0.1, "bins": 32},
 }
 REGRESSORS = {
-    "random_forest": {"trees": 100, "depth": 15, "min_leaf_share": 0.002},
-    "gradient_boosting": {"trees": 100, "depth": 5, "rate": 0.1},
+    "random_forest": {"trees": 100, "depth": 15, "bins": 32},
+    "gradient_boosting": {"trees": 100, "depth": 5, "rate": 0.1, "bins": 32},
     "ridge": {"alpha": 0.1},
     "lasso": {"alpha": 0.1},
 }
@@ -35,26 +37,26 @@ Grid = Mapping[str, Sequence[Any]]
 
 _LINEAR = {"maxIter": 1000, "tol": 1e-4, "standardization": False}
 
-# Thousands of features are term weights, nearly all zero. A few thresholds each lose little, and keep
-# the statistics that trees shuffle small.
-_MANY_FEATURES = 1_000
-_BINS, _BINS_FOR_MANY_FEATURES = 32, 4
-
 # Training passes over its rows hundreds of times, so tasks that are too small cost more than they save.
 # The unit of cost is one row of a two-class linear model.
 _MIN_TASK_COST = 40_000
 _FOREST_ROW_COST = 10
-_WIDE_ROW_COST = 60
+_TASKS_FOR_FEW_ROWS = 8
 _MAX_ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """A family with the settings that differ from its defaults. ``balanced`` gives all classes equal weight."""
+    """A family with the settings that differ from its defaults.
+
+    ``balanced`` gives all classes equal weight. A model holds parameters for every class and travels to
+    each task, so a fit on more than ``max_classes`` labels is refused rather than attempted.
+    """
 
     family: str
     settings: Mapping[str, Any] = field(default_factory=dict)
     balanced: bool = False
+    max_classes: int = 10_000
 
     @classmethod
     def parse(cls, text: str) -> "ModelSpec":
@@ -62,25 +64,28 @@ class ModelSpec:
         family, *parts = text.split(",")
         settings = dict(part.split("=") for part in parts if part != "balanced")
         typed = {name: json.loads(value) if value[:1].isdigit() else value for name, value in settings.items()}
-        return cls(family, typed, "balanced" in parts)
+        max_classes = typed.pop("max_classes", cls.max_classes)
+        return cls(family, typed, "balanced" in parts, max_classes)
 
     def resolved(self, catalog: Mapping[str, Mapping[str, Any]]) -> dict[str, Any]:
         if self.family not in catalog:
             raise ValueError(f"Unknown model '{self.family}'; choose from {', '.join(catalog)}")
         if unknown := set(self.settings) - set(catalog[self.family]):
             raise ValueError(f"'{self.family}' has no setting {', '.join(sorted(unknown))}")
-        return {**catalog[self.family], **self.settings}
+        settings = {**catalog[self.family], **self.settings}
+        if "depth" in settings and (settings["depth"] is None or settings["depth"] > MAX_DEPTH):
+            settings["depth"] = MAX_DEPTH
+        return settings
 
     def variants(self, grid: Grid) -> list["ModelSpec"]:
         """One spec for every combination of the grid's values, in the grid's order."""
         combinations = (dict(zip(grid, values)) for values in product(*grid.values()))
-        return [ModelSpec(self.family, {**self.settings, **changes}, self.balanced) for changes in combinations]
+        return [replace(self, settings={**self.settings, **changes}) for changes in combinations]
 
 
-def classifier_estimator(spec: ModelSpec, row_count: int, feature_count: int) -> Estimator:
+def classifier_estimator(spec: ModelSpec, row_count: int) -> Estimator:
     """MLlib weighs its penalty against the mean loss, so it depends on the number of rows."""
     settings = spec.resolved(CLASSIFIERS)
-    bins = _BINS_FOR_MANY_FEATURES if feature_count > _MANY_FEATURES else _BINS
     match spec.family:
         case "logistic_regression":
             l1_share = L1_SHARES[settings["penalty"]]
@@ -91,8 +96,8 @@ def classifier_estimator(spec: ModelSpec, row_count: int, feature_count: int) ->
         case "naive_bayes":
             return classification.NaiveBayes(smoothing=settings["alpha"])
         case "random_forest":
-            return classification.RandomForestClassifier(maxBins=bins, **_forest(settings))
-    return classification.GBTClassifier(maxBins=bins, **_boosting(settings))
+            return classification.RandomForestClassifier(**_forest(settings))
+    return classification.GBTClassifier(**_boosting(settings))
 
 
 def regressor_estimator(spec: ModelSpec, row_count: int, label_deviation: float) -> Estimator:
@@ -111,16 +116,18 @@ def regressor_estimator(spec: ModelSpec, row_count: int, label_deviation: float)
     return regression.GBTRegressor(**_boosting(settings))
 
 
-def laid_out(rows: DataFrame, spec: ModelSpec, row_count: int, feature_count: int, class_count: int = 2) -> DataFrame:
-    """Partition training rows by the work they make. Trees draw rows by position, so they also get a fixed order."""
-    has_trees = spec.family in TREE_FAMILIES
-    if has_trees and feature_count > _MANY_FEATURES:
-        row_cost = _WIDE_ROW_COST
-    else:
-        row_cost = {"random_forest": _FOREST_ROW_COST, "logistic_regression": class_count / 2}.get(spec.family, 1)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = math.ceil(max(min(row_count * row_cost / _MIN_TASK_COST, cores), row_count / _MAX_ROWS_PER_TASK))
-    return rows.repartition(tasks, "id").sortWithinPartitions("id") if has_trees else rows.coalesce(tasks)
+def laid_out(rows: DataFrame, spec: ModelSpec, row_count: int, class_count: int = 2) -> DataFrame:
+    """Partition training rows by the work they make.
+
+    Trees draw rows by partition and position. So they get a layout that depends on the rows alone, and one
+    seed gives the same trees on every cluster.
+    """
+    row_cost = {"random_forest": _FOREST_ROW_COST * class_count / 2, "logistic_regression": class_count / 2}
+    worthwhile = min(row_count * row_cost.get(spec.family, 1) / _MIN_TASK_COST, _TASKS_FOR_FEW_ROWS)
+    tasks = math.ceil(max(worthwhile, row_count / _MAX_ROWS_PER_TASK))
+    if spec.family in TREE_FAMILIES:
+        return rows.repartition(tasks, "id").sortWithinPartitions("id")
+    return rows.coalesce(tasks)
 
 
 def fit_model(estimator: Estimator, rows: DataFrame) -> Model:
@@ -135,15 +142,13 @@ def fit_model(estimator: Estimator, rows: DataFrame) -> Model:
     return model
 
 
+def _trees(settings: Mapping[str, Any]) -> dict[str, Any]:
+    return {"maxDepth": settings["depth"], "maxBins": settings["bins"], "seed": SEED}
+
+
 def _forest(settings: Mapping[str, Any]) -> dict[str, Any]:
-    return {
-        "numTrees": settings["trees"],
-        "maxDepth": settings["depth"],
-        "minWeightFractionPerNode": settings["min_leaf_share"],
-        "cacheNodeIds": True,
-        "seed": SEED,
-    }
+    return {"numTrees": settings["trees"], "cacheNodeIds": True, **_trees(settings)}
 
 
 def _boosting(settings: Mapping[str, Any]) -> dict[str, Any]:
-    return {"maxIter": settings["trees"], "maxDepth": settings["depth"], "stepSize": settings["rate"], "seed": SEED}
+    return {"maxIter": settings["trees"], "stepSize": settings["rate"], **_trees(settings)}

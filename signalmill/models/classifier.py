@@ -7,37 +7,29 @@ stored table, because a fit reads them more than once.
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
 
 import numpy as np
 from pyspark.ml import Model, classification
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.arrays import argmax, softmax
-from signalmill.models import logistic
-from signalmill.models.catalog import (
-    CLASSIFIERS,
-    L1_SHARES,
-    TREE_FAMILIES,
-    ModelSpec,
-    classifier_estimator,
-    fit_model,
-    laid_out,
-)
+from signalmill.models.catalog import CLASSIFIERS, TREE_FAMILIES, ModelSpec, classifier_estimator, fit_model, laid_out
 from signalmill.operators.execution import collect_bounded, in_parallel
 from signalmill.sources.location import Location
 
-MAX_CLASSES = 10_000
-
 _DESCRIPTION = "classifier.json"
 
+# For these families one MLlib model gives all probabilities just as they are wanted.
+_OWN_PROBABILITIES = ("logistic_regression", "random_forest")
+
 
-def class_sizes(rows: DataFrame) -> dict[str, int]:
+def class_sizes(rows: DataFrame, max_classes: int) -> dict[str, int]:
     """The number of rows with each label, in code-point order."""
-    return dict(sorted(collect_bounded(rows.groupBy("label").count(), MAX_CLASSES, "classes")))
+    return dict(sorted(collect_bounded(rows.groupBy("label").count(), max_classes, "classes; raise max_classes")))
 
 
 @dataclass(frozen=True)
@@ -45,14 +37,12 @@ class Classifier:
     """A fitted model.
 
     It holds one MLlib model in ``machines``, or one per class if the family only tells two classes
-    apart. A two-class logistic regression on few features holds its ``log_odds`` instead, and a model
-    that has seen a single class holds nothing.
+    apart. A model that has seen a single class holds none.
     """
 
     spec: ModelSpec
     class_sizes: dict[str, int]
     machines: Sequence[Model] = ()
-    log_odds: Sequence[float] = ()
 
     @property
     def labels(self) -> list[str]:
@@ -68,20 +58,26 @@ class Classifier:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``margins`` and ``probabilities`` in the order of ``labels``, ``predicted`` and its ``confidence``."""
         scored, outputs = rows, []
+        own_probabilities = bool(self.machines) and self.spec.family in _OWN_PROBABILITIES
         for number, machine in enumerate(self.machines):
             columns = {machine.rawPredictionCol: f"_raw_{number}", machine.predictionCol: ""}
             if machine.hasParam("probabilityCol"):
-                columns[machine.probabilityCol] = ""
+                columns[machine.probabilityCol] = "_probability" if own_probabilities else ""
             scored = machine.transform(scored, columns)
             outputs.append(vector_to_array(F.col(f"_raw_{number}")))
-        margins = F.col("margins")
-        probabilities = margins if self.spec.family == "random_forest" else softmax(margins)
+        probabilities = vector_to_array(F.col("_probability")) if own_probabilities else softmax(F.col("margins"))
+        best = argmax(F.col("probabilities" if own_probabilities else "margins"))
         return (
-            scored.select(*rows.columns, self._margins(outputs).alias("margins"))
-            .withColumns({"probabilities": probabilities, "predicted": F.lit(self.labels)[argmax(margins)]})
-            .withColumn("confidence", F.array_max("probabilities"))
+            scored.withColumn("margins", self._margins(outputs))
+            .select(*rows.columns, "margins", probabilities.alias("probabilities"))
+            .withColumns({"predicted": F.lit(self.labels)[best], "confidence": F.array_max("probabilities")})
         )
 
+    def with_first_trees(self, spec: ModelSpec) -> "Classifier":
+        """The boosted model that ``spec`` would give, if it differs from this one's only by having fewer trees."""
+        count = spec.resolved(CLASSIFIERS)["trees"]
+        return replace(self, spec=spec, machines=[_first_trees(machine, count) for machine in self.machines])
+
     def probability_of(self, label: str) -> Column:
         """One label's probability in scored rows; 0 for a label that was never learned."""
         return F.col("probabilities")[self.labels.index(label)] if label in self.class_sizes else F.lit(0.0)
@@ -94,7 +90,7 @@ class Classifier:
             return np.zeros((1, 0))
         if self.spec.family == "svm":
             return np.array([machine.coefficients.toArray() for machine in self.machines])
-        matrix = np.array([self.log_odds[:-1]]) if self.log_odds else self.machines[0].coefficientMatrix.toArray()
+        matrix = self.machines[0].coefficientMatrix.toArray()
         return matrix if len(matrix) > 1 else np.vstack([-matrix, matrix])
 
     def importances(self, feature_count: int) -> np.ndarray:
@@ -112,7 +108,6 @@ class Classifier:
             "spec": {**asdict(self.spec), "settings": self.spec.resolved(CLASSIFIERS)},
             "class_sizes": self.class_sizes,
             "machines": [type(machine).__name__ for machine in self.machines],
-            "log_odds": list(self.log_odds),
             "saved_at": datetime.now(timezone.utc).isoformat(),
         }
         (folder / _DESCRIPTION).write_text(json.dumps(description, indent=2))
@@ -123,14 +118,10 @@ class Classifier:
         kinds = [getattr(classification, name) for name in description["machines"]]
         numbers = range(len(kinds))
         machines = in_parallel(folder.spark, lambda number: kinds[number].load((folder / str(number)).path), numbers)
-        return cls(ModelSpec(**description["spec"]), description["class_sizes"], machines, description["log_odds"])
+        return cls(ModelSpec(**description["spec"]), description["class_sizes"], machines)
 
     def _margins(self, outputs: Sequence[Column]) -> Column:
         """Per label, a forest's share of the votes, or for the others a logarithm of relative probability."""
-        if self.log_odds:
-            *coefficients, intercept = self.log_odds
-            terms = F.zip_with(vector_to_array("features"), F.lit(coefficients), lambda value, factor: value * factor)
-            return F.array(F.lit(0.0), F.aggregate(terms, F.lit(intercept), lambda so_far, term: so_far + term))
         if not outputs:
             return F.lit([1.0])
         if len(outputs) > 1:
@@ -155,18 +146,12 @@ def fit_many(rows: DataFrame, fits: Sequence[tuple[ModelSpec, Column]]) -> list[
     """Fit each spec on the labelled rows that meet its condition, side by side; None where no row does."""
     rows = rows.where(F.isnotnull("label"))
     counted = rows.groupBy("label").agg(*(F.count_if(where).alias(f"fit_{n}") for n, (_, where) in enumerate(fits)))
-    counts = sorted(collect_bounded(counted, MAX_CLASSES, "classes"))
+    counts = sorted(collect_bounded(counted, min(spec.max_classes for spec, _ in fits), "classes; raise max_classes"))
     tasks = [
         _Task(spec, where, {row.label: row[f"fit_{number}"] for row in counts if row[f"fit_{number}"]})
         for number, (spec, where) in enumerate(fits)
     ]
-    feature_count = rows.select("features").first()[0].size if counts else 0
-    all_logistic = all(task.spec.family == "logistic_regression" and len(task.sizes) == 2 for task in tasks)
-    if all_logistic and len(counts) == 2 and feature_count <= logistic.MAX_FEATURES:
-        problems = [task.as_problem() for task in tasks]
-        solutions = logistic.fit_log_odds(rows, F.col("label") == counts[1].label, feature_count, problems)
-        return [Classifier(task.spec, task.sizes, log_odds=odds) for task, odds in zip(tasks, solutions.tolist())]
-    return in_parallel(rows.sparkSession, lambda task: task.fit(rows, feature_count), tasks)
+    return in_parallel(rows.sparkSession, lambda task: task.fit(rows), tasks)
 
 
 def confident_label(threshold: float) -> Column:
@@ -182,14 +167,14 @@ class _Task:
     where: Column
     sizes: dict[str, int]
 
-    def fit(self, rows: DataFrame, feature_count: int) -> Classifier | None:
+    def fit(self, rows: DataFrame) -> Classifier | None:
         labels, total = list(self.sizes), sum(self.sizes.values())
         if not labels:
             return None
-        estimator = classifier_estimator(self.spec, total, feature_count)
+        estimator = classifier_estimator(self.spec, total)
         if len(labels) == 1:
             return Classifier(self.spec, self.sizes)
-        examples = laid_out(rows.where(self.where), self.spec, total, feature_count, len(labels))
+        examples = laid_out(rows.where(self.where), self.spec, total, len(labels))
         if self.spec.balanced:
             examples, estimator = examples.withColumn("weight", self._weight()), estimator.setWeightCol("weight")
 
@@ -204,17 +189,17 @@ class _Task:
             machines = [machine(self._class_index(), len(labels))]
         return Classifier(self.spec, self.sizes, machines)
 
-    def as_problem(self) -> logistic.Problem:
-        settings = self.spec.resolved(CLASSIFIERS)
-        l1_share, strength = L1_SHARES[settings["penalty"]], 1 / settings["c"]
-        weight = F.when(self.where, self._weight()).otherwise(0.0)
-        return logistic.Problem(weight, l1=l1_share * strength, l2=(1 - l1_share) * strength)
-
     def _class_index(self) -> Column:
         return F.array_position(F.lit(list(self.sizes)), F.col("label")).cast("int") - 1
 
     def _weight(self) -> Column:
-        if not self.spec.balanced:
-            return F.lit(1.0)
         mean_size = sum(self.sizes.values()) / len(self.sizes)
         return F.lit([mean_size / size for size in self.sizes.values()])[self._class_index()]
+
+
+def _first_trees(machine: classification.GBTClassificationModel, count: int) -> Model:
+    """MLlib offers the constructor for this only on the JVM."""
+    jvm, whole = SparkSession.active()._jvm, machine._java_obj
+    trees, weights = whole.trees()[:count], whole.treeWeights()[:count]
+    shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(machine.uid, trees, weights)
+    return classification.GBTClassificationModel(shorter)

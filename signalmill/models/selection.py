@@ -1,16 +1,16 @@
 """Choosing among classifiers: cross-validation, grid search and learning curves.
 
-All fits of a search run side by side, and all their predictions are measured in one query. Rows are
+All fits of a search run side by side, and each fold's predictions are measured in one query. Rows are
 training rows as for ``Classifier``, with a ``fold`` from 0.
 """
 
 import logging
 import statistics
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from itertools import product
+from dataclasses import dataclass, replace
+from itertools import chain, product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.models.catalog import CLASSIFIERS, Grid, ModelSpec
@@ -108,19 +108,34 @@ class Search:
 def cross_validate(
     specs: Sequence[ModelSpec], rows: DataFrame, measure: Measure, folds: int = FOLDS
 ) -> list[FoldScores]:
-    """Score every spec on each fold, after it has learned from the other folds."""
-    tasks = list(product(specs, range(folds)))
-    models = fit_many(rows, [(spec, F.col("fold") != fold) for spec, fold in tasks])
+    """Score every spec on each fold, after it has learned from the other folds.
+
+    Specs that come to the same settings share their fits. Boosting adds one tree after another, so the fit
+    with the most trees also holds those with fewer.
+    """
+    covering = [_covering_spec(spec, specs) for spec in specs]
+    fits = list(product([spec for at, spec in enumerate(covering) if spec not in covering[:at]], range(folds)))
+    models = fit_many(rows, [(spec, F.col("fold") != fold) for spec, fold in fits])
     if not all(models):
         raise ValueError("There are too few rows to cross-validate")
-    scores = measure([(model, rows.where(F.col("fold") == fold)) for model, (_, fold) in zip(models, tasks)])
-    return [FoldScores(spec, scores[number * folds : (number + 1) * folds]) for number, spec in enumerate(specs)]
+
+    def trial(spec: ModelSpec, fitted_as: ModelSpec, fold: int) -> Trial:
+        model = models[fits.index((fitted_as, fold))]
+        if spec.family == "gradient_boosting":
+            model = model.with_first_trees(spec)
+        return model, rows.where(F.col("fold") == fold)
+
+    def fold_scores(fold: int) -> list[float | None]:
+        return measure([trial(spec, fitted_as, fold) for spec, fitted_as in zip(specs, covering)])
+
+    by_fold = in_parallel(rows.sparkSession, fold_scores, range(folds))
+    return [FoldScores(spec, scores) for spec, scores in zip(specs, zip(*by_fold))]
 
 
 def grid_search(spec: ModelSpec, grid: Grid, rows: DataFrame, measure: Measure, folds: int = FOLDS) -> Search:
     """Cross-validate every combination in the grid. Among equally good ones the earliest wins."""
     results = cross_validate(spec.variants(grid), rows, measure, folds)
-    winner = max(results, key=lambda result: result.mean or 0.0)
+    winner = max(results, key=lambda result: (result.mean is not None, result.mean or 0.0))
     return Search(results, winner, Classifier.fit(winner.spec, rows))
 
 
@@ -138,18 +153,26 @@ def learning_curve(
     drawn = with_position(rows, shuffled("id", seed), ["label"], "draw", "class_size")
     before = F.col("draw") - 1
     drawn = materialize(drawn.withColumns({"fold": before % folds, "percent": 100 * before / F.col("class_size")}))
-    tasks = list(product(percents, range(folds)))
-    shares = [(F.col("fold") != fold) & (F.col("percent") < percent) for percent, fold in tasks]
-
-    def point(trial: tuple[tuple[int, int], Column, Classifier | None]) -> dict:
-        (percent, fold), share, model = trial
-        if model is None:
-            return {"size_pct": percent, "train_rows": 0}
-        train, held_out = weighted_f1([(model, drawn.where(share)), (model, drawn.where(F.col("fold") == fold))])
-        return {"size_pct": percent, "train_rows": sum(model.class_sizes.values()), "train": train, "val": held_out}
-
-    models = fit_many(drawn, [(spec, share) for share in shares])
-    points = in_parallel(rows.sparkSession, point, zip(tasks, shares, models))
+    shares = {
+        (percent, fold): (F.col("fold") != fold) & (F.col("percent") < percent)
+        for percent, fold in product(percents, range(folds))
+    }
+    models = dict(zip(shares, fit_many(drawn, [(spec, share) for share in shares.values()])))
+
+    def fold_points(fold: int) -> list[dict]:
+        fitted = {percent: models[percent, fold] for percent in percents if models[percent, fold]}
+        trials = [
+            (model, drawn.where(condition))
+            for percent, model in fitted.items()
+            for condition in (shares[percent, fold], F.col("fold") == fold)
+        ]
+        scores = weighted_f1(trials) if trials else []
+        return [{"size_pct": percent, "train_rows": 0} for percent in percents if percent not in fitted] + [
+            {"size_pct": percent, "train_rows": sum(model.class_sizes.values()), "train": train, "val": held_out}
+            for (percent, model), train, held_out in zip(fitted.items(), scores[::2], scores[1::2])
+        ]
+
+    points = chain.from_iterable(in_parallel(rows.sparkSession, fold_points, range(folds)))
     table = small_table(rows.sparkSession, points, "size_pct int, train_rows bigint, train double, val double")
     return table.groupBy("size_pct").agg(
         F.lit(drawn.count()).cast("bigint").alias("total_rows"),
@@ -201,3 +224,12 @@ def comparison_records(candidates: Sequence[Candidate]) -> list[dict]:
         {"model_name": candidate.name, **candidate.scores, "model_rank": rank, "error": candidate.error}
         for rank, candidate in enumerate(candidates, start=1)
     ]
+
+
+def _covering_spec(spec: ModelSpec, specs: Sequence[ModelSpec]) -> ModelSpec:
+    """The spec, with all its settings spelled out, whose fit gives this one's model."""
+    settings = spec.resolved(CLASSIFIERS)
+    if spec.family == "gradient_boosting":
+        others = (other.resolved(CLASSIFIERS) for other in specs if other.family == spec.family)
+        settings["trees"] = max(other["trees"] for other in others if other | {"trees": 0} == settings | {"trees": 0})
+    return replace(spec, settings=settings)

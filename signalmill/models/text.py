@@ -86,9 +86,7 @@ class TextClassifier:
     @classmethod
     def load(cls, store: Store, task: str, name: str | None = None) -> "TextClassifier":
         """The task's saved model of that family; by default the winner of its last training."""
-        if not (name or store.has(training_report(task))):
-            raise FileNotFoundError(f"No model for '{task}' has been trained in the store at {store.root.path}")
-        folder = store.latest(f"{task}/models/{name or store.load_json(training_report(task))['best_model']}")
+        folder = model_folder(store, task, name)
         return cls.from_paths(store.spark, (folder / "classifier").path, (folder / "vocabulary").path)
 
     @classmethod
@@ -102,6 +100,13 @@ class TextClassifier:
         )
 
 
+def model_folder(store: Store, task: str, name: str | None = None) -> Location:
+    """Where the task's current model of that family lies. Every training makes a folder with a new name."""
+    if not (name or store.has(training_report(task))):
+        raise FileNotFoundError(f"No model for '{task}' has been trained in the store at {store.root.path}")
+    return store.latest(f"{task}/models/{name or store.load_json(training_report(task))['best_model']}")
+
+
 def training_report(task: str) -> str:
     return f"{task}/reports/training"
 
@@ -163,7 +168,7 @@ def train_text_classifiers(
     candidates, classes = together(
         store.spark,
         lambda: selection.compare(store.spark, options.models, assess, by="f1_weighted"),
-        lambda: class_sizes(examples),
+        lambda: class_sizes(examples, max(spec.max_classes for spec in options.models)),
     )
     data = {
         "train_rows": vocabulary.document_count,
@@ -187,18 +192,20 @@ def train_text_classifiers(
 
 
 def evaluate_text_classifier(store: Store, task: str, model: TextClassifier, documents: DataFrame) -> DataFrame:
-    """Measure a model on (label, text) documents. Writes the full report and returns its rows per class."""
+    """Measure a model on (label, text) documents. Writes the full report and returns its rows per class.
+
+    The report's confusion matrix is sparse: it lists only the pairs of labels that occur.
+    """
     predictions = materialize(model.score(documents, "text").select("label", "predicted", "probabilities"))
 
     def records(table: DataFrame) -> list[dict]:
         return table.toArrow().sort_by([(column, "ascending") for column in table.columns[:2]]).to_pylist()
 
-    labels = sorted({*model.classifier.labels, *class_sizes(predictions)})
     per_class, (overall,), confusion, errors = together(
         store.spark,
         lambda: materialize(metrics.class_report(predictions, model.classifier.labels)),
         lambda: records(metrics.weighted_scores(predictions)),
-        lambda: records(metrics.confusion_matrix(predictions, labels)),
+        lambda: records(metrics.confusion_matrix(predictions)),
         lambda: records(metrics.error_analysis(predictions)),
     )
     report = {

@@ -47,12 +47,12 @@ def one_against_rest(predictions: DataFrame, labels: Sequence[str]) -> DataFrame
     return each.select(label.alias("label"), (label == F.col("actual")).alias("positive"), "score")
 
 
-def confusion_matrix(predictions: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Every pair of labels with its ``row_count``, zeros included, and its share of the true label."""
+def confusion_matrix(predictions: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+    """The ``row_count`` and share of the true label for the pairs that occur, and for all pairs of ``labels``."""
     names = _label_array(labels)
-    empty_cells = predictions.sparkSession.range(len(labels) ** 2, numPartitions=1).select(
-        names[F.floor(F.col("id") / len(labels)).cast("int")].alias("true_label"),
-        names[(F.col("id") % len(labels)).cast("int")].alias("predicted_label"),
+    empty_cells = predictions.sparkSession.range(len(labels)).select(
+        names[F.col("id").cast("int")].alias("true_label"),
+        F.explode(names).alias("predicted_label"),
         F.lit(0).alias("row_count"),
     )
     cells = empty_cells.union(predictions.select("label", "predicted", F.lit(1)))

@@ -25,7 +25,8 @@ _ROW = "_row"
 def top_k(rows: DataFrame, by: Sequence[str], order: Order, k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of every group, or of all rows if ``by`` is empty, with their rank from 1."""
     if k >= MAX_PUSHED_DOWN_RANK:
-        return with_position(rows, order, by, rank).where(F.col(rank) <= k)
+        ranked = with_position(rows, order, by, rank).where(F.col(rank) <= k)
+        return ranked.withColumn(rank, F.col(rank).cast("int"))
     window = Window.partitionBy(*by).orderBy(*order)
     if not by:
         return rows.orderBy(*order).limit(k).withColumn(rank, F.row_number().over(window))

@@ -55,9 +55,9 @@ class TermSettings:
         return ngrams(words, self.longest_ngram)
 
 
-def term_stop_words(lexicon: DataFrame) -> list[str]:
-    """The lexicon's words that never become terms."""
-    marked = collect_bounded(lexicon.where("stop_tfidf").select("word"), MAX_STOP_WORDS, "stop words")
+def term_stop_words(lexicon: DataFrame, limit: int = MAX_STOP_WORDS) -> list[str]:
+    """The lexicon's words that never become terms. They travel with a vocabulary, so there is a limit."""
+    marked = collect_bounded(lexicon.where("stop_tfidf").select("word"), limit, "stop words")
     return sorted(row.word for row in marked)
 
 

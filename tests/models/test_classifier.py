@@ -4,8 +4,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from signalmill.models import logistic, selection
-from signalmill.models.catalog import ModelSpec
+from signalmill.models import selection
+from signalmill.models.catalog import ModelSpec, laid_out
 from signalmill.models.classifier import Classifier
 from signalmill.models.importance import ranked_features
 from signalmill.operators.execution import materialize
@@ -47,10 +47,8 @@ def test_every_family_learns_and_scores_alike_after_loading(rows, store, spec):
     assert_rows(model.score(rows.where("fold = 1")).drop("features"), scored)
 
 
-@pytest.mark.parametrize("max_features", [logistic.MAX_FEATURES, 0], ids=["shared passes", "MLlib"])
 @pytest.mark.parametrize("penalty", ["l1", "l2"])
-def test_logistic_regression_minimises_the_penalised_summed_loss(rows, points, monkeypatch, max_features, penalty):
-    monkeypatch.setattr(logistic, "MAX_FEATURES", max_features)
+def test_logistic_regression_minimises_the_penalised_summed_loss(rows, points, penalty):
     features, classes = (part[:250] for part in points)
     pair = rows.where("label != 'c'")
     model = Classifier.fit(ModelSpec("logistic_regression", {"c": 0.05, "penalty": penalty}, balanced=True), pair)
@@ -64,8 +62,7 @@ def test_logistic_regression_minimises_the_penalised_summed_loss(rows, points, m
         assert np.abs(pull[2:]).max() < 1 and not coefficients[2:].any()
 
 
-def test_models_score_in_a_session_that_has_observed_a_query(rows, monkeypatch):
-    monkeypatch.setattr(logistic, "MAX_FEATURES", 0)
+def test_models_score_in_a_session_that_has_observed_a_query(rows):
     rows.observe(Observation(), F.count("*")).collect()
     model = Classifier.fit(ModelSpec("logistic_regression"), rows.where("label != 'c'"))
     assert set(column_values(model.score(rows), "predicted")) == {"a", "b"}
@@ -84,6 +81,22 @@ def test_specs_are_parsed_and_checked(rows):
         Classifier.fit(ModelSpec("svm", {"trees": 3}), rows)
     with pytest.raises(ValueError, match="no rows"):
         Classifier.fit(NAIVE_BAYES, rows.limit(0))
+    with pytest.raises(ValueError, match="raise max_classes"):
+        Classifier.fit(ModelSpec.parse("naive_bayes,max_classes=2"), rows)
+
+
+def test_the_layout_of_trees_follows_the_rows_and_not_the_cores(rows):
+    tasks = [laid_out(rows, SMALL_FOREST, count).rdd.getNumPartitions() for count in (300, 10**6, 10**7)]
+    assert tasks == [1, 8, 20]
+
+
+def test_shorter_boosted_models_score_as_if_fitted_on_their_own(rows):
+    pair = rows.where("label != 'c'").withColumn("label", F.expr("if(id % 7 = 0, 'b', label)"))
+    auc = selection.auc_of("b")
+    short, long = ModelSpec("gradient_boosting", {"depth": 2}).variants({"trees": (1, 4)})
+    shared = selection.cross_validate([short, long], pair, auc, folds=2)
+    own = [(Classifier.fit(short, pair.where(f"fold != {fold}")), pair.where(f"fold = {fold}")) for fold in (0, 1)]
+    assert shared[0].scores == pytest.approx(auc(own)) and shared[0].scores != shared[1].scores
 
 
 def test_grid_search_refits_the_first_of_the_best(spark, rows):
