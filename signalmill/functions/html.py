@@ -1,16 +1,31 @@
 """Reading the headline, paragraphs, time and links of a web page."""
 
+import json
 from collections import Counter
 from contextlib import suppress
+from html.entities import html5
 from html.parser import HTMLParser
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from signalmill.functions.batches import map_values
 
 # The HTML elements that have no content and no end tag.
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# A quoted or bare attribute value, and everything that a tag holds up to its closing bracket.
+_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
+_TAG_REST = rf"(?:[^>=]++|=\s*+{_VALUE})*+"
+
+# Comments, scripts, styles and other tags are matched only to be passed over. Group 2 is an a's attributes.
+_MARKUP = (
+    r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s/>]).*?(?:</\1(?=[\s/>])|\z)"
+    rf"|a(?=[\s/])({_TAG_REST})>|[a-z]{_TAG_REST})"
+)
+_HREF = rf"(?is)\A(?:[\s/]++|(?!href\s*=)[^\s/=]++(?:\s*+=\s*+{_VALUE})?+)*+href\s*+=\s*+({_VALUE})"
+_NUMERIC_REFERENCE = r"&#(?:\d{1,8}|[xX]\p{XDigit}{1,8});?"
+
 
 def page_article(html: Column) -> Column:
     """A struct of the first h1 (title), all paragraphs (body) and the first time element (time)."""
@@ -18,8 +33,33 @@ def page_article(html: Column) -> Column:
 
 
 def page_links(html: Column) -> Column:
-    """The href of every a element."""
-    return map_values(html, lambda page: _Page(page).links, "array<string>")
+    """The href of every a element outside comments, scripts and styles, with its entities decoded."""
+
+    def href(attributes: Column) -> Column:
+        value = F.regexp_extract(attributes, _HREF, 1)
+        return decode_entities(F.regexp_replace(value, r"""(?s)\A(["'])(.*)\1\z""", "$2"))
+
+    anchors = F.array_remove(F.regexp_extract_all(html, F.lit(_MARKUP), 2), "")
+    return F.array_remove(F.transform(anchors, href), "")
+
+
+def decode_entities(text: Column) -> Column:
+    """Replace numeric character references, and named ones that end in a semicolon. Unknown names stay."""
+    names = {f"&{name}": html5[name] for name in sorted(html5, key=len) if name.endswith(";")}
+    named = F.from_json(F.lit(json.dumps(names)), "map<string,string>")
+
+    def decoded(piece: Column) -> Column:
+        digits = F.btrim(piece, F.lit("&#xX;"))
+        code = F.when(piece.ilike("&#x%"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("bigint")
+        valid = F.when(code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF), code).otherwise(0xFFFD)
+        return (
+            F.when(piece.rlike(rf"\A{_NUMERIC_REFERENCE}\z"), F.decode(F.unhex(F.lpad(F.hex(valid), 8, "0")), "UTF-32"))
+            .when(piece.startswith("&") & piece.endswith(";"), F.coalesce(F.try_element_at(named, piece), piece))
+            .otherwise(piece)
+        )
+
+    pieces = F.regexp_extract_all(text, F.lit(rf"[^&]++|{_NUMERIC_REFERENCE}|&\w++;|&"), 0)
+    return F.array_join(F.transform(pieces, decoded), "")
 
 
 class _Page(HTMLParser):
@@ -27,7 +67,6 @@ class _Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__()
-        self.links: list[str] = []
         self._texts: dict[str, list[list[str]]] = {"h1": [], "p": [], "time": []}
         self._machine_time: str | None = None
         self._stack: list[str] = []
@@ -51,8 +90,6 @@ class _Page(HTMLParser):
         self._end_piece()
         if tag == "p":
             self.handle_endtag("p")
-        elif tag == "a" and (href := dict(attrs).get("href")):
-            self.links.append(href)
         elif tag == "time" and not self._texts["time"]:
             self._machine_time = dict(attrs).get("datetime")
         if tag in self._texts and not self._open[tag]:

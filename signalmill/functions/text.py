@@ -6,8 +6,6 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from signalmill.functions.batches import map_values
-
 # What counts as markup, a link and a number, and the punctuation that titles keep.
 TAG_PATTERN = r"<[A-Za-z/!][^>]*>"
 LINK_PATTERN = r"http\S+|www[^\n]\S+"
@@ -23,6 +21,13 @@ LOWER_ALPHANUMERIC = string.ascii_lowercase + string.digits
 
 _WHITE_SPACE = r"\p{IsWhite_Space}"
 
+# What remains in ASCII of each decomposed character. Beyond the first two planes nothing does.
+_FOLDS = {
+    character: folded
+    for character in filter(unicodedata.decomposition, map(chr, range(0x80, 0x20000)))
+    if (folded := unicodedata.normalize("NFKD", character).encode("ascii", "ignore").decode())
+}
+
 
 def strip_markup(text: Column) -> Column:
     """Replace tags by a space and decode the common entities."""
@@ -33,8 +38,21 @@ def strip_markup(text: Column) -> Column:
 
 
 def ascii_fold(text: Column) -> Column:
-    """Decompose accents, ligatures and wide letters (NFKD) and drop whatever is not ASCII then."""
-    return map_values(text, _folded, "string")
+    """Decompose accents, ligatures and wide letters (NFKD) and drop whatever is not ASCII then.
+
+    Runs of ASCII pass as they are. ``translate`` can only give one character for another, so it turns each
+    other character into the one whose code, counted from 0x80, is the number of its folded form.
+    """
+    forms = sorted({"", *_FOLDS.values()})
+    numerals = {form: chr(0x80 + number) for number, form in enumerate(forms)}
+    table = dict.fromkeys(numerals.values(), "") | _FOLDS
+
+    def folded(piece: Column) -> Column:
+        numeral = F.translate(piece, "".join(table), "".join(numerals[form] for form in table.values()))
+        form = F.get(F.split(F.lit("\n".join(forms)), "\n"), F.ascii(numeral) - 0x80)
+        return F.when(F.ascii(piece) < 0x80, piece).otherwise(form)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(r"(?s)[\x00-\x7F]++|."), 0), folded), "")
 
 
 def clean_text(text: Column, keep_numbers: bool = True, keep_punctuation: bool = False) -> Column:
@@ -71,7 +89,3 @@ def word_count(text: Column) -> Column:
 def is_blank(text: Column) -> Column:
     """True for null and for nothing but Unicode white space."""
     return text.isNull() | ~text.rlike(f"[^{_WHITE_SPACE}]")
-
-
-def _folded(text: str) -> str:
-    return text if text.isascii() else unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode()

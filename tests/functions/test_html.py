@@ -35,3 +35,13 @@ def test_links_outside_comments_and_scripts(check):
     page = """<A HREF='/a?x=1&amp;y=2'>1</A><a title="a > b" href=/b>2</a><a name="none">3</a><link href="/style">
         <!-- <a href="/comment"> --><script>'<a href="/script">'</script>"""
     check(page_links, {page: ["/a?x=1&y=2", "/b"], None: None})
+
+
+def test_only_an_attribute_named_href_counts_and_its_entities_are_decoded(check):
+    cases = {
+        """<a data-href="/no" title='href="/no"' download HREF = "/yes">""": ["/yes"],
+        """<img alt="<a href='/no'>"><abbr href="/no"><a href=""><style><a href="/no">""": [],
+        '<a href="&#47;&#x1F600;&#0;&#xD800;">': ["/\U0001f600\ufffd\ufffd"],
+        '<a href="&eacute;&amp;amp;&copy=1&nothing;">': ["é&amp;&copy=1&nothing;"],
+    }
+    check(page_links, cases)

@@ -1,13 +1,33 @@
 """All texts and addresses here are made up, and many are malformed on purpose."""
 
+import sys
+import unicodedata
+
+from pyspark.sql import functions as F
+
 from signalmill.functions import display, text, urls
 from signalmill.functions.arrays import ngrams
+from signalmill.functions.html import page_links
+from tests.compare import column_values, executed_plan
 
 
 def test_markup_is_stripped_and_decoded_once(check):
     check(text.strip_markup, {"a<b>c</b><!-- d -->": "a c  ", "1 < 2 &amp;lt; &lt;i&gt;": "1 < 2 &lt; <i>", None: None})
 
 
+def test_the_fold_equals_the_unicode_decomposition_on_every_code_point(spark):
+    characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF]
+    lines = ["", *("|".join(characters[start : start + 500]) for start in range(0, len(characters), 500))]
+    expected = [unicodedata.normalize("NFKD", line).encode("ascii", "ignore").decode() for line in lines]
+    rows = spark.createDataFrame([(line,) for line in (None, *lines)], "line string")
+    assert column_values(rows, text.ascii_fold(F.col("line"))) == [None, *expected]
+
+
+def test_cleaning_and_link_extraction_need_no_python(spark):
+    value = F.col("id").cast("string")
+    assert "Python" not in executed_plan(spark.range(1).select(text.clean_text(value), page_links(value)))
+
+
 def test_cleaning_modes(apply):
     messy = ["\N{LATIN SMALL LIGATURE FI}n\N{LATIN SMALL LETTER E WITH ACUTE}!\tIt's 42, B2B: http://x.example \x0bend"]
     assert apply(text.clean_text, messy) == ["fine its 42 b2b end"]
