@@ -1,10 +1,7 @@
-"""The text of PDF and word-processor files."""
+"""The text of PDF and word-processor files. PDF needs the optional package pypdf on the executors."""
 
-import codecs
 import io
-import re
 import zipfile
-import zlib
 from xml.etree import ElementTree
 
 from pyspark.sql import Column
@@ -17,15 +14,6 @@ BINARY_TYPES = ("pdf", "docx")
 _WORD = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
 _WORD_BREAKS = {f"{_WORD}tab": "\t", f"{_WORD}br": "\n", f"{_WORD}cr": "\n"}
 
-_PDF_STREAM = re.compile(rb"\bobj\b((?:(?!endobj).)*?)stream\r?\n(.*?)endstream", re.DOTALL)
-_PDF_TEXT_TOKEN = re.compile(
-    rb"\((?P<literal>(?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*)\)"
-    rb"|(?<!<)<(?P<hexadecimal>[0-9A-Fa-f\s]+)>"
-    rb"|(?P<word_gap>(?<=[)>])\s*-(?:[2-9]\d\d|\d{4,})[.\d]*\s*(?=[(<]))"
-    rb"|(?P<line_break>T\*|\b(?:Td|TD|Tm|ET)\b)",
-    re.DOTALL,
-)
-
 
 def extracted_text(file_type: Column, content: Column) -> Column:
     """A struct of a PDF or DOCX file's ``text``, or of the ``error`` met in it; null for other types."""
@@ -56,36 +44,6 @@ def _docx_text(content: bytes) -> str:
 
 
 def _pdf_text(content: bytes) -> str:
-    try:
-        from pypdf import PdfReader
-    except ImportError:
-        return _plain_pdf_text(content)
-    return "\n".join(filter(None, (page.extract_text() for page in PdfReader(io.BytesIO(content)).pages)))
-
-
-def _plain_pdf_text(content: bytes) -> str:
-    """The lines of a PDF in standard Western fonts. Other files are refused rather than misread."""
-    if not content.startswith(b"%PDF-"):
-        raise ValueError("not a PDF file")
-    if re.search(rb"/(?:Type0|Type3|Differences|Encrypt|ObjStm|ASCII85Decode|LZWDecode)\b", content):
-        raise ValueError("this PDF needs the package pypdf")
-    pieces = []
-    for dictionary, data in _PDF_STREAM.findall(content):
-        if not re.search(rb"/(?:Subtype|Type|Length1|N)\b", dictionary):
-            commands = zlib.decompressobj().decompress(data) if b"/FlateDecode" in dictionary else data
-            pieces += map(_shown_by, _PDF_TEXT_TOKEN.finditer(commands))
-    return "\n".join(filter(None, b"".join(pieces).decode("cp1252", "replace").split("\n")))
+    from pypdf import PdfReader
 
-
-def _shown_by(token: re.Match) -> bytes:
-    if token.lastgroup == "literal":
-        return re.sub(rb"(?s)\\([0-3]?[0-7]{1,2}|.)", _unescaped, token["literal"])
-    if token.lastgroup == "hexadecimal":
-        return bytes.fromhex(token["hexadecimal"].decode())
-    return b" " if token.lastgroup == "word_gap" else b"\n"
-
-
-def _unescaped(escape: re.Match) -> bytes:
-    if escape[1][:1] in b"01234567nrtbf":
-        return codecs.decode(escape[0], "unicode_escape").encode("latin-1")
-    return escape[1].strip(b"\r\n")
+    return "\n".join(filter(None, (page.extract_text() for page in PdfReader(io.BytesIO(content)).pages)))

@@ -18,7 +18,6 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
-TASKS_PER_CORE = 3
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,11 +47,6 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if is_small else scan
 
 
-def gather(rows: DataFrame) -> DataFrame:
-    """Merge partitions, without a shuffle, until their number follows the cluster instead of the input."""
-    return rows.coalesce(TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
-
-
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

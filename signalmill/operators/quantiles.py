@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.operators.execution import gather, materialize
+from signalmill.operators.execution import materialize
 from signalmill.operators.joins import with_group_values
 
 MAX_DISTINCT_VALUES = 500_000
@@ -23,6 +23,9 @@ _STEPS = 1000
 _SKETCH_ACCURACY = 4 * _STEPS
 _SHRINK_PER_PASS = 200
 
+# One task merges all of a group's sketches, so a scan makes at most this many, on a cluster of any size.
+_MAX_SKETCHES = 16_384
+
 
 def exact_quantiles(
     rows: DataFrame,
@@ -36,8 +39,7 @@ def exact_quantiles(
     """
     values = rows.select(*by, *(F.col(column).cast("double").alias(name) for name, (column, _) in wanted.items()))
     candidates = values.count()
-    # One task merges all of a group's sketches, so there must not be one for every input split.
-    values = gather(values)
+    values = values.coalesce(_MAX_SKETCHES)
     bracketed = values.withColumns({_bracket(name): F.lit([-math.inf, math.inf]) for name in wanted})
     while candidates > max_values:
         narrower = [_narrowed(name, fraction).alias(_bracket(name)) for name, (_, fraction) in wanted.items()]

@@ -17,14 +17,18 @@ def quarantine_name(table: str) -> str:
     return f"crm/quarantine/{table}"
 
 
-def load_extracts(store: Store, extracts_dir: str, multiline: bool = True) -> DataFrame:
+def load_extracts(store: Store, extracts_dir: str, multiline: bool | None = None) -> DataFrame:
     """Load ``<table>.csv`` for the six customer tables and count the rows by outcome.
 
     Rows that break a constraint go to quarantine with their outcome. Parents are stored before their
     children are checked, so rejections cascade. Ids already stored are skipped: a rerun is harmless.
     """
     spark = store.spark
-    extracts = {name: read_csv(spark, f"{extracts_dir}/{name}.csv", SCHEMAS[name], multiline) for name in CONSTRAINTS}
+
+    def read_extract(table: str) -> DataFrame:
+        return read_csv(spark, f"{extracts_dir}/{table}.csv", SCHEMAS[table], multiline)
+
+    extracts = dict(zip(CONSTRAINTS, in_parallel(spark, read_extract, CONSTRAINTS)))
 
     def load_family(table: str) -> DataFrame:
         constraints, target = CONSTRAINTS[table], stored_name(table)

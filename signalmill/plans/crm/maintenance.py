@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from signalmill.functions.numbers import band_above
 from signalmill.operators.execution import in_parallel, materialize, small_table, union_all
+from signalmill.operators.joins import hot_key_join
 from signalmill.plans.crm.tables import CONSTRAINTS, CrmTables, stored_name
 from signalmill.sources.store import Store
 
@@ -23,7 +24,7 @@ def align_tiers(store: Store, crm: CrmTables) -> DataFrame:
     segments = crm.accounts.select("account_id", band_above("company_size", SEGMENT_FLOORS).alias("new_value"))
     proposals = {
         "crm_accounts": ("account_tier", crm.accounts.withColumn("new_value", band_above("company_size", TIER_FLOORS))),
-        "crm_customers": ("customer_segment", crm.customers.join(segments, "account_id", "left")),
+        "crm_customers": ("customer_segment", hot_key_join(crm.customers, segments, ["account_id"])),
     }
 
     def update(table: str) -> DataFrame:
@@ -53,7 +54,7 @@ def delete_accounts(store: Store, crm: CrmTables, account_ids: DataFrame) -> Dat
     def delete_from(table: str) -> dict[str, str | int]:
         doomed = customers if CONSTRAINTS[table].parent == "crm_customers" else accounts
         before = tables[table].count()
-        kept = tables[table].join(doomed, doomed.columns, "left_anti").select(*tables[table].columns)
+        kept = hot_key_join(tables[table], doomed, doomed.columns, "left_anti").select(*tables[table].columns)
         after = store.replace(stored_name(table), kept).count()
         return {"table_name": table, "rows_before": before, "rows_deleted": before - after, "rows_after": after}
 

@@ -38,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="signalmill-"))
     return spark.sparkContext.getCheckpointDir()

@@ -19,15 +19,18 @@ _UNUSED_NULL_MARKER = chr(0xFDD0) + chr(0xFDD1)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str, multiline: bool = True, check_header: bool = True
+    spark: SparkSession, path: str, schema: str, multiline: bool | None = None, check_header: bool = True
 ) -> DataFrame:
     """Read a file or a folder of files. An unreadable value becomes null.
 
-    The header must name the declared columns in order, unless ``check_header`` is off. A file whose
-    fields may hold line breaks cannot be split among tasks, so large inputs should either come as many
-    files or be read with ``multiline=False``.
+    The header must name the declared columns in order, unless ``check_header`` is off. Files are split
+    among many tasks unless their fields hold line breaks; such inputs should come as many files. Unless
+    ``multiline`` says whether they do, a parallel scan looks for a line with an open quote.
     """
     Location(spark, path).require("CSV input")
+    if multiline is None:
+        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+        multiline = spark.read.text(path).where(quotes % 2 == 1).limit(1).count() > 0
     declared = StructType.fromDDL(schema)
     # Data frame libraries write the whole numbers of a column with gaps as '12.0'.
     whole = {field.name: field.dataType for field in declared if isinstance(field.dataType, IntegralType)}

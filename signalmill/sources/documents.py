@@ -1,30 +1,29 @@
 """Folders of documents, one file each."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.file_text import BINARY_TYPES, extracted_text
 from signalmill.functions.text import is_blank
-from signalmill.operators.execution import gather, materialize, small_table
+from signalmill.operators.execution import materialize, small_table, union_all
 from signalmill.sources.location import Location
 
 TEXT_TYPES = ("txt", "md")
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file in the folder, as for ``as_documents``. The files are opened only once."""
-    file_count = Location(spark, folder).require("Document folder").file_count()
+    """One row per file in the folder, as for ``as_documents``. The files are opened only once.
+
+    Spark does not open files whose names begin with '_' or '.', so those are rejected as hidden.
+    """
+    location = Location(spark, folder).require("Document folder")
     scan = spark.read.format("binaryFile").load(folder)
-    files = gather(scan).select(F.substring_index("path", "/", -1).alias("source"), "content")
-    documents = materialize(as_documents(files))
-    if documents.count() == file_count:
+    documents = materialize(as_documents(scan.select(F.substring_index("path", "/", -1).alias("source"), "content")))
+    if documents.count() == location.file_count():
         return documents
-    # A scan passes over files of zero bytes in silence; only Spark's listing knows their names.
-    names = ({"source": unquote(path.rpartition("/")[2])} for path in scan.inputFiles())
-    empty = small_table(spark, names, "source string").join(documents, "source", "left_anti")
-    return documents.union(as_documents(empty.withColumn("content", F.lit(b""))))
+    empty = _listed_names(scan).join(documents, "source", "left_anti").withColumn("content", F.lit(b""))
+    hidden = ({"source": name, "reject_reason": "hidden"} for name in location.glob("[_.]*"))
+    return union_all([documents, as_documents(empty), small_table(spark, hidden, documents.schema.toDDL())])
 
 
 def as_documents(files: DataFrame) -> DataFrame:
@@ -43,3 +42,12 @@ def as_documents(files: DataFrame) -> DataFrame:
         F.when(is_blank(F.col("text")), "blank"),
     )
     return documents.select("source", "text", reason.alias("reject_reason"))
+
+
+def _listed_names(scan: DataFrame) -> DataFrame:
+    """A scan passes over files of zero bytes in silence. Its listing, which never leaves the JVM, has them."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(listing, jvm.org.apache.spark.sql.Encoders.STRING())
+    name = F.replace(F.substring_index("value", "/", -1), F.lit("+"), F.lit("%2B"))
+    return DataFrame(uris.toDF(), spark).select(F.url_decode(name).alias("source"))

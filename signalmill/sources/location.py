@@ -46,7 +46,8 @@ class Location:
         return self._file_system.getContentSummary(self._hadoop_path).getFileCount()
 
     def size(self) -> int:
-        return self._file_system.getFileStatus(self._hadoop_path).getLen()
+        """The bytes of a file, or of all files below a folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
     def read_bytes(self) -> bytes:
         stream = self._file_system.open(self._hadoop_path)
@@ -66,6 +67,10 @@ class Location:
         finally:
             stream.close()
 
+    def remove(self) -> None:
+        """Delete a folder. This is only for one that the caller has created in this run."""
+        self._file_system.delete(self._hadoop_path, True)
+
     def make_temporary_child(self, name: str) -> "Location":
         """Create a folder that did not exist before and have it removed when the application ends."""
         child = self / name

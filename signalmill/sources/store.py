@@ -2,29 +2,35 @@
 
 Every write goes to a new numbered folder, ``<root>/<name>/<number>-<mode>``, and counts only once a
 marker file says that it is complete. A job that stops half way therefore leaves the previous state
-readable, a job may read the table it replaces, and nothing is ever overwritten or deleted. Each name
-has one writer at a time.
+readable, a job may read the table it replaces, and nothing is overwritten. Each name has one writer at
+a time. A run removes the table folders that it wrote itself once they are long superseded; what earlier
+runs wrote is left to the owner's retention policy.
 """
 
+import copy
 import json
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalmill.operators.execution import union_all
-from signalmill.operators.ordering import first_per_group
 from signalmill.session import scratch_folder
 from signalmill.sources.csv import write_csv
 from signalmill.sources.location import Location
 from signalmill.sources.tables import write_table
 
-# An upsert writes only its own rows. After this many, the next one rewrites the table in one piece.
+# An upsert writes only its own rows. With more folders than this, a table's newest ones are merged.
 MAX_PENDING_UPSERTS = 8
 
+# A DataFrame read from a table stays valid for so many further writes to that table.
+KEPT_STATES = 8
+
+_CLEARED = "_cleared"
 _MARKER = "_COMPLETE"
 _LAYOUT = "_layout.json"
 _DOCUMENT = "report.json"
@@ -36,12 +42,19 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
+        self._own_folders: dict[str, list[Location]] = defaultdict(list)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Store":
         """An empty store that lasts as long as the application."""
         return cls(spark, scratch_folder(spark).path)
 
+    def in_session(self, spark: SparkSession) -> "Store":
+        """This store as seen from another session of the same run, such as that of a stream's batches."""
+        twin = copy.copy(self)
+        twin.spark, twin.root = spark, Location(spark, self.root.path)
+        return twin
+
     def has(self, name: str) -> bool:
         return bool(self._complete_writes(name))
 
@@ -54,8 +67,12 @@ class Store:
         writes = self._complete_writes(name)
         if not writes:
             raise FileNotFoundError(f"'{name}' is not in the store at {self.root.path}; run its job first.")
-        start = max((index for index, write in enumerate(writes) if write.endswith("replace")), default=0)
-        return [self.root / name / write for write in writes[start:]]
+        current = []
+        for write in writes:
+            while current and _number(current[-1]) >= _first_covered(write):
+                current.pop()
+            current.append(write)
+        return [self.root / name / write for write in current]
 
     def latest(self, name: str) -> Location:
         return self.folders(name)[-1]
@@ -63,7 +80,7 @@ class Store:
     @contextmanager
     def publish(self, name: str, mode: str = "replace") -> Iterator[Location]:
         """A new folder to fill, which becomes visible when the block ends without an error."""
-        numbers = [int(write.split("-")[0]) for write in (self.root / name).glob("[0-9]*-*")]
+        numbers = [_number(write) for write in (self.root / name).glob("[0-9]*-*")]
         folder = self.root / name / f"{max(numbers, default=0) + 1:08d}-{mode}"
         yield folder
         (folder / _MARKER).write_text("")
@@ -73,13 +90,11 @@ class Store:
         folders = self.folders(name)
         layout = self._layout(folders[-1])
         reader = self.spark.read.schema(StructType.fromJson(layout["schema"]))
-        key = layout.get("key")
-        if not key or len(folders) == 1:
+        if not layout.get("key") or len(folders) == 1:
             return reader.parquet(*(folder.path for folder in folders))
-        base, *upserts = (reader.parquet(folder.path) for folder in folders)
-        changes = union_all(rows.withColumn("_write", F.lit(number)) for number, rows in enumerate(upserts))
-        newest = first_per_group(changes, key, [F.desc("_write")]).drop("_write")
-        return newest.unionByName(base.join(changes, key, "left_anti"))
+        changes = self._newest_changes(folders[1:], layout)
+        unchanged = reader.parquet(folders[0].path).join(changes, layout["key"], "left_anti")
+        return changes.where(F.isnull(_CLEARED)).drop(_CLEARED).unionByName(unchanged)
 
     def not_stored(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key the table does not hold yet."""
@@ -109,10 +124,26 @@ class Store:
         """Make these rows the whole table, and return them as stored."""
         return self._write(name, rows, "replace")
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Update stored rows and insert the others. ``rows`` holds each key, never null, only once."""
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], cleared: DataFrame | None = None) -> None:
+        """Replace all stored rows of each key, never null, by its given rows. The ``cleared`` keys lose theirs too.
+
+        Folders are merged only with others of about their size. So a row is rewritten a few times in its
+        life, and a large table not before its changes add up to half of it.
+        """
+        if cleared is not None and self.has(name):
+            marks = cleared.select(*key, F.lit(True).alias(_CLEARED))
+            rows = rows.unionByName(marks, allowMissingColumns=True)
         self._write(name, rows, "upsert", key=list(key))
-        if len(self.folders(name)) > MAX_PENDING_UPSERTS:
+        older = self.folders(name)
+        if len(older) <= MAX_PENDING_UPSERTS:
+            return
+        merged = [older.pop()]
+        while older and (len(merged) < 2 or older[-1].size() <= 2 * sum(folder.size() for folder in merged)):
+            merged.insert(0, older.pop())
+        if older:
+            changes = self._newest_changes(merged, self._layout(merged[-1]))
+            self._write(name, changes, f"merge-{_first_covered(merged[0].name)}", key=list(key))
+        else:
             self.compact(name)
 
     def compact(self, name: str) -> None:
@@ -143,18 +174,48 @@ class Store:
     def _layout(folder: Location) -> dict[str, Any]:
         return json.loads((folder / _LAYOUT).read_text())
 
-    def _check_fit(self, name: str, rows: DataFrame, key: list[str] | None) -> None:
+    def _newest_changes(self, folders: Sequence[Location], layout: dict[str, Any]) -> DataFrame:
+        """For each key, what the last of these upserts to name it wrote, marks of cleared keys included."""
+        reader = self.spark.read.schema(StructType.fromJson(layout["schema"]).add(_CLEARED, "boolean"))
+        changes = union_all(reader.parquet(folder.path).withColumn("_write", F.lit(folder.name)) for folder in folders)
+        age = F.rank().over(Window.partitionBy(*layout["key"]).orderBy(F.desc("_write")))
+        return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_write", "_age")
+
+    def _check_fit(self, name: str, schema: StructType, key: list[str] | None) -> None:
         layout = self._layout(self.latest(name))
         stored = StructType.fromJson(layout["schema"]).simpleString()
-        if rows.schema.simpleString() != stored:
-            raise ValueError(f"'{name}' has the columns {stored}, not {rows.schema.simpleString()}")
+        if schema.simpleString() != stored:
+            raise ValueError(f"'{name}' has the columns {stored}, not {schema.simpleString()}")
         if layout.get("key") not in (None, key):
             raise ValueError(f"'{name}' takes only upserts on {', '.join(layout['key'])}")
 
     def _write(self, name: str, rows: DataFrame, mode: str, **layout: Any) -> DataFrame:
+        schema = rows.drop(_CLEARED).schema
         if mode != "replace" and self.has(name):
-            self._check_fit(name, rows, layout.get("key"))
+            self._check_fit(name, schema, layout.get("key"))
         with self.publish(name, mode) as folder:
             written = write_table(rows, folder.path)
-            (folder / _LAYOUT).write_text(json.dumps({"schema": rows.schema.jsonValue(), **layout}))
+            (folder / _LAYOUT).write_text(json.dumps({"schema": schema.jsonValue(), **layout}))
+        self._expire(self._own_folders[name], folder)
         return written
+
+    @staticmethod
+    def _expire(own: list[Location], newest: Location) -> None:
+        """Note a new folder among a table's ``own`` ones, and remove those superseded long enough ago."""
+        own.append(newest)
+        if len(own) > KEPT_STATES:
+            *earlier, settled = own[:-KEPT_STATES]
+            for folder in earlier:
+                if _number(folder.name) >= _first_covered(settled.name):
+                    folder.remove()
+                    own.remove(folder)
+
+
+def _number(write: str) -> int:
+    return int(write.partition("-")[0])
+
+
+def _first_covered(write: str) -> int:
+    """A write takes the place of all earlier ones from this number on."""
+    number, mode, *first = write.split("-")
+    return 0 if mode == "replace" else int(first[0] if first else number)

@@ -47,6 +47,7 @@ SCHEMAS = {
     "skill_taxonomy": """
         node_id bigint, kind string, node_name string, parent_id bigint, aliases array<string>,
         is_active boolean""",
+    "strategy_documents": "strategy_id bigint, source string, doc_type string, segment string, content string",
     "documents": "doc_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "benchmark": "item_id bigint, text string",

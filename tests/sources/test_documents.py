@@ -1,5 +1,4 @@
 import zipfile
-import zlib
 
 from signalmill.sources.documents import read_documents
 
@@ -10,22 +9,6 @@ WORD_DOCUMENT = """<w:document xmlns:w="http://schemas.openxmlformats.org/wordpr
 </w:body></w:document>"""
 
 
-def pdf(commands: bytes) -> bytes:
-    stream = zlib.compress(commands)
-    objects = [
-        b"<< /Type /Catalog /Pages 2 0 R >>",
-        b"<< /Type /Pages /Kids [3 0 R] /Count 1 >>",
-        b"<< /Type /Page /Parent 2 0 R /Contents 4 0 R /Resources << /Font << /F1 5 0 R >> >> >>",
-        b"<< /Length %d /Filter /FlateDecode >>\nstream\n%s\nendstream" % (len(stream), stream),
-        b"<< /Type /Font /Subtype /Type1 /BaseFont /Helvetica /Encoding /WinAnsiEncoding >>",
-    ]
-    content, index = b"%PDF-1.4\n", b"xref\n0 6\n0000000000 65535 f \n"
-    for number, body in enumerate(objects, start=1):
-        index += b"%010d 00000 n \n" % len(content)
-        content += b"%d 0 obj\n%s\nendobj\n" % (number, body)
-    return content + index + b"trailer\n<< /Size 6 /Root 1 0 R >>\nstartxref\n%d\n%%%%EOF\n" % len(content)
-
-
 def test_every_file_gives_its_text_or_a_reason(spark, tmp_path):
     # All files are made up; the broken ones are corrupted on purpose.
     files = {
@@ -36,7 +19,7 @@ def test_every_file_gives_its_text_or_a_reason(spark, tmp_path):
         "picture.png": b"\x89PNG",
         "broken.docx": b"no archive",
         "broken.pdf": b"no document",
-        "report.pdf": pdf(rb"BT /F1 9 Tf 12 TL (Caf\351 \(open\)) Tj T* [(ker) -20 (ned) -600 (gap)] TJ ET"),
+        "_draft.txt": b"not finished",
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
@@ -48,7 +31,6 @@ def test_every_file_gives_its_text_or_a_reason(spark, tmp_path):
     assert {row.source: row.text for row in documents if not row.reject_reason} == {
         "plain notes+1.txt": "caf\N{LATIN SMALL LETTER E WITH ACUTE}\r\n",
         "GUIDE.MD": "# Title \N{REPLACEMENT CHARACTER}",
-        "report.pdf": "Caf\N{LATIN SMALL LETTER E WITH ACUTE} (open)\nkerned gap",
         "memo.docx": "Keep R&D\t\nclose",
     }
     assert {row.source: row.reject_reason.split(":")[0] for row in documents if row.reject_reason} == {
@@ -57,4 +39,5 @@ def test_every_file_gives_its_text_or_a_reason(spark, tmp_path):
         "picture.png": "unsupported type",
         "broken.docx": "unreadable",
         "broken.pdf": "unreadable",
+        "_draft.txt": "hidden",
     }

@@ -40,6 +40,34 @@ def test_upserts_win_in_order_and_are_compacted(store, rows, monkeypatch):
         store.append("table", rows((1, "would repeat the key")))
 
 
+def test_an_upsert_replaces_all_rows_of_a_key_and_can_clear_keys(store, rows):
+    store.upsert("table", rows((1, "a"), (1, "b"), (2, "c"), (3, "d")), ["key"], cleared=rows((4, None)))
+    store.upsert("table", rows((1, "e"), (1, "f")), ["key"], cleared=rows((1, None), (2, None)))
+    assert_rows(store.read("table"), [(1, "e"), (1, "f"), (3, "d")])
+
+
+def test_thirty_small_upserts_leave_a_large_table_untouched_and_few_folders(spark, store):
+    store.upsert("table", spark.range(20_000).selectExpr("int(id) AS key", "md5(string(id)) AS value"), ["key"])
+    (large,) = store.folders("table")
+    for batch in range(30):
+        changed = spark.sql(f"SELECT {batch % 20} AS key, '{batch}' AS value")
+        store.upsert("table", changed, ["key"], cleared=spark.sql(f"SELECT {100 + batch} AS key"))
+        assert len(store.folders("table")) <= store_module.MAX_PENDING_UPSERTS
+    assert store.folders("table")[0].path == large.path
+    assert len((store.root / "table").glob("*")) <= store_module.MAX_PENDING_UPSERTS + store_module.KEPT_STATES + 1
+    assert_rows(store.read("table").where("key < 20"), [(batch % 20, str(batch)) for batch in range(10, 30)])
+    assert store.read("table").count() == 20_000 - 30
+
+
+def test_a_run_removes_only_folders_that_it_wrote(spark, store, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "KEPT_STATES", 1)
+    store.replace("table", rows((0, "earlier run")))
+    later_run = store_module.Store(spark, store.root.path)
+    for number in range(3):
+        later_run.replace("table", rows((number, "later run")))
+    assert [int(name.split("-")[0]) for name in (store.root / "table").glob("*")] == [1, 3, 4]
+
+
 def test_an_interrupted_write_leaves_the_previous_table(store, rows):
     store.replace("table", rows((1, "a")))
     with pytest.raises(KeyboardInterrupt), store.publish("table") as folder:
