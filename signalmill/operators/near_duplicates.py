@@ -31,18 +31,20 @@ _TILE = ["leader", "seeker_block", "partner_block"]
 
 
 def earliest_matches(
-    documents: DataFrame, threshold: float, seed: int = SEED, block_size: int = BLOCK_SIZE
+    documents: DataFrame, threshold: float, after: int | None = None, seed: int = SEED, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """(id, match, similarity) for the documents with cosine >= threshold to one with a smaller id.
 
     ``documents`` has a unique bigint ``id`` and ``features``, a non-negative sparse vector of length
-    one. A match may be missed, rarely; a reported similarity is always exact.
+    one. A match may be missed, rarely; a reported similarity is always exact. With ``after``, only
+    documents with a larger id look for a match, and buckets without one of them are left alone.
     """
     if not 0.5 <= threshold <= 1:
         raise ValueError(f"The threshold must lie between 0.5 and 1, not {threshold}")
     vectors = materialize(documents.select("id", F.unwrap_udt("features").alias("vector")))
-    members = _groups(vectors, threshold, seed)
-    best, waiting, blocks = None, members.withColumn("seat", F.col("position")), range(1)
+    seeks = F.lit(True) if after is None else F.col("id") > after
+    members = _groups(vectors, threshold, seed, seeks)
+    best, waiting, blocks = None, members.where(seeks).withColumn("seat", F.col("position")), range(1)
     while True:
         found = _compared(_tiles(waiting, members, blocks, block_size), vectors, threshold)
         best = materialize(_earliest(found if best is None else best.union(found)))
@@ -62,12 +64,13 @@ def band_shape(document_count: int, threshold: float) -> tuple[int, int]:
     return terms, math.ceil(math.log(MISS_RATE) / math.log(1 - agreement**terms))
 
 
-def _groups(vectors: DataFrame, threshold: float, seed: int) -> DataFrame:
+def _groups(vectors: DataFrame, threshold: float, seed: int, seeks: Column) -> DataFrame:
     """(leader, id, position by id) for all documents that share a bucket. The leader is the earliest."""
     keys = _bucket_keys(F.col("vector"), *band_shape(vectors.count(), threshold), seed)
     entries = materialize(vectors.where(F.size("vector.indices") > 0).select("id", F.explode(keys).alias("bucket")))
-    buckets = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
-    shared = lookup_join(entries, buckets.where(F.col("size") > 1), ["bucket"], "inner")
+    last_seeker = F.max(F.when(seeks, F.col("id")))
+    buckets = entries.groupBy("bucket").agg(F.min("id").alias("leader"), last_seeker.alias("last"))
+    shared = lookup_join(entries, buckets.where(F.col("last") > F.col("leader")), ["bucket"], "inner")
     return with_position(shared.select("leader", "id").distinct(), ["id"], ["leader"])
 
 
