@@ -7,13 +7,15 @@ from signalmill.plans.churn import features as churn_features
 from signalmill.plans.churn import model as churn_model
 from signalmill.plans.crm import accounts, load, maintenance, quality
 from signalmill.plans.hiring import demand, postings, skills
-from signalmill.plans.housing import errors, exploration
+from signalmill.plans.hiring import refresh as hiring_refresh
+from signalmill.plans.housing import audit, errors, exploration
 from signalmill.plans.housing import features as housing_features
 from signalmill.plans.housing import ingest as housing_ingest
 from signalmill.plans.housing import model as housing_model
 from signalmill.plans.knowledge import answers, collection, retrieval
 from signalmill.plans.news import categories, duplicates, editorial, preprocess, terms, topics
 from signalmill.plans.news import ingest as news_ingest
+from signalmill.plans.news import refresh as news_refresh
 from signalmill.plans.posts import ingest as posts_ingest
 from signalmill.plans.posts import sentiment
 from signalmill.streaming import hiring, texts, usage
@@ -43,7 +45,9 @@ COMMANDS = {
         churn_model.explain_churn_model,
         churn_model.evaluate_churn_model,
         churn_model.score_customers,
+        advice.store_strategies,
         advice.advise_customers,
+        advice.advise_requested,
         context.look_up_context,
         risk.work_list,
         risk.tier_summary,
@@ -64,7 +68,10 @@ COMMANDS = {
         housing_features.build_property_features,
         housing_features.feature_statistics,
         housing_model.train_price_models,
+        housing_model.registered_models,
         housing_model.predict_prices,
+        audit.accuracy_by_state,
+        audit.audit_prices,
         errors.error_metrics,
         errors.most_accurate_states,
         errors.best_and_worst,
@@ -77,7 +84,7 @@ COMMANDS = {
         news_ingest.load_archive,
         news_ingest.ingest_pages,
         preprocess.process_new_articles,
-        preprocess.refresh_from_pages,
+        news_refresh.refresh_corpus,
         terms.build_vocabulary,
         terms.article_weights,
         terms.article_keywords,
@@ -90,6 +97,7 @@ COMMANDS = {
         topics.topic_curves,
         topics.topic_terms,
         topics.classify_articles,
+        news_refresh.refresh_topics,
     ),
     "posts": (
         posts_ingest.load_posts,
@@ -115,6 +123,7 @@ COMMANDS = {
         answers.with_verdicts,
     ),
     "hiring": (
+        hiring_refresh.refresh_job_market,
         postings.merge_sightings,
         postings.update_companies,
         postings.tag_postings,

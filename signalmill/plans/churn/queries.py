@@ -5,10 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalmill.operators.execution import spread, together, union_all
+from signalmill.operators.execution import together, union_all
 from signalmill.plans.churn import advice, dataset, features, model
 from signalmill.plans.crm.tables import CrmTables
-from signalmill.plans.knowledge.collection import index_documents
 from signalmill.sources.store import Store
 from signalmill.sources.tables import SNAPSHOT_TIME, read_table
 
@@ -62,6 +61,11 @@ def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.train_churn_models(_with_training_table(spark, data_dir))
 
 
+def churn_tuned_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every setting of the three churn classifiers, and how their best ones compare on the validation rows."""
+    return model.train_churn_models(_with_training_table(spark, data_dir), tune=True)
+
+
 def churn_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated AUC of the logistic regression at each setting."""
     search = model.tune_churn_model(_with_training_table(spark, data_dir))
@@ -88,14 +92,19 @@ def churn_customer_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_retention_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retention advice for every customer, with the documents as strategies."""
+    """Retention advice for every customer."""
+    return advice.advise_customers(store_for_advice(spark, data_dir))
+
+
+def store_for_advice(spark: SparkSession, data_dir: str) -> Store:
+    """A store with the random forest's scores of all customers, and the strategy documents."""
     store = _with_training_table(spark, data_dir)
     together(
         spark,
         lambda: model.score_customers(_with_forest(store)),
-        lambda: index_documents(store, spread(read_table(spark, data_dir, "documents"))),
+        lambda: advice.store_strategies(store, read_table(spark, data_dir, "strategy_documents")),
     )
-    return advice.advise_customers(store)
+    return store
 
 
 def _with_training_table(spark: SparkSession, data_dir: str) -> Store:

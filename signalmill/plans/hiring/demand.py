@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from signalmill.functions.arrays import ordered_list
 from signalmill.functions.times import period_start
 from signalmill.operators.cooccurrence import pair_counts
-from signalmill.operators.execution import materialize
 from signalmill.operators.hierarchy import ancestry
 from signalmill.operators.ordering import top_k
 from signalmill.plans.hiring.postings import UNKNOWN, normalized_company
@@ -50,15 +49,11 @@ def skill_trends(demanded: DataFrame) -> DataFrame:
 def update_trends(store: Store) -> DataFrame:
     """Bring the trend table up to date on skill, period and period start, with the time of computation.
 
-    A period that has lost its last posting, because that posting changed, is set to zero.
+    A period that has lost its last posting, because that posting changed, is removed.
     """
     key = ["skill_id", "period", "period_start"]
-    trends = skill_trends(demanded_skills(store))
-    if store.has(TRENDS):
-        trends = materialize(trends)
-        emptied = store.read(TRENDS).join(trends, key, "left_anti").select(*key, "period_end")
-        trends = trends.unionByName(emptied, allowMissingColumns=True).fillna(0, ["job_count", "demand_score"])
-    store.upsert(TRENDS, trends.withColumn("computed_at", F.current_timestamp()), key)
+    trends = skill_trends(demanded_skills(store)).withColumn("computed_at", F.current_timestamp())
+    store.upsert(TRENDS, trends, key, cleared=store.read(TRENDS) if store.has(TRENDS) else None)
     return store.read(TRENDS)
 
 

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from signalmill.functions.numbers import band_from
 from signalmill.functions.text import LOWER_ALPHANUMERIC, collapse_spaces
 from signalmill.functions.times import elapsed_seconds
-from signalmill.operators.execution import computed_once
+from signalmill.operators.execution import computed_once, materialize
 from signalmill.operators.ordering import with_previous
 from signalmill.sources.store import Store
 
 POSTINGS = "hiring/postings"
 COMPANIES = "hiring/companies"
+COMPANY_SIGHTINGS = "hiring/company_sightings"
 TAGS = "hiring/tags"
 RUN_LOG = "hiring/scrape_runs"
 
@@ -39,6 +40,8 @@ POSTING_COLUMNS = (
     "scraped_at",
 )
 
+COMPANY_FIELDS = ("company_name", "website", "industry", "employees")
+
 # A posting counts as updated when one of these has changed.
 TRACKED_COLUMNS = ("title", "description", "job_location", "salary_min", "salary_max", "is_active")
 
@@ -78,24 +81,32 @@ def merge_sightings(store: Store, sightings: DataFrame) -> None:
     store.upsert(POSTINGS, merged, ["posting_key"])
 
 
-def company_records(sightings: DataFrame) -> DataFrame:
-    """One record per normalised name. Each field comes from the newest sighting that has it."""
+def update_companies(store: Store, sightings: DataFrame) -> DataFrame:
+    """Merge a batch into the company table. Order, overlap and repetition of batches make no difference.
+
+    A company is its normalised name. Each field comes from the newest sighting that has it, and the stored
+    row remembers which that was. Sightings are counted in a log of their ids, so none counts twice.
+    """
     seen = sightings.select("sighting_id", "scraped_at", "company.*").distinct()
     named = seen.withColumns({"normalized_name": normalized_company(F.col("name")), "company_name": F.col("name")})
-    latest_known = (
-        F.max_by(field, F.when(F.isnotnull(field), _recency())).alias(field)
-        for field in ("company_name", "website", "industry", "employees")
-    )
-    companies = computed_once(named).where(F.col("normalized_name") != "").groupBy("normalized_name")
-    companies = companies.agg(*latest_known, F.count("*").alias("sighting_count"))
-    size_band = band_from("employees", SIZE_BANDS, UNKNOWN).alias("size_band")
-    return companies.select(*companies.columns[:-1], size_band, "sighting_count")
-
-
-def update_companies(store: Store, sightings: DataFrame) -> DataFrame:
-    """Upsert the companies that occur in the sightings, which should be their whole history."""
-    store.upsert(COMPANIES, company_records(sightings), ["normalized_name"])
-    return store.read(COMPANIES)
+    origins = {f"{field}_from": F.when(F.isnotnull(field), _recency()) for field in COMPANY_FIELDS}
+    batch = materialize(computed_once(named).where(F.col("normalized_name") != "").withColumns(origins))
+    store.append_new(COMPANY_SIGHTINGS, batch.select("sighting_id", "normalized_name"), ["sighting_id"])
+
+    def latest_known(versions: DataFrame) -> DataFrame:
+        return versions.groupBy("normalized_name").agg(
+            *(F.max_by(field, origin).alias(field) for field, origin in zip(COMPANY_FIELDS, origins)),
+            *(F.max(origin).alias(origin) for origin in origins),
+        )
+
+    merged = latest_known(batch)
+    if store.has(COMPANIES):
+        stored = store.read(COMPANIES).join(merged, "normalized_name", "left_semi")
+        merged = latest_known(merged.unionByName(stored.select(merged.columns)))
+    counts = store.read(COMPANY_SIGHTINGS).groupBy("normalized_name").agg(F.count("*").alias("sighting_count"))
+    banded = merged.withColumn("size_band", band_from("employees", SIZE_BANDS, UNKNOWN))
+    store.upsert(COMPANIES, banded.join(counts, "normalized_name"), ["normalized_name"])
+    return store.read(COMPANIES).drop(*origins)
 
 
 def posting_tags(postings: DataFrame) -> DataFrame:
@@ -105,13 +116,16 @@ def posting_tags(postings: DataFrame) -> DataFrame:
         "domain": _tag_values(F.col("title"), {keyword: keyword for keyword in DOMAINS}),
         "remote": _tag_values(F.concat_ws("\n", "title", "job_location"), WAYS_OF_WORKING),
     }
-    by_type = postings.withColumns(found).unpivot("sighting_id", list(found), "tag_type", "values")
-    return by_type.select("sighting_id", "tag_type", F.explode_outer("values").alias("tag_value")).fillna(UNKNOWN)
+    ids = ["posting_key", "sighting_id"]
+    by_type = postings.withColumns(found).unpivot(ids, list(found), "tag_type", "values")
+    return by_type.select(*ids, "tag_type", F.explode_outer("values").alias("tag_value")).fillna(UNKNOWN, "tag_value")
 
 
 def tag_postings(store: Store) -> DataFrame:
-    """Replace the tag table by the tags of the stored postings."""
-    return store.replace(TAGS, posting_tags(store.read(POSTINGS)))
+    """Tag the stored postings that are new or changed, in place of their old tags, and return all tags."""
+    pending = store.not_stored(TAGS, store.read(POSTINGS), ["sighting_id"])
+    store.upsert(TAGS, posting_tags(pending), ["posting_key"])
+    return store.read(TAGS).drop("posting_key")
 
 
 def run_audit(sightings: DataFrame) -> DataFrame:

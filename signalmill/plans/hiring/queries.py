@@ -38,7 +38,7 @@ def skill_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skills that each posting names."""
     store = _with_postings(spark, data_dir)
     skills.extract_new_skills(store, _taxonomy(spark, data_dir))
-    return store.read(skills.POSTING_SKILLS)
+    return store.read(skills.POSTING_SKILLS).drop("posting_key")
 
 
 def skill_trends(spark: SparkSession, data_dir: str) -> DataFrame:

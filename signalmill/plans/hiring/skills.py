@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from signalmill.functions.text import LOWER_ALPHANUMERIC
 from signalmill.operators.execution import materialize, spread
 from signalmill.operators.hierarchy import ancestry
+from signalmill.operators.joins import broadcast_if_few
 from signalmill.plans.hiring.postings import POSTINGS
 from signalmill.sources.store import Store
 
@@ -44,7 +45,7 @@ def skill_mentions(postings: DataFrame, taxonomy: DataFrame) -> DataFrame:
     carried = [column for column in postings.columns if column != "description"]
     snippets = F.posexplode(F.regexp_extract_all("description", starts, 1)).alias("place", "snippet")
     places = postings.select(*carried, snippets).withColumn("lowered", F.lower("snippet"))
-    candidates = places.withColumn("first_word", _first_word("lowered")).join(forms, "first_word")
+    candidates = places.withColumn("first_word", _first_word("lowered")).join(broadcast_if_few(forms), "first_word")
     following = F.substring("lowered", F.length("form") + 1, 1)
     mentions = candidates.where(F.col("lowered").startswith(F.col("form")) & ~following.rlike(_NAME_CHARACTER))
     return mentions.select(*carried, "skill_id", "skill_name", "place", "snippet")
@@ -52,23 +53,25 @@ def skill_mentions(postings: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 def posting_skills(postings: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """One row per posting and skill that it names, with how often and the first mention's snippet."""
-    mentions = skill_mentions(postings.select("sighting_id", "description"), taxonomy)
-    return mentions.groupBy("sighting_id", "skill_id", "skill_name").agg(
+    mentions = skill_mentions(postings.select("posting_key", "sighting_id", "description"), taxonomy)
+    return mentions.groupBy("posting_key", "sighting_id", "skill_id", "skill_name").agg(
         F.count_distinct("place").cast("int").alias("frequency_mentioned"),
         F.min_by("snippet", "place").alias("context_snippet"),
     )
 
 
 def extract_new_skills(store: Store, taxonomy: DataFrame) -> int:
-    """Find the skills of the stored postings that are new or changed, and return how many those were."""
+    """Replace the skills of the stored postings that are new or changed, and return how many those were."""
     pending = store.not_stored(PROCESSED_SIGHTINGS, spread(store.read(POSTINGS)), ["sighting_id"])
-    store.append_new(POSTING_SKILLS, posting_skills(pending, taxonomy), ["sighting_id"])
+    if store.has(PROCESSED_SIGHTINGS):
+        pending = materialize(pending.select("posting_key", "sighting_id", "description"))
+    store.upsert(POSTING_SKILLS, posting_skills(pending, taxonomy), ["posting_key"], cleared=pending)
     return store.append(PROCESSED_SIGHTINGS, pending.select("sighting_id")).count()
 
 
 def demanded_skills(store: Store) -> DataFrame:
-    """The extracted skills with their postings' columns. Those of superseded sightings are left out."""
-    return store.read(POSTING_SKILLS).join(store.read(POSTINGS), "sighting_id")
+    """The extracted skills with their postings' columns."""
+    return store.read(POSTING_SKILLS).drop("posting_key").join(store.read(POSTINGS), "sighting_id")
 
 
 def taxonomy_paths(taxonomy: DataFrame) -> DataFrame:

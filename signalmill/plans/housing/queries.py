@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalmill.models.catalog import ModelSpec
 from signalmill.operators import profiling
-from signalmill.plans.housing import exploration, features, ingest, model
+from signalmill.plans.housing import audit, exploration, features, ingest, model
 from signalmill.sources.store import Store
 from signalmill.sources.tables import read_table
 
@@ -66,6 +66,19 @@ def price_batch_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict_prices(store, "random_forest").drop("property_id", "city", "predicted_at")
 
 
+def price_prediction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of three models, the ten states in which its stored predictions are most accurate."""
+    return audit.audit_prices(Store.temporary(spark), _listings(spark, data_dir))
+
+
+def price_model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry after the four models were trained with a quarter of the rows held out, then with a fifth."""
+    store = _with_features(spark, data_dir)
+    for test_share in (0.25, model.TEST_SHARE):
+        model.train_price_models(store, cross_validate=False, test_share=test_share)
+    return model.registered_models(store).drop("trained_at")
+
+
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "property_listings")
 

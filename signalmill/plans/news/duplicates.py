@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from signalmill.operators.near_duplicates import earliest_matches
 from signalmill.plans.news.preprocess import PROCESSED
-from signalmill.plans.news.terms import load_vocabulary
+from signalmill.plans.news.terms import VOCABULARY, load_vocabulary
 from signalmill.sources.store import Store
 
 DUPLICATE_FLAGS = "news/duplicate_flags"
@@ -16,14 +16,26 @@ SIMILARITY_THRESHOLD = 0.85
 def flag_near_duplicates(store: Store, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """Store for every processed article whether it repeats an earlier one, which, and how closely.
 
-    The flags are a narrow table beside the processed articles, so flagging never rewrites their text.
+    The flags are a narrow table beside the processed articles, so flagging never rewrites their text. While
+    vocabulary and threshold stay the same, only articles without a flag are checked.
     """
+    basis = {"vocabulary": store.latest(VOCABULARY).name, "threshold": threshold}
+    checked = None
+    if store.has(DUPLICATE_FLAGS):
+        same_basis = (F.col("vocabulary") == basis["vocabulary"]) & (F.col("threshold") == threshold)
+        checked = store.read(DUPLICATE_FLAGS).where(same_basis).agg(F.max("article_id")).first()[0]
     articles = store.read(PROCESSED)
     features = load_vocabulary(store).vector("processed_text").alias("features")
-    matches = earliest_matches(articles.select(F.col("article_id").alias("id"), features), threshold)
-    flagged = articles.join(matches.toDF("article_id", "duplicate_of", "similarity"), "article_id", "left")
-    is_duplicate = F.isnotnull("duplicate_of").alias("is_duplicate")
-    return store.replace(DUPLICATE_FLAGS, flagged.select("article_id", is_duplicate, "duplicate_of", "similarity"))
+    matches = earliest_matches(articles.select(F.col("article_id").alias("id"), features), threshold, checked)
+    flags = articles.join(matches.toDF("article_id", "duplicate_of", "similarity"), "article_id", "left").select(
+        *("article_id", F.isnotnull("duplicate_of").alias("is_duplicate"), "duplicate_of", "similarity"),
+        *(F.lit(value).alias(name) for name, value in basis.items()),
+    )
+    if checked is None:
+        store.replace(DUPLICATE_FLAGS, flags)
+    else:
+        store.append(DUPLICATE_FLAGS, flags.where(F.col("article_id") > checked))
+    return store.read(DUPLICATE_FLAGS).drop(*basis)
 
 
 def flagged_articles(store: Store) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Filling the article table from an archive file or from fetched pages."""
+"""Filling one article table from archive files and fetched pages.
+
+Ids in the sources are positions in a file, so two sources or two files use the same ones. A stored article
+keeps that number as ``source_id``. Its ``article_id`` is unique in the store and grows with every load.
+"""
 
 import logging
 
@@ -67,28 +71,54 @@ def discover_links(pages: DataFrame) -> DataFrame:
     return with_presence(links, "link", pages.select("url"), "already_fetched")
 
 
-def load_archive(store: Store, csv_path: str, source: str = "archive") -> dict[str, int]:
+def load_archive(store: Store, csv_path: str, source: str = "archive", multiline: bool | None = None) -> dict[str, int]:
     """Append an archive CSV's new addresses to the article table; report the rows read, dropped and stored."""
-    archive = materialize(read_csv(store.spark, csv_path, SCHEMAS["news_articles"]).drop("authors", "published"))
-    read, stored = archive.count(), store_articles(store, one_per_address(archive_articles(archive)), source).count()
-    report = {"read": read, "dropped": read - stored, "stored": stored}
-    log.info("Article archive: %s", report)
-    return report
+    archive = read_csv(store.spark, csv_path, SCHEMAS["news_articles"], multiline)
+    return ingest_archive(store, materialize(archive.drop("authors", "published")), source)
+
+
+def ingest_archive(store: Store, archive: DataFrame, source: str = "archive") -> dict[str, int]:
+    """Append the archive lines with a new address; report the rows read, dropped and stored."""
+    new = store.not_stored(ARTICLES, archive_articles(archive), ["url"])
+    return _report(source, archive, store_articles(store, one_per_address(new), source))
+
+
+def ingest_pages(store: Store, pages: DataFrame, source: str = "pages") -> dict[str, int]:
+    """Append the articles of pages whose address and content are both new. Stored addresses are not parsed."""
+    parsed = page_articles(store.not_stored(ARTICLES, pages, ["url"]))
+    return _report(source, pages, store_articles(store, store.not_stored(ARTICLES, parsed, ["content_hash"]), source))
 
 
-def ingest_pages(store: Store, pages: DataFrame, source: str = "web") -> int:
-    """Append the articles of fetched pages whose address and content are both new; return their number."""
-    return store_articles(store, store.not_stored(ARTICLES, page_articles(pages), ["content_hash"]), source).count()
+def article_key(source: str) -> Column:
+    """What identifies an arriving article for good: its source, its id there and its address."""
+    return F.md5(F.to_json(F.struct(F.lit(source).alias("source"), "article_id", "url")))
+
+
+def last_article_id(store: Store, table: str) -> int | None:
+    return store.read(table).agg(F.max("article_id")).first()[0] if store.has(table) else None
 
 
 def store_articles(store: Store, articles: DataFrame, source: str) -> DataFrame:
-    """Append the articles whose address is new, and return them."""
+    """Append the articles, with their ids moved just far enough to follow the stored ones, and return them."""
     optional = {"category": "string", "content_hash": "string", "published_date": "timestamp_ntz"}
     absent = {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in articles.columns}
-    rows = articles.withColumns(absent).select("article_id", "url", "title", "body", *optional)
-    if store.has(ARTICLES):
-        rows = materialize(store.not_stored(ARTICLES, rows, ["url"]))
-        if not rows.join(store.read(ARTICLES), "article_id", "left_semi").isEmpty():
-            raise ValueError(f"New articles from '{source}' reuse ids of stored ones; ids must be unique in a store")
-    stamped = rows.withColumns({"source": F.lit(source), "scraped_at": F.current_timestamp()})
+    rows, shift = articles.withColumns(absent), 0
+    if (last := last_article_id(store, ARTICLES)) is not None:
+        rows = materialize(rows)
+        shift = rows.agg(F.greatest(last + 1 - F.min("article_id"), F.lit(0))).first()[0]
+    stamped = rows.select(
+        article_key(source).alias("article_key"),
+        (F.col("article_id") + shift).alias("article_id"),
+        F.lit(source).alias("source"),
+        F.col("article_id").alias("source_id"),
+        *("url", "title", "body", *optional),
+        F.current_timestamp().alias("scraped_at"),
+    )
     return store.append(ARTICLES, stamped)
+
+
+def _report(source: str, read: DataFrame, stored: DataFrame) -> dict[str, int]:
+    report = {"read": read.count(), "stored": stored.count()}
+    report["dropped"] = report["read"] - report["stored"]
+    log.info("Articles from %s: %s", source, report)
+    return report

@@ -9,7 +9,7 @@ from signalmill.functions.text import clean_text, letter_tokens, strip_markup
 from signalmill.operators.execution import computed_once, spread
 from signalmill.operators.lexicon import with_base_forms
 from signalmill.plans.news.categories import url_category
-from signalmill.plans.news.ingest import ARTICLES, ingest_pages
+from signalmill.plans.news.ingest import ARTICLES, last_article_id
 from signalmill.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -43,13 +43,18 @@ def preprocess_articles(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def process_new_articles(store: Store, lexicon: DataFrame) -> int:
-    """Process the stored articles that have no processed row yet, and return their number."""
-    pending = store.not_stored(PROCESSED, spread(store.read(ARTICLES)), ["article_id"])
-    processed = store.append(PROCESSED, preprocess_articles(pending, lexicon)).count()
+    """Process the stored articles that have no processed row yet, and return their number.
+
+    Ids grow with every load, so these are found without a join, and older files are skipped unread.
+    """
+    pending = store.read(ARTICLES)
+    if (last := last_article_id(store, PROCESSED)) is not None:
+        pending = pending.where(F.col("article_id") > last)
+    processed = store.append(PROCESSED, preprocess_articles(spread(pending), lexicon)).count()
     log.info("Processed %d articles", processed)
     return processed
 
 
-def refresh_from_pages(store: Store, pages: DataFrame, lexicon: DataFrame) -> dict[str, int]:
-    """Store the new articles among fetched pages, then process whatever is unprocessed."""
-    return {"stored": ingest_pages(store, pages), "processed": process_new_articles(store, lexicon)}
+def processed_articles(store: Store) -> DataFrame:
+    """The processed articles together with their addresses, sources and original texts."""
+    return store.read(PROCESSED).join(store.read(ARTICLES).drop("category"), "article_id")

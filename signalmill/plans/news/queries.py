@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.operators.execution import spread
-from signalmill.plans.news import categories, duplicates, editorial, ingest, preprocess, terms, topics
+from signalmill.plans.news import categories, duplicates, editorial, ingest, preprocess, refresh, terms, topics
 from signalmill.sources.store import Store
 from signalmill.sources.tables import SNAPSHOT_TIME, read_table
 
@@ -36,20 +36,37 @@ def news_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.temporary(spark)
     ingest.ingest_pages(store, _pages(spark, data_dir))
     return store.read(ingest.ARTICLES).select(
-        F.col("article_id").alias("page_id"), "url", "title", "body", "content_hash", "published_date"
+        F.col("source_id").alias("page_id"), "url", "title", "body", "content_hash", "published_date"
     )
 
 
 def news_page_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed articles after one run of the chain over the fetched pages."""
     store = Store.temporary(spark)
-    preprocess.refresh_from_pages(store, _pages(spark, data_dir), _lexicon(spark, data_dir))
-    return store.read(preprocess.PROCESSED).join(store.read(ingest.ARTICLES).drop("category"), "article_id").select(
-        F.col("article_id").alias("page_id"),
+    refresh.refresh_corpus(store, _lexicon(spark, data_dir), pages=_pages(spark, data_dir))
+    return preprocess.processed_articles(store).select(
+        F.col("source_id").alias("page_id"),
         *("url", "content_hash", "cleaned_title", "processed_text", "token_count", "category"),
     )
 
 
+def news_corpus_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed articles after the archive and then the pages have fed one table."""
+    store, lexicon = Store.temporary(spark), _lexicon(spark, data_dir)
+    refresh.refresh_corpus(store, lexicon, archive=read_table(spark, data_dir, "news_articles"))
+    refresh.refresh_corpus(store, lexicon, pages=_pages(spark, data_dir))
+    return preprocess.processed_articles(store).select(
+        *("url", "article_key", "source", "source_id", "title", "content_hash"),
+        *("processed_text", "token_count", "category"),
+    )
+
+
+def news_topic_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archive article's reprint flag and topic, from a model that has not learned from reprints."""
+    archive = read_table(spark, data_dir, "news_articles")
+    return refresh.refresh_topics(Store.temporary(spark), _lexicon(spark, data_dir), archive)
+
+
 def news_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's articles, cleaned and lemmatised."""
     store = Store.temporary(spark)
@@ -114,7 +131,7 @@ def topic_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """A topic and a confidence for every article."""
-    return topics.classify_articles(_with_topic_model(spark, data_dir)).drop("classified_at")
+    return topics.classify_articles(_with_topic_model(spark, data_dir)).drop("trained_as", "classified_at")
 
 
 def topic_class_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Learning the editors' topics from article text, and assigning them to all articles."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +55,11 @@ def training_split(store: Store, options: TrainingOptions = DEFAULT_OPTIONS) ->
 
 def train_topic_models(store: Store, lexicon: DataFrame, options: TrainingOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Train and compare topic classifiers, and save the best with its vocabulary."""
-    split = training_split(store, options)
+    return train_on_split(store, lexicon, training_split(store, options), options)
+
+
+def train_on_split(store: Store, lexicon: DataFrame, split: DataFrame, options: TrainingOptions) -> DataFrame:
+    """``train_topic_models`` for a caller that already has the training split."""
     return text.train_text_classifiers(store, TASK, split, article_term_settings(lexicon), options)
 
 
@@ -93,21 +100,24 @@ def classify_articles(
     version: str = MODEL_VERSION,
     threshold: float = text.CONFIDENCE_THRESHOLD,
 ) -> DataFrame:
-    """Store a topic for every processed article that this model version has not classified yet."""
-    model = TextClassifier.load(store, TASK, model_name)
-    articles = store.read(PROCESSED).withColumns({"model_name": F.lit(model.name), "model_version": F.lit(version)})
-    pending = store.not_stored(CLASSIFICATIONS, articles, ["article_id", "model_name", "model_version"])
+    """Store a topic for every processed article that this model has not classified yet; return all of its topics.
+
+    ``trained_as`` tells one training of a model from the next, so a retrained model classifies everything anew.
+    """
+    folder, model = text.model_folder(store, TASK, model_name), TextClassifier.load(store, TASK, model_name)
+    identity = {"model_name": model.name, "model_version": version, "trained_as": folder.name}
+    articles = store.read(PROCESSED).withColumns({column: F.lit(value) for column, value in identity.items()})
+    pending = store.not_stored(CLASSIFICATIONS, articles, ["article_id", *identity])
     classified = model.score(pending, "processed_text").select(
         "article_id",
         F.col("predicted").alias("best_topic"),
         confident_label(threshold).alias("predicted_topic"),
         F.col("confidence").alias("confidence_score"),
-        "model_name",
-        "model_version",
+        *identity,
         F.current_timestamp().alias("classified_at"),
     )
     store.append(CLASSIFICATIONS, classified)
-    return store.read(CLASSIFICATIONS)
+    return store.read(CLASSIFICATIONS).where(reduce(and_, (F.col(name) == value for name, value in identity.items())))
 
 
 def topic_terms(store: Store, model_name: str | None = None, count: int = 20) -> DataFrame:

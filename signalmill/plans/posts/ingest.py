@@ -54,9 +54,10 @@ def store_posts(store: Store, tweets: DataFrame, source: str = "archive") -> Dat
     return store.append_new(POSTS, with_provenance(unique_posts(tweets), source), ["content_hash"])
 
 
-def load_posts(store: Store, csv_path: str, source: str = "archive") -> DataFrame:
+def load_posts(store: Store, csv_path: str, source: str = "archive", multiline: bool | None = None) -> DataFrame:
     """Load a CSV of labelled posts, each content only once; report the stored posts per sentiment."""
-    added = store_posts(store, read_csv(store.spark, csv_path, SCHEMAS["tweets"], check_header=False), source)
+    tweets = read_csv(store.spark, csv_path, SCHEMAS["tweets"], multiline, check_header=False)
+    added = store_posts(store, tweets, source)
     log.info("Stored %d new posts", added.count())
     counts = sentiment_distribution(store.read(POSTS))
     store.export(LOAD_REPORT, counts)

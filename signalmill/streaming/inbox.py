@@ -1,14 +1,20 @@
 """Running a stream from a folder of arriving files into a table of the store."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from signalmill.sources.location import Location
 from signalmill.sources.store import Store
 from signalmill.sources.tables import SCHEMAS
 
+log = logging.getLogger(__name__)
+
+_REPORT_SECONDS = 30
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -28,9 +34,13 @@ class Inbox:
         reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)
 
-    def append_to(self, store: Store, name: str, stream: DataFrame) -> None:
-        """Append the stream's rows to a table, each batch exactly once."""
-        self._run(store, name, stream, "append", lambda target, rows, batch: target.append_batch(name, rows, batch))
+    def append_to(self, store: Store, name: str, stream: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> None:
+        """Append what ``derive`` makes of each batch to a table, exactly once. It may use any batch operator."""
+
+        def write(target: Store, rows: DataFrame, batch: int) -> None:
+            target.append_batch(name, derive(rows), batch)
+
+        self._run(store, name, stream, "append", write)
 
     def merge_into(self, store: Store, name: str, stream: DataFrame, merge: Callable[[Store, DataFrame], None]) -> None:
         """Hand each batch's new or changed rows to ``merge``, which must be safe to repeat."""
@@ -47,11 +57,24 @@ class Inbox:
         query = (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", (store.root / name / "_checkpoint").path)
-            .foreachBatch(lambda rows, batch: write(Store(rows.sparkSession, store.root.path), rows, batch))
+            .foreachBatch(lambda rows, batch: write(store.in_session(rows.sparkSession), rows, batch))
             .trigger(**trigger)
             .start()
         )
         try:
-            query.awaitTermination()
+            reported, ended = -1, False
+            while not ended:
+                ended = query.awaitTermination(_REPORT_SECONDS)
+                reported = _report_late_rows(name, query, reported)
         finally:
             query.stop()
+
+
+def _report_late_rows(name: str, query: StreamingQuery, reported: int) -> int:
+    """Warn of rows that came after their watermark in batches after ``reported``; return the last batch."""
+    for progress in query.recentProgress:
+        late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        if late and progress.batchId > reported:
+            log.warning("Batch %d of '%s' ignored %d rows that came too late", progress.batchId, name, late)
+        reported = max(reported, progress.batchId) if progress.numInputRows else reported
+    return reported

@@ -5,33 +5,38 @@ from pyspark.sql import functions as F
 
 from signalmill.models.classifier import confident_label
 from signalmill.models.text import CONFIDENCE_THRESHOLD, TextClassifier
-from signalmill.plans.news.ingest import archive_articles
-from signalmill.plans.news.preprocess import preprocess_articles
+from signalmill.plans.news.ingest import ARTICLES, archive_articles, article_key, store_articles
+from signalmill.plans.news.preprocess import process_new_articles, processed_articles
 from signalmill.plans.posts import sentiment
-from signalmill.plans.posts.ingest import hashed_posts, with_provenance
+from signalmill.plans.posts.ingest import POSTS, store_posts
 from signalmill.sources.store import Store
 from signalmill.streaming.inbox import Inbox
 
-POSTS = "streams/posts"
-PROCESSED_ARTICLES = "streams/processed_articles"
 SENTIMENT_SCORES = "streams/sentiment_scores"
 
 
 def stream_posts(store: Store, inbox: Inbox, source: str = "stream") -> DataFrame:
-    """Store each arriving post whose content has not been seen before, however long ago.
+    """Add each arriving post to the post table, unless its content was ever streamed or loaded before."""
+    arriving = inbox.read(store.spark, "tweets")
+    inbox.merge_into(store, POSTS, arriving, lambda target, tweets: store_posts(target, tweets, source))
+    return store.read(POSTS)
+
+
+def stream_articles(store: Store, inbox: Inbox, lexicon: DataFrame, source: str = "stream") -> DataFrame:
+    """Add archive lines to the article table as they arrive, and process them.
 
-    The seen hashes live in the state store, so a batch costs its own size and never scans the table.
+    Every line is an article of its own, unless another source has already stored its address.
     """
-    unseen = hashed_posts(inbox.read(store.spark, "tweets")).dropDuplicates(["content_hash"])
-    inbox.append_to(store, POSTS, with_provenance(unseen, source))
-    return store.read(POSTS)
 
+    def add_lines(target: Store, lines: DataFrame) -> None:
+        new = target.not_stored(ARTICLES, lines.withColumn("article_key", article_key(source)), ["article_key"])
+        if target.has(ARTICLES):
+            new = new.join(target.read(ARTICLES).where(F.col("source") != source), "url", "left_anti")
+        store_articles(target, new, source)
+        process_new_articles(target, lexicon)
 
-def stream_articles(store: Store, inbox: Inbox, lexicon: DataFrame) -> DataFrame:
-    """Clean and lemmatise archive lines as they arrive."""
-    articles = archive_articles(inbox.read(store.spark, "news_articles"))
-    inbox.append_to(store, PROCESSED_ARTICLES, preprocess_articles(articles, lexicon))
-    return store.read(PROCESSED_ARTICLES)
+    inbox.merge_into(store, ARTICLES, archive_articles(inbox.read(store.spark, "news_articles")), add_lines)
+    return processed_articles(store)
 
 
 def stream_sentiment(
@@ -43,13 +48,11 @@ def stream_sentiment(
 ) -> DataFrame:
     """Score arriving posts with the saved sentiment model; those below the threshold are 'uncertain'."""
     model = TextClassifier.load(store, sentiment.TASK, model_name)
+
+    def scores(posts: DataFrame) -> DataFrame:
+        labels = F.col("predicted").alias("best_label"), confident_label(threshold).alias("label")
+        return sentiment.with_sentiment(posts, model, lexicon).select("tweet_id", "topic", *labels, "confidence")
+
     acceptable = inbox.read(store.spark, "tweets").where(sentiment.reject_reason(F.col("text")).isNull())
-    scores = sentiment.with_sentiment(acceptable, model, lexicon).select(
-        "tweet_id",
-        "topic",
-        F.col("predicted").alias("best_label"),
-        confident_label(threshold).alias("label"),
-        "confidence",
-    )
-    inbox.append_to(store, SENTIMENT_SCORES, scores)
+    inbox.append_to(store, SENTIMENT_SCORES, acceptable, scores)
     return store.read(SENTIMENT_SCORES)

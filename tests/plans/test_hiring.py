@@ -3,9 +3,9 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from signalmill.operators.execution import small_table
-from signalmill.plans.hiring import demand, expected_sql, postings, queries, skills
+from signalmill.plans.hiring import demand, expected_sql, postings, queries, refresh, skills
 from signalmill.sources.tables import SCHEMAS
-from tests.compare import assert_matches_sql, assert_rows, each_query
+from tests.compare import assert_matches_sql, assert_rows, each_query, expected_result
 
 
 @each_query(
@@ -33,7 +33,8 @@ def test_extracted_skills_match_their_sql_and_quote_the_posting(spark, data_dir,
 
 
 def test_skills_match_whole_names_independently(table):
-    found = skills.posting_skills(table("job_postings").where("sighting_id = -1"), table("skill_taxonomy"))
+    posting = postings.current_postings(table("job_postings").where("sighting_id = -1"))
+    found = skills.posting_skills(posting, table("skill_taxonomy"))
     assert_rows(found.select("skill_name", "frequency_mentioned"), [("Zed", 8), ("Zed++", 4)])
 
 
@@ -54,4 +55,24 @@ def test_a_changed_posting_is_extracted_again_and_leaves_its_old_trend(spark, st
     demand.update_trends(store)
     assert (scrape(1, "a late, older sighting"), scrape(3, "Zed++")) == (0, 1)
     monthly = demand.update_trends(store).where("period = 'monthly'").select("skill_id", "period_start", "job_count")
-    assert_rows(monthly, [(-1, date(2025, 7, 1), 0), (-2, date(2025, 7, 1), 1)])
+    assert_rows(monthly, [(-2, date(2025, 7, 1), 1)])
+    assert_rows(store.read(skills.POSTING_SKILLS).select("sighting_id", "skill_id"), [(3, -2)])
+    assert scrape(4, "nothing") == 1
+    assert store.read(skills.POSTING_SKILLS).isEmpty() and demand.update_trends(store).isEmpty()
+
+
+def test_overlapping_and_late_deliveries_give_the_tables_of_a_single_one(store, table, data_dir):
+    for delivered in ("sighting_id < 40", "sighting_id >= 70", "sighting_id BETWEEN 20 AND 80"):
+        totals = refresh.refresh_job_market(store, table("job_postings").where(delivered), table("skill_taxonomy"))
+    expected = {
+        "postings": expected_sql.CURRENT_POSTINGS,
+        "companies": expected_sql.COMPANIES,
+        "posting_skills": expected_sql.POSTING_SKILLS,
+        "tags": expected_sql.TAGS,
+        "trends": expected_sql.SKILL_TRENDS,
+    }
+    for name, row_count, _ in totals.collect():
+        columns, rows = expected_result(expected.pop(name), data_dir)
+        assert_rows(store.read(refresh.CONTROL_TOTALS[name][0]).select(columns), rows)
+        assert row_count == len(rows)
+    assert not expected

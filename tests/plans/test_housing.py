@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 
 from signalmill.models.catalog import ModelSpec
-from signalmill.plans.housing import errors, expected_sql, exploration, features, ingest, model, queries
+from signalmill.plans.housing import audit, errors, expected_sql, exploration, features, ingest, model, queries
 from signalmill.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_rows, column_values, each_query
 
@@ -41,6 +41,14 @@ def test_ingesting_a_file_twice_stores_typed_rows_once(store, csv_dir, data_dir)
     assert codes.where("value = 'Edge'").first().code == stored.state_encoded
 
 
+def test_a_grown_file_adds_only_its_new_listings_although_the_medians_move(store, table):
+    listings = table("property_listings")
+    first, second = (ingest.store_properties(store, rows) for rows in (listings.where("listing_id < 150"), listings))
+    stored = column_values(store.read(ingest.PROPERTIES), "listing_id")
+    assert len(set(stored)) == len(stored) == first["inserted"] + second["inserted"]
+    assert set(stored) >= set(column_values(ingest.clean_listings(listings), "listing_id"))
+
+
 def test_a_sample_is_numbered_by_listing(table):
     listings = table("property_listings")
     sample = exploration.sample_listings(listings, size=10).orderBy("listing_id")
@@ -67,6 +75,11 @@ def test_price_models_are_registered_and_predict_after_loading(spark, store, lea
     quality = errors.error_metrics(model.predict_prices(store, "random_forest")).first()
     assert quality.prediction_count == best.test_samples + best.training_samples and quality.r2 > 0.6
 
+    with pytest.raises(FileNotFoundError, match="no predictions of 'ridge'"):
+        audit.accuracy_by_state(store, "ridge")
+    *_, latest = (model.predict_prices(store, "ridge") for _ in range(2))
+    assert_rows(audit.accuracy_by_state(store, "ridge").drop("model_name"), errors.most_accurate_states(latest))
+
 
 def test_predicting_without_a_model_fails_clearly(store):
     with pytest.raises(FileNotFoundError, match="housing/models/lasso"):

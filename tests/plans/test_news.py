@@ -3,9 +3,11 @@ from datetime import datetime
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from signalmill.models import text
-from signalmill.plans.news import duplicates, expected_sql, ingest, preprocess, queries, terms, topics
+from signalmill.models.catalog import ModelSpec
+from signalmill.plans.news import duplicates, expected_sql, ingest, preprocess, queries, refresh, terms, topics
 from signalmill.sources.store import Store
 from signalmill.sources.tables import SCHEMAS
 from tests.compare import assert_matches_sql, assert_rows, column_values, each_query, expected_result
@@ -34,6 +36,16 @@ def test_loading_an_archive_twice_stores_each_address_once(store, csv_dir, data_
     assert_matches_sql(stored, expected_sql.ARCHIVE_ARTICLES, data_dir)
 
 
+def test_archive_and_pages_share_one_table_although_their_ids_overlap(spark, data_dir):
+    corpus = queries.news_corpus_refresh(spark, data_dir)
+    texts = ["processed_text", "token_count", "category"]
+    archive, pages = (corpus.where(f"source = '{name}'").select("source_id", *texts) for name in ("archive", "pages"))
+    assert_rows(archive, queries.news_preprocess(spark, data_dir).select("article_id", *texts))
+    assert_rows(pages, queries.news_page_refresh(spark, data_dir).select("page_id", *texts))
+    keys, urls, ids = corpus.agg(*map(F.count_distinct, ["article_key", "url", "source_id"])).first()
+    assert corpus.count() == keys == urls > ids
+
+
 class TestPages:
     """The pages and their addresses are made up."""
 
@@ -64,11 +76,19 @@ class TestPages:
         first = (1, "http://velquill.example/Arts/1", self.article("One"))
         ingest.ingest_pages(store, pages(first))
         later = pages((2, "http://moved.example", self.article("One")), (3, "http://b.example", self.article("Two")))
-        assert preprocess.refresh_from_pages(store, later, table("lexicon")) == {"stored": 1, "processed": 2}
-        assert preprocess.refresh_from_pages(store, later, table("lexicon")) == {"stored": 0, "processed": 0}
-        assert_rows(store.read(preprocess.PROCESSED).select("article_id", "category"), [(1, "arts"), (3, "other")])
-        with pytest.raises(ValueError, match="reuse ids"):
-            ingest.ingest_pages(store, pages((1, "http://c.example", self.article("Three"))))
+        reports = [refresh.refresh_corpus(store, table("lexicon"), pages=later) for _ in range(2)]
+        assert [(report["pages"]["stored"], report["processed"]) for report in reports] == [(1, 2), (0, 0)]
+        reused_id = pages((1, "http://c.example", self.article("Three")), (2, "http://b.example", self.article("Four")))
+        refresh.refresh_corpus(store, table("lexicon"), pages=reused_id)
+        stored = preprocess.processed_articles(store).select("article_id", "source_id", "title", "category")
+        assert_rows(stored, [(1, 1, "One", "arts"), (3, 3, "Two", "other"), (4, 1, "Three", "other")])
+
+    def test_pages_with_a_stored_address_are_not_parsed(self, store, pages, monkeypatch):
+        fetched = pages((1, "http://a.example", self.article("One")))
+        ingest.ingest_pages(store, fetched)
+        parse = ingest.page_article
+        monkeypatch.setattr(ingest, "page_article", lambda html: parse(F.raise_error(html).cast("string")))
+        assert ingest.ingest_pages(store, fetched) == {"read": 1, "stored": 0, "dropped": 1}
 
     def test_links_are_resolved_checked_and_marked(self, pages):
         hrefs = ["/a", "/a", "https://a.example:8/a", "/b c", "b", "mailto:x", "http://b.example/?x=1&amp;y"]
@@ -99,7 +119,10 @@ class TestLearning:
     def test_reprints_match_a_full_comparison_and_are_not_learned(self, store, processed, lexicon, learning_dir):
         store.append(preprocess.PROCESSED, processed)
         terms.build_vocabulary(store, lexicon)
-        flags = duplicates.flag_near_duplicates(store)
+        for arrived in (processed.where("article_id < 400"), processed):
+            store.replace(preprocess.PROCESSED, arrived)
+            flags = duplicates.flag_near_duplicates(store)
+        assert len(store.folders(duplicates.DUPLICATE_FLAGS)) == 2
         earliest = "article_id, min(earlier_id), arg_min(similarity, earlier_id)"
         _, expected = expected_result(f"SELECT {earliest} FROM ({expected_sql.SIMILAR_PAIRS}) GROUP BY 1", learning_dir)
         assert expected and flags.count() == processed.count()
@@ -139,6 +162,17 @@ class TestLearning:
         for row in rows:
             assert row.predicted_topic == (row.best_topic if row.confidence_score >= 0.5 else "uncertain")
 
+    def test_a_retrained_forest_classifies_every_article_anew(self, store, processed, lexicon):
+        store.append(preprocess.PROCESSED, processed)
+
+        def confidences(trees: int) -> list[float]:
+            forest = ModelSpec("random_forest", {"trees": trees, "depth": 4})
+            topics.train_topic_models(store, lexicon, replace(topics.DEFAULT_OPTIONS, models=[forest]))
+            return column_values(topics.classify_articles(store).orderBy("article_id"), "confidence_score")
+
+        first, second = confidences(1), confidences(5)
+        assert len(first) == len(second) == processed.count() and first != second
+
     def test_positive_coefficients_belong_to_terms_typical_of_the_topic(self, trained):
         articles = topics.labelled_articles(trained[0]).toPandas()
         leading = topics.topic_terms(trained[0], count=5).collect()

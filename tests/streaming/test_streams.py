@@ -5,9 +5,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from signalmill.operators.execution import small_table
+from signalmill.operators.lexicon import MAX_SHIPPED_WORDS
 from signalmill.plans.hiring import expected_sql as hiring_sql
 from signalmill.plans.news import expected_sql as news_sql
+from signalmill.plans.news.preprocess import PROCESSED
 from signalmill.plans.posts import expected_sql as posts_sql
+from signalmill.plans.posts import ingest as posts
 from signalmill.plans.posts import sentiment
 from signalmill.plans.posts.queries import store_with_sentiment_model
 from signalmill.sources.store import Store
@@ -40,15 +43,35 @@ def with_restart(table, tmp_path, monkeypatch):
 
 
 def test_each_content_is_stored_once(store, with_restart, data_dir):
-    posts = with_restart("tweets", lambda inbox: texts.stream_posts(store, inbox))
-    assert_matches_sql(posts.select("content_hash"), f"SELECT content_hash FROM ({posts_sql.UNIQUE_POSTS})", data_dir)
+    stored = with_restart("tweets", lambda inbox: texts.stream_posts(store, inbox))
+    assert_matches_sql(stored.select("content_hash"), f"SELECT content_hash FROM ({posts_sql.UNIQUE_POSTS})", data_dir)
     columns, candidates = expected_result(posts_sql.HASHED_POSTS, data_dir)
-    assert set(map(tuple, posts.select(columns).collect())) <= set(candidates)
+    assert set(map(tuple, stored.select(columns).collect())) <= set(candidates)
 
 
 def test_each_article_is_processed_once(store, with_restart, table, data_dir):
     articles = with_restart("news_articles", lambda inbox: texts.stream_articles(store, inbox, table("lexicon")))
-    assert_matches_sql(articles, news_sql.PROCESSED_ARCHIVE_LINES, data_dir)
+    lines = articles.withColumn("article_id", articles.source_id).select(store.read(PROCESSED).columns)
+    assert_matches_sql(lines, news_sql.PROCESSED_ARCHIVE_LINES, data_dir)
+
+
+def test_streamed_posts_are_checked_against_loaded_ones_and_reach_the_batch_jobs(store, table, tmp_path):
+    tweets = table("tweets")
+    loaded = posts.store_posts(store, tweets.where("tweet_id < 120")).count()
+    posts.process_new_posts(store, table("lexicon"))
+    tweets.where("tweet_id >= 80").write.parquet(str(tmp_path / "in"))
+    total = texts.stream_posts(store, Inbox(str(tmp_path / "in"))).count()
+    assert total == posts.unique_posts(tweets).count() > loaded
+    assert posts.process_new_posts(store, table("lexicon"))["processed"] == total - loaded
+
+
+def test_a_stream_runs_with_a_lexicon_too_large_to_ship(spark, store, table, tmp_path, data_dir):
+    filler = spark.range(MAX_SHIPPED_WORDS + 1).selectExpr("string(id) AS word", "'unused' AS lemma")
+    lexicon = table("lexicon").unionByName(filler, allowMissingColumns=True)
+    table("news_articles").write.parquet(str(tmp_path / "in"))
+    articles = texts.stream_articles(store, Inbox(str(tmp_path / "in")), lexicon)
+    sql = f"SELECT article_id AS source_id, processed_text FROM ({news_sql.PROCESSED_ARCHIVE_LINES})"
+    assert_matches_sql(articles.select("source_id", "processed_text"), sql, data_dir)
 
 
 def test_late_and_repeated_events_count_once(store, with_restart, data_dir):
@@ -59,12 +82,13 @@ def test_late_and_repeated_events_count_once(store, with_restart, data_dir):
 
 
 @pytest.mark.parametrize(("max_lateness", "counted"), [(None, 4), ("10 days", 3)])
-def test_only_a_lateness_bound_drops_late_events(spark, store, tmp_path, max_lateness, counted):
+def test_only_a_lateness_bound_drops_late_events(spark, store, tmp_path, caplog, max_lateness, counted):
     for ages in ([0], [1], [5, 20]):
         events = ({"event_id": str(age), "customer_id": "c", "event_time": days_ago(age)} for age in ages)
         small_table(spark, events, SCHEMAS["usage_events"]).coalesce(1).write.parquet(str(tmp_path / "in"), "append")
     windows = usage.stream_usage(store, Inbox(str(tmp_path / "in"), files_per_batch=1), NOW, max_lateness)
     assert windows.first().usage_count_30d == counted
+    assert ("ignored 1 rows" in caplog.text) == bool(max_lateness)
 
 
 def test_the_newest_sighting_wins_in_any_batch(store, with_restart, data_dir):
