@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # A key is hot if it holds more than one in this many rows, so fewer than this many keys can be hot.
 HOT_KEY_RATIO = 4096
+MIN_HOT_ROWS = 256
 
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -19,7 +20,10 @@ def hot_key_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     """
     keys = list(on)
     sizes = rows.groupBy(*(F.col(key).alias(f"_hot_{key}") for key in keys)).count()
-    hot = F.broadcast(sizes.where(F.col("count") * HOT_KEY_RATIO > rows.count()).drop("count"))
+    large = sizes.where(F.col("count") > max(rows.count() / HOT_KEY_RATIO, MIN_HOT_ROWS))
+    if not large.count():
+        return rows.join(lookup, keys, how)
+    hot = F.broadcast(large.drop("count"))
     is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
     hot_lookup = F.broadcast(lookup.join(hot, is_hot, "left_semi"))
     answered = rows.join(hot, is_hot, "left_semi").join(hot_lookup, keys, how)
