@@ -41,7 +41,8 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts are equal, and a null id comes last.
     """
-    decisions = DigestIndex(spark, scratch_folder(spark).path).deduplicate(docs, delivery="documents")
+    with DigestIndex(spark, scratch_folder(spark).path) as index:
+        decisions = index.deduplicate(docs, delivery="documents")
     return keep_documents(docs, decisions.where("kept"))
 
 

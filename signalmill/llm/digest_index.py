@@ -47,6 +47,13 @@ class DigestIndex:
         )
         spark.catalog.recoverPartitions(self._table)
 
+    def __enter__(self) -> "DigestIndex":
+        return self
+
+    def __exit__(self, *_) -> None:
+        """Take the table out of the catalog again. Its files, and decisions already made, stay."""
+        self._spark.sql(f"DROP TABLE IF EXISTS {self._table}")
+
     def entries(self) -> DataFrame:
         """Each ``digest`` with the ``keep_id`` and ``delivery`` that brought it. Later appends do not show."""
         return self._spark.table(self._table).where(F.col("part").isin(self._parts(_COMPLETE))).drop("part")

@@ -73,8 +73,8 @@ def token_file_contents(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver all documents to a new digest index, and tell for each which copy of its text stays."""
-    index = DigestIndex(spark, scratch_folder(spark).path)
-    decisions = index.deduplicate(read_table(spark, data_dir, "documents"), delivery="documents")
+    with DigestIndex(spark, scratch_folder(spark).path) as index:
+        decisions = index.deduplicate(read_table(spark, data_dir, "documents"), delivery="documents")
     return decisions.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 

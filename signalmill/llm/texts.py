@@ -17,15 +17,19 @@ Tool = TypeVar("Tool")
 SLICE_BYTES = 4 << 20
 
 
+def whole_text(text: Column) -> Column:
+    """A null text as an empty one, and bytes that are no UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, a null text as an empty one, so that no other column can clash."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
+    """Only ``doc_id`` and ``text``, so that no other column can clash with an operator's own."""
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text(F.col("text")).alias("text"))
 
 
 def document_key() -> Column:
     """What tells rows apart even if ``doc_id`` is null or used twice. Repeated rows share their key."""
-    text_hash = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    text_hash = F.xxhash64(whole_text(F.col("text")))
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash.alias("text_hash"))
 
 
@@ -71,7 +75,7 @@ def map_texts(text: Column, work: Callable[[pa.StringArray], pa.Array], result_t
             for rows in bounded_slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
                 yield work(texts[rows].cast(pa.string()))
 
-    return F.arrow_udf(each_slice, result_type)(F.coalesce(text.cast("string"), F.lit("")))
+    return F.arrow_udf(each_slice, result_type)(whole_text(text))
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

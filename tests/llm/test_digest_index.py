@@ -40,9 +40,8 @@ def test_deliveries_are_checked_against_all_earlier_ones_and_can_be_repeated(spa
     second = documents(spark, [(0, "o l d"), (2, "also old"), (3, "new"), (4, "new")])
     of_second = [(0, 1, 1, False), (2, 2, 1, False), (3, 3, 2, True), (4, 3, 2, False)]
     assert open_index().deduplicate(no_docs, "nothing").collect() == []
-    open_index().deduplicate(first, "first")
-    for table in spark.catalog.listTables(pattern="digest_index_*"):
-        spark.sql(f"DROP TABLE {table.name}")
+    with open_index() as index:
+        index.deduplicate(first, "first")
 
     reopened = open_index(buckets=7)
     assert reopened.buckets == 3

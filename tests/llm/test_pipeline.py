@@ -48,6 +48,13 @@ def test_every_odd_row_is_packed(spark):
     assert_rows(sequences.where("start = 0").select("doc_id"), [row[:1] for row in ROWS])
 
 
+def test_bytes_that_are_no_utf8_count_as_replacement_characters(spark):
+    # The first text is deliberately corrupted for the test.
+    docs = spark.sql("SELECT * FROM VALUES (1L, string(X'61FF')), (2L, 'a\ufffd') AS docs (doc_id, text)")
+    sequences = corpus_pipeline.pack_sequences(spark, corpus_pipeline.mask_secrets(spark, docs, "unused"), "unused")
+    assert_rows(*(sequences.where(f"doc_id = {doc_id}").select("start", "ids_crc32") for doc_id in (1, 2)))
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_an_empty_table_stays_empty(spark, stage):
     assert stage(spark, documents(spark, [], COLUMNS), "unused").collect() == []
