@@ -27,7 +27,7 @@ _DESCRIPTION = "classifier.json"
 _OWN_PROBABILITIES = ("logistic_regression", "random_forest")
 
 
-def class_sizes(rows: DataFrame, max_classes: int) -> dict[str, int]:
+def class_sizes(rows: DataFrame, max_classes: int = ModelSpec.max_classes) -> dict[str, int]:
     """The number of rows with each label, in code-point order."""
     return dict(sorted(collect_bounded(rows.groupBy("label").count(), max_classes, "classes; raise max_classes")))
 
