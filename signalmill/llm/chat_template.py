@@ -41,22 +41,24 @@ class ChatTemplate:
     def unescape(self, text: Column) -> Column:
         return F.regexp_replace(text, self._opener_pattern() + r"\\", "$1")
 
-    def format(self, turns: DataFrame, by: Sequence[str]) -> DataFrame:
+    def format(self, turns: DataFrame, by: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
         """One row per conversation ``by``, from its turns' distinct ``position``, ``role`` and ``text``.
 
         It holds ``formatted`` and ``loss_spans``: the (``start``, ``end``) of each text of the trained role,
-        in code points from 0 with the end exclusive. A null role or text counts as empty.
+        in code points from 0 with the end exclusive. A null role or text counts as empty. The ``carried``
+        columns, equal in all turns of a conversation, are passed on.
         """
         role, text = (F.coalesce(F.col(column).cast("string"), F.lit("")) for column in ("role", "text"))
-        escaped = turns.select(*by, "position", role.alias("role"), self.escape(text).alias("text"))
+        escaped = turns.select(*by, *carried, "position", role.alias("role"), self.escape(text).alias("text"))
         parts = F.lit(self.turn_start), self.escape(F.col("role")), F.lit(self.text_start), "text", F.lit(self.turn_end)
         end = F.sum(F.length("turn")).over(Window.partitionBy(*by).orderBy("position")) - len(self.turn_end)
         span = F.struct((end - F.length("text")).cast("int").alias("start"), end.cast("int").alias("end"))
+        ordered = F.sort_array(F.collect_list(F.struct("position", "turn", "span")))
         return (
             escaped.withColumn("turn", F.concat(*parts))
             .withColumn("span", F.when(F.col("role") == self.trained_role, span))
             .groupBy(*by)
-            .agg(F.sort_array(F.collect_list(F.struct("position", "turn", "span"))).alias("turns"))
+            .agg(*(F.first(column).alias(column) for column in carried), ordered.alias("turns"))
             .withColumns({"formatted": F.array_join("turns.turn", ""), "loss_spans": F.array_compact("turns.span")})
             .drop("turns")
         )

@@ -12,7 +12,7 @@ from signalmill.operators.execution import materialize, union_all
 from signalmill.operators.joins import hot_key_join
 from signalmill.operators.ordering import first_per_group, top_k
 
-_BRANCH = ["conv_id", "branch", "score"]
+_BRANCH = ["conv_id", "branch"]
 
 
 def format_reply_trees(messages: DataFrame, branches: int = 1, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -36,8 +36,8 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, template: ChatTem
     )
     preferred = [F.desc("total"), "above"]
     steps = best_paths(first_per_group(rows.drop("role", "text"), ["node"], preferred), branches)
-    texts = first_per_group(rows, ["node"], [*preferred, "role", "text"])
-    return template.format(steps.join(texts, "node"), _BRANCH)
+    texts = first_per_group(_keyed_like(rows, steps, "node"), ["node"], [*preferred, "role", "text"])
+    return template.format(steps.join(texts, "node"), _BRANCH, ["score"])
 
 
 def format_threads(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -60,8 +60,9 @@ def format_threads(turns: DataFrame, template: ChatTemplate = ChatTemplate()) ->
             "content",
         )
     )
-    steps = best_paths(links, 1).join(links, "node").join(rows.dropDuplicates(["content"]), "content")
-    return template.format(steps.withColumn("role", F.col("content.role")), _BRANCH)
+    texts = _keyed_like(rows, links, "content").dropDuplicates(["content"])
+    steps = best_paths(links, 1).join(links, "node").join(texts, "content")
+    return template.format(steps.withColumn("role", F.col("content.role")), _BRANCH, ["score"])
 
 
 def best_paths(links: DataFrame, branches: int) -> DataFrame:
@@ -79,7 +80,7 @@ def best_paths(links: DataFrame, branches: int) -> DataFrame:
     for level, jump in reversed(list(enumerate(jumps))):
         here = F.struct("node", "position")
         higher = F.struct(F.col("above").alias("node"), (F.col("position") - 2**level).alias("position"))
-        both = steps.join(jump, "node", "left").select(*_BRANCH, F.inline(F.array(here, higher)))
+        both = steps.join(jump, "node", "left").select(*_BRANCH, "score", F.inline(F.array(here, higher)))
         steps = both.where(F.col("position") > 0)
     return steps
 
@@ -105,6 +106,11 @@ def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         state, climbing_before = materialize(joined), climbing_now
 
 
+def _keyed_like(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """A stored key has nullable fields. Left to a join, the conversion would shuffle the texts once more."""
+    return rows.withColumn(key, F.col(key).cast(stored.schema[key].dataType))
+
+
 def _node(message_id: Column) -> Column:
     """A struct compares equal even where its fields are null."""
     return F.struct("conv_id", message_id.alias("message_id"))
