@@ -5,6 +5,7 @@ integers, which ``numpy.frombuffer(value, "<u4")`` reads.
 """
 
 import os
+import re
 import string
 from collections.abc import Callable
 
@@ -20,9 +21,12 @@ from signalmill.sources.location import Location
 # The first UTF-8 bytes of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
+# The letters of the Latin, Greek and Cyrillic blocks, none of which combines with a neighbouring letter.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+
 # Text on which a tokenizer that looks across white space or punctuation gives other ids word by word.
 _PROBES = [
-    "In the end it's 2024, isn't it?\n\nWe'll see:  \tone of the\r\nthree café\u00a0 tables (12.5%).\nDone. ",
+    "In the end it's 2024, isn't it?\n\nWe'll see:  \tone of the\r\nthree Cafés\u00a0 in McÄrger (12.5%).\nDone. ",
     *(f"a{mark}b is{mark} {mark}s{mark}{mark}\nc" for mark in string.punctuation),
 ]
 
@@ -45,9 +49,13 @@ class DocumentTokenizer:
         self._marks = _byte_set(string.punctuation.encode()) & outside_added
         self._letters = _byte_set(string.ascii_letters.encode())
         self._visible = ~_byte_set(bytes(range(ord(" ") + 1)) + _WIDE_SPACE_LEADS)
-        self._cache = SegmentCache(self._word_starts, self._library_ids)
+        letters = {c: self._spelled(f"a{c}")[1:] for c in _PLAIN_LETTERS if self._spelled(f"a{c}").startswith("a")}
+        self._spelling = str.maketrans({**letters, " ": self._spelled(" a")[:-1]})
+        self._plain_word = re.compile(f" ?[a{''.join(letters)}]+")
+        self._cache = SegmentCache(self._word_starts, self._word_ids)
         probes = [*_PROBES, *(f"a{token}b  {token} c" for token in added)]
-        if self._cache.encode(pa.array(probes)).to_pylist() != self._library_ids(probes):
+        self.by_words = self._cache.encode(pa.array(probes)).to_pylist() == self._library_ids(probes)
+        if not self.by_words:
             self._cache = SegmentCache(lambda data: np.zeros(len(data), bool), self._library_ids)
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,6 +71,21 @@ class DocumentTokenizer:
         starts[1:] |= self._letters[data[:-1]] & self._marks[data[1:]]
         return starts
 
+    def _word_ids(self, words: list[str]) -> list[list[int]]:
+        """A word of plain letters needs no splitting, so it goes straight to the model, which is much faster."""
+        tokenize, is_plain = self._tokenizer.model.tokenize, list(map(self._plain_word.fullmatch, words))
+        others = iter(self._library_ids([word for word, plain in zip(words, is_plain) if not plain]))
+        return [
+            [token.id for token in tokenize(word.translate(self._spelling))] if plain else next(others)
+            for word, plain in zip(words, is_plain)
+        ]
+
+    def _spelled(self, text: str) -> str:
+        """The text as the model gets it, or "" if the tokenizer splits it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        parts = splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text) if splitter else []
+        return parts[0][0] if len(parts) == 1 else ""
+
     def _library_ids(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 

@@ -35,6 +35,8 @@ def encoded(tokenizer: DocumentTokenizer, texts: list[str]) -> tuple[list[int],
 def test_word_by_word_gives_the_ids_of_the_whole_text(name, special_as_text):
     library, tokenizer = Tokenizer.from_str(definition(name)), DocumentTokenizer(definition(name), 9, special_as_text)
     library.encode_special_tokens = special_as_text
+    every_letter = [" ".join(f"{character}x{character}{character}" for character in map(chr, range(0x600)))]
+    assert tokenizer.by_words and encoded(tokenizer, every_letter) == expected(library, every_letter)
 
     @given(TEXTS)
     @settings(max_examples=400, deadline=None, database=None)
