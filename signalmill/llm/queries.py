@@ -17,12 +17,11 @@ from signalmill.llm.reply_trees import format_threads
 from signalmill.llm.secret_scan import BASE_RULES, secret_spans
 from signalmill.llm.sentence_pieces import PieceCodec
 from signalmill.llm.simhash import near_duplicate_groups
-from signalmill.llm.texts import ids_and_texts
 from signalmill.llm.token_files import read_token_files, write_token_files
 from signalmill.llm.tokenizing import shared_tokenizer
 from signalmill.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, label_by_rules, train_url_model
 from signalmill.llm.vector_search import quantize, top_inner_products
-from signalmill.operators.execution import computed_once, spread
+from signalmill.operators.execution import spread
 from signalmill.session import scratch_folder
 from signalmill.sources.tables import read_table
 
@@ -57,10 +56,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     codec = PieceCodec(spark, tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
-    docs = ids_and_texts(spread(read_table(spark, data_dir, "documents")))
-    encoded = computed_once(docs.withColumn("ids", codec.encode(F.col("text"))))
-    round_trip = (codec.decode(F.col("ids")) == F.col("text")).alias("round_trip")
-    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", round_trip)
+    docs = spread(read_table(spark, data_dir, "documents"))
+    encoded = docs.withColumn("encoded", codec.encode_checked(F.col("text")))
+    return encoded.select("doc_id", F.size("encoded.ids").cast("bigint").alias("n_tokens"), "encoded.*")
 
 
 def token_file_contents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -41,6 +41,16 @@ class PieceCodec:
         model = self._model
         return map_texts(text, lambda texts: model().encode(texts), "array<int>")
 
+    def encode_checked(self, text: Column) -> Column:
+        """A struct of the ``ids`` and ``round_trip``: whether they decode to the text. One worker does both."""
+        model = self._model
+
+        def there_and_back(texts: pa.StringArray) -> pa.StructArray:
+            ids = model().encode(texts)
+            return pa.StructArray.from_arrays([ids, pc.equal(model().decode(ids), texts)], ["ids", "round_trip"])
+
+        return map_texts(text, there_and_back, "struct<ids: array<int>, round_trip: boolean>")
+
     def decode(self, ids: Column) -> Column:
         """The normalised text that the ids stand for; the space mark U+2581 comes back as a space.
 
