@@ -54,7 +54,7 @@ def skill_mentions(postings: DataFrame, taxonomy: DataFrame) -> DataFrame:
 def posting_skills(postings: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """One row per posting and skill that it names, with how often and the first mention's snippet."""
     mentions = skill_mentions(postings.select("posting_key", "sighting_id", "description"), taxonomy)
-    return mentions.groupBy("posting_key", "sighting_id", "skill_id", "skill_name").agg(
+    return mentions.groupBy("sighting_id", "skill_id", "skill_name", "posting_key").agg(
         F.count_distinct("place").cast("int").alias("frequency_mentioned"),
         F.min_by("snippet", "place").alias("context_snippet"),
     )

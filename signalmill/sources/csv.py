@@ -17,6 +17,9 @@ _DIALECT = {
 # (Unicode noncharacters), only the absent field is null.
 _UNUSED_NULL_MARKER = chr(0xFDD0) + chr(0xFDD1)
 
+# Spark does not split an input this small anyway.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: str, multiline: bool | None = None, check_header: bool = True
@@ -27,10 +30,9 @@ def read_csv(
     among many tasks unless their fields hold line breaks; such inputs should come as many files. Unless
     ``multiline`` says whether they do, a parallel scan looks for a line with an open quote.
     """
-    Location(spark, path).require("CSV input")
+    location = Location(spark, path).require("CSV input")
     if multiline is None:
-        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-        multiline = spark.read.text(path).where(quotes % 2 == 1).limit(1).count() > 0
+        multiline = location.size() <= _SMALLEST_SPLIT_BYTES or _has_open_quote(spark.read.text(path))
     declared = StructType.fromDDL(schema)
     # Data frame libraries write the whole numbers of a column with gaps as '12.0'.
     whole = {field.name: field.dataType for field in declared if isinstance(field.dataType, IntegralType)}
@@ -43,3 +45,8 @@ def read_csv(
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of files that ``read_csv`` reads back unchanged."""
     rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
+
+
+def _has_open_quote(lines: DataFrame) -> bool:
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.where(quotes % 2 == 1).limit(1).count() > 0

@@ -23,12 +23,13 @@ def test_an_unreadable_value_becomes_null(spark, tmp_path, multiline):
     assert_rows(rows, [(1, "a"), (None, "b"), (30, "c"), (None, "d")])
 
 
-def test_one_large_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "16k"})
-    (tmp_path / "rows.csv").write_text("id,name\n" + "".join(f'{number},"a, ""b"""\n' for number in range(10_000)))
+@pytest.mark.parametrize(("last_name", "tasks"), [("a, b", 3), ("a\nb", 1)])
+def test_one_large_file_is_read_by_many_tasks_unless_a_field_holds_a_line_break(spark, tmp_path, last_name, tasks):
+    names = ["long, " * 100] * 15_000 + [last_name]
+    (tmp_path / "rows.csv").write_text("id,name\n" + "".join(f'{at},"{name}"\n' for at, name in enumerate(names)))
     rows = read_csv(spark, str(tmp_path / "rows.csv"), "id int, name string")
-    assert rows.rdd.getNumPartitions() > 5
-    assert_rows(rows, [(number, 'a, "b"') for number in range(10_000)])
+    assert rows.rdd.getNumPartitions() == tasks
+    assert_rows(rows, enumerate(names))
 
 
 def test_columns_in_another_order_are_refused(spark, tmp_path):
