@@ -54,4 +54,5 @@ class SegmentCache:
         ids = self._ids.take(entries)
         if self._segments.nbytes + self._ids.nbytes > self._max_bytes:
             self._segments, self._ids = distinct, ids
+        pa.default_memory_pool().release_unused()
         return ids

@@ -1,5 +1,6 @@
 """What the corpus operators share: their view of documents, and texts as Arrow slices of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import TypeVar
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 Tool = TypeVar("Tool")
 
 # Vectorised work needs several times its input as memory, so a task takes this much text at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def whole_text(text: Column) -> Column:
@@ -48,6 +49,8 @@ def per_worker(spark: SparkSession, build: Callable[[], Tool]) -> Callable[[], T
     def tool() -> Tool:
         slot = shared.value
         if "tool" not in slot:
+            # The tool of an earlier job refers to itself, so only a collection frees its memory.
+            gc.collect()
             slot["tool"] = cloudpickle.loads(slot["build"])()
         return slot["tool"]
 
