@@ -14,8 +14,10 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalmill.functions.arrays import using
 from signalmill.llm.texts import char_ngrams
 from signalmill.operators.execution import materialize
+from signalmill.operators.sampling import random_share, shuffled
 
 ALLOW, BLOCK = "allow", "block"
 NGRAM_SIZES = (3, 4, 5)
@@ -48,10 +50,16 @@ class UrlModel:
     weights: Sequence[float] = (0.0,)
 
     def block_probability(self, host: Column, path: Column) -> Column:
-        weights = F.split(F.lit(",".join(map(repr, self.weights))), ",").cast("array<double>")
-        # This is the slot that HashingTF gives a 64-bit term.
-        terms = F.transform(_ngram_hashes(host, path), lambda term: weights[F.pmod(F.hash(term), len(self.weights))])
-        return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)))
+        def log_odds(weights: Column) -> Column:
+            # The hash picks the slot that HashingTF gives a 64-bit term.
+            return F.aggregate(
+                _ngram_hashes(host, path),
+                F.lit(self.intercept),
+                lambda total, term: total + weights[F.pmod(F.hash(term), len(self.weights))],
+            )
+
+        constant = F.split(F.lit(",".join(map(repr, self.weights))), ",").cast("array<double>")
+        return 1 / (1 + F.exp(-using(constant, log_odds)))
 
 
 def url_host(url: Column) -> Column:
@@ -78,8 +86,10 @@ def train_url_model(
     Repeated rows count once and rows with a null teach nothing. Without both classes the model is constant:
     it blocks only if all of its examples, at least one, are blocked.
     """
-    distinct = labelled.select(F.col("url").cast("string"), F.col("blocked").cast("boolean")).dropna().distinct()
-    sample = distinct.orderBy(F.xxhash64("url"), "url", "blocked").limit(max_rows)
+    rows = labelled.select(F.col("url").cast("string"), F.col("blocked").cast("boolean")).dropna()
+    # A coarse draw comes first, so that only about twice the sample is shuffled and sorted.
+    drawn = random_share(rows, "url", 2 * max_rows / max(rows.agg(F.approx_count_distinct("url")).first()[0], 1))
+    sample = drawn.distinct().orderBy(*shuffled("url"), "blocked").limit(max_rows)
     terms = _ngram_hashes(url_host(F.col("url")), url_path(F.col("url")))
     examples = materialize(sample.select(terms.alias("terms"), F.col("blocked").cast("double").alias("label")))
     blocked, allowed = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
