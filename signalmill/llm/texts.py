@@ -31,7 +31,8 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 def document_key() -> Column:
     """What tells rows apart even if ``doc_id`` is null or used twice. Repeated rows share their key."""
     text_hash = F.xxhash64(whole_text(F.col("text")))
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash.alias("text_hash"))
+    # A stored key has nullable fields. Without the same type here, a join would shuffle once more to convert.
+    return F.struct("doc_id", text_hash).cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def char_ngrams(text: Column, size: int) -> Column:

@@ -9,7 +9,10 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.compare import assert_rows
+from signalmill.llm.selection import keep_documents
+from signalmill.llm.texts import document_key
+from signalmill.operators.execution import materialize
+from tests.compare import assert_rows, executed_plan
 from tests.llm.corpus import LONG_TEXT, documents
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -43,6 +46,11 @@ def test_each_stage_decides_on_odd_rows_and_keeps_their_columns(spark, name, sta
     assert_rows(result, documents(spark, EXPECTED[name], COLUMNS))
 
 
+def test_applying_decisions_shuffles_the_documents_once(odd_docs, as_if_large):
+    chosen = materialize(odd_docs.select(document_key().alias("key")))
+    assert executed_plan(keep_documents(odd_docs, chosen)).count("Exchange hashpartitioning") == 2
+
+
 def test_every_odd_row_is_packed(spark):
     sequences = corpus_pipeline.pack_sequences(spark, documents(spark, ROWS, COLUMNS), "unused")
     assert_rows(sequences.where("start = 0").select("doc_id"), [row[:1] for row in ROWS])
