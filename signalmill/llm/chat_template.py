@@ -7,6 +7,9 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalmill.functions.arrays import using
+from signalmill.llm.texts import whole_text
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -45,10 +48,10 @@ class ChatTemplate:
         """One row per conversation ``by``, from its turns' distinct ``position``, ``role`` and ``text``.
 
         It holds ``formatted`` and ``loss_spans``: the (``start``, ``end``) of each text of the trained role,
-        in code points from 0 with the end exclusive. A null role or text counts as empty. The ``carried``
-        columns, equal in all turns of a conversation, are passed on.
+        in code points from 0 with the end exclusive. A null role or text counts as empty, and bytes that are
+        no UTF-8 as U+FFFD. The ``carried`` columns, equal in all turns of a conversation, are passed on.
         """
-        role, text = (F.coalesce(F.col(column).cast("string"), F.lit("")) for column in ("role", "text"))
+        role, text = (whole_text(F.col(column)) for column in ("role", "text"))
         escaped = turns.select(*by, *carried, "position", role.alias("role"), self.escape(text).alias("text"))
         parts = F.lit(self.turn_start), self.escape(F.col("role")), F.lit(self.text_start), "text", F.lit(self.turn_end)
         end = F.sum(F.length("turn")).over(Window.partitionBy(*by).orderBy("position")) - len(self.turn_end)
@@ -75,10 +78,17 @@ class ChatTemplate:
         return F.transform(F.filter(chunks, lambda _, index: index > 0), turn)
 
     def loss_texts(self, formatted: Column, loss_spans: Column) -> Column:
-        """The unescaped texts under the loss mask."""
-        return F.transform(
-            loss_spans, lambda span: self.unescape(formatted.substr(span["start"] + 1, span["end"] - span["start"]))
-        )
+        """The unescaped texts under the loss mask, in time linear in the length of the conversation.
+
+        In UTF-8, each span would have to be found by counting from the start; in UTF-32 its place is known.
+        """
+
+        def cut(wide: Column, span: Column) -> Column:
+            # The character before the text comes along, or a leading U+FEFF would pass for a byte order mark.
+            piece = wide.substr(4 * span["start"] - 3, 4 * (span["end"] - span["start"] + 1))
+            return self.unescape(F.substr(F.decode(piece, "UTF-32"), F.lit(2)))
+
+        return using(F.encode(formatted, "UTF-32"), lambda wide: F.transform(loss_spans, lambda span: cut(wide, span)))
 
     def _opener_pattern(self) -> str:
         """Group 1 is the first character of a control string, whether or not backslashes follow it."""
