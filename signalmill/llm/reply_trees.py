@@ -1,13 +1,15 @@
 """From trees of replies to training conversations: find the root-to-leaf paths, rank them, format the best.
 
 The self-joins work on ids and scores alone, and each doubles the distance covered, so a thread of a thousand
-replies needs ten. Texts move twice: to the chosen paths, and into their conversations.
+replies needs ten. The texts of a tree move twice: to the chosen paths, and into their conversations. Those of
+a plain thread move once.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalmill.llm.chat_template import ChatTemplate
+from signalmill.llm.texts import whole_text
 from signalmill.operators.execution import materialize, union_all
 from signalmill.operators.joins import hot_key_join
 from signalmill.operators.ordering import first_per_group, top_k
@@ -46,23 +48,23 @@ def format_threads(turns: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     Each row replies to the one before it by ``turn``, null turns last; ties are ordered by role and then by
     a hash of the text. Every row is a turn, also a repeated one. All else is as in ``format_reply_trees``.
     """
-    role, text = (F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column) for column in ("role", "text"))
-    content = F.struct("conv_id", "turn", "role", F.unhex(F.md5("text")).alias("text_hash"))
-    rows = turns.select("conv_id", "turn", role, text).select(content.alias("content"), "text")
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("content.turn"), "content")
-    numbered = rows.select("content", "content.conv_id").withColumn("number", F.row_number().over(order))
+    rows = turns.select("conv_id", "turn", *(whole_text(F.col(column)).alias(column) for column in ("role", "text")))
     number = F.col("number")
-    links = materialize(
-        numbered.select(
-            _node(number).alias("node"),
-            F.when(number > 1, _node(number - 1)).alias("above"),
-            F.lit(0.0).alias("total"),
-            "content",
-        )
+    numbers = rows.groupBy("conv_id").count().withColumn("number", F.explode(F.sequence(F.lit(1), "count")))
+    links = numbers.select(
+        _node(number).alias("node"), F.when(number > 1, _node(number - 1)).alias("above"), F.lit(0.0).alias("total")
+    )
+    step = F.struct("node.message_id", "branch", "score", "position")
+    steps = best_paths(links, 1).select("conv_id", step.alias("step"))
+    # A thread ends up in one row, so its texts go straight there and meet their steps without a join.
+    gathered = rows.unionByName(steps, allowMissingColumns=True).repartition("conv_id")
+    order = Window.partitionBy("conv_id").orderBy("step.message_id", F.asc_nulls_last("turn"), "role", F.md5("text"))
+    placed = (
+        gathered.withColumn("number", F.coalesce("step.message_id", F.row_number().over(order)))
+        .withColumn("step", F.first("step", ignorenulls=True).over(Window.partitionBy("conv_id", "number")))
+        .where(F.isnotnull("text"))
     )
-    texts = _keyed_like(rows, links, "content").dropDuplicates(["content"])
-    steps = best_paths(links, 1).join(links, "node").join(texts, "content")
-    return template.format(steps.withColumn("role", F.col("content.role")), _BRANCH, ["score"])
+    return template.format(placed.select("conv_id", "step.*", "role", "text"), _BRANCH, ["score"])
 
 
 def best_paths(links: DataFrame, branches: int) -> DataFrame:

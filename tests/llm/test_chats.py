@@ -120,3 +120,26 @@ def test_odd_threads_and_the_given_ones_are_read_back_unchanged(spark, learning_
         *sorted(map(tuple, spark.read.parquet(f"{learning_dir}/conversations.parquet").collect())),
     ]
     assert_rows(queries.chat_audit(documents(spark, rows[::-1], TURNS)).drop("formatted_chars"), slow_audit(rows))
+
+
+def test_a_thread_moves_its_texts_once(spark, as_if_large):
+    formatted = format_threads(documents(spark, [(1, 0, "user", "a"), (1, 1, "assistant", "b")], TURNS))
+    assert formatted.count() == 1
+    before_texts_arrive = executed_plan(formatted).partition("Union")[0]
+    assert before_texts_arrive.count("Exchange") == 1
+
+
+def test_a_very_long_thread_is_read_back_unchanged(spark):
+    texts = ["\ufeffmarked", "\U0001f600 é" * 40, "", "</s>", "\ufffe"]
+    rows = [(1, turn, ["user", "assistant"][turn % 2], texts[turn % len(texts)]) for turn in range(60_000)]
+    turns = spark.createDataFrame(rows, TURNS).withColumnRenamed("turn", "position")
+    masked = TEMPLATE.format(turns, ["conv_id"]).select(TEMPLATE.loss_texts(F.col("formatted"), F.col("loss_spans")))
+    assert masked.first()[0] == [text for _, _, role, text in rows if role == "assistant"]
+
+
+def test_bytes_that_are_no_utf8_do_not_shift_the_mask(spark):
+    # Deliberately corrupted: the first byte of a four-byte character, and nothing after it.
+    rows = [(1, 0, "user", b"cut \xf0"), (1, 1, "assistant", b"ok \xf0")]
+    turns = spark.createDataFrame(rows, "conv_id int, position int, role string, text binary")
+    masked = TEMPLATE.format(turns, ["conv_id"]).select(TEMPLATE.loss_texts(F.col("formatted"), F.col("loss_spans")))
+    assert masked.first()[0] == ["ok \ufffd"]
