@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalmill.operators.execution import materialize
+
 # A key is hot if it holds more than one in this many rows, so fewer than this many keys can be hot.
 HOT_KEY_RATIO = 4096
 MIN_HOT_ROWS = 256
@@ -35,6 +37,18 @@ def broadcast_if_few(lookup: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(lookup) if lookup.count() <= limit else lookup
 
 
+def dimension_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", limit: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Join computed, skewed ``rows`` to a stored ``lookup`` of narrow rows, one per key.
+
+    A lookup of at most ``limit`` rows is broadcast. For a larger one the rows are stored and their hot keys split off.
+    """
+    if lookup.count() <= limit:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return hot_key_join(materialize(rows), lookup, on, how)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", match_nulls: bool = False
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.operators.execution import in_parallel, materialize, together, union_all
-from signalmill.operators.joins import lookup_join
+from signalmill.operators.joins import dimension_join, lookup_join
 from signalmill.plans.crm.tables import CONSTRAINTS, Constraints, children, stored_name
 from signalmill.sources.csv import read_csv
 from signalmill.sources.store import Store
@@ -61,7 +61,7 @@ def with_outcomes(
     faults += [F.when(~F.col(name).isin(*values), "invalid") for name, values in constraints.allowed.items()]
     if constraints.parent:
         link = CONSTRAINTS[constraints.parent].key
-        rows = rows.join(parents.select(link, F.lit(True).alias("has_parent")), link, "left")
+        rows = dimension_join(rows, parents.select(link, F.lit(True).alias("has_parent")), [link])
         faults.append(F.when(F.isnotnull(link) & F.isnull("has_parent"), "orphan"))
     rows = rows.withColumn("outcome", F.coalesce(*faults, F.lit(LOADED)))
     if constraints.unique:

@@ -1,6 +1,7 @@
+import pytest
 from pyspark.sql import functions as F
 
-from signalmill.operators.joins import broadcast_if_few, hot_key_join, lookup_join, with_presence
+from signalmill.operators.joins import broadcast_if_few, dimension_join, hot_key_join, lookup_join, with_presence
 from tests.compare import assert_rows, executed_plan
 
 
@@ -37,6 +38,20 @@ def test_hot_keys_and_null_keys_stay_spread_over_the_tasks(spark, as_if_large, c
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 5_000
 
 
+@pytest.mark.parametrize("limit", [60_000, 59_999], ids=["broadcast", "too large"])
+def test_a_hot_key_stays_spread_whatever_the_size_of_the_dimension(spark, as_if_large, configure, limit):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    rows = spark.range(90_000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    lookup = spark.range(60_000).selectExpr("id AS key", "id + 1 AS value")
+    joined, plain = dimension_join(rows, lookup, ["key"], limit=limit), rows.join(lookup, "key", "left")
+
+    def most_hot_rows_in_a_task(result) -> int:
+        return max(row[1] for row in result.groupBy(F.spark_partition_id()).agg(F.count_if(result.key == 0)).collect())
+
+    assert_rows(joined.agg(F.count("*"), F.sum("value")), plain.agg(F.count("*"), F.sum("value")))
+    assert (most_hot_rows_in_a_task(joined), most_hot_rows_in_a_task(plain)) == (7_500, 30_000)
+
+
 def test_only_a_table_counted_as_small_is_broadcast(spark, as_if_large):
     rows, lookup = spark.range(100), spark.range(10)
     assert "BroadcastHashJoin" in executed_plan(rows.join(broadcast_if_few(lookup, 10), "id"))
