@@ -1,5 +1,6 @@
 """Cleaning, comparing and tokenising text."""
 
+import json
 import string
 import unicodedata
 
@@ -27,6 +28,7 @@ _FOLDS = {
     for character in filter(unicodedata.decomposition, map(chr, range(0x80, 0x20000)))
     if (folded := unicodedata.normalize("NFKD", character).encode("ascii", "ignore").decode())
 }
+_PAGE_BITS = 8
 
 
 def strip_markup(text: Column) -> Column:
@@ -40,17 +42,14 @@ def strip_markup(text: Column) -> Column:
 def ascii_fold(text: Column) -> Column:
     """Decompose accents, ligatures and wide letters (NFKD) and drop whatever is not ASCII then.
 
-    Runs of ASCII pass as they are. ``translate`` can only give one character for another, so it turns each
-    other character into the one whose code, counted from 0x80, is the number of its folded form.
+    Runs of ASCII pass as they are. Every other character is looked up by its code in a constant table.
     """
-    forms = sorted({"", *_FOLDS.values()})
-    numerals = {form: chr(0x80 + number) for number, form in enumerate(forms)}
-    table = dict.fromkeys(numerals.values(), "") | _FOLDS
+    pages = F.from_json(F.lit(json.dumps(_fold_pages(), separators=",:")), "array<array<string>>")
 
     def folded(piece: Column) -> Column:
-        numeral = F.translate(piece, "".join(table), "".join(numerals[form] for form in table.values()))
-        form = F.get(F.split(F.lit("\n".join(forms)), "\n"), F.ascii(numeral) - 0x80)
-        return F.when(F.ascii(piece) < 0x80, piece).otherwise(form)
+        code = F.ascii(piece)
+        form = F.get(F.get(pages, F.shiftright(code, _PAGE_BITS)), code % (1 << _PAGE_BITS))
+        return F.when(code < 0x80, piece).otherwise(form)
 
     return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(r"(?s)[\x00-\x7F]++|."), 0), folded), "")
 
@@ -89,3 +88,12 @@ def word_count(text: Column) -> Column:
 def is_blank(text: Column) -> Column:
     """True for null and for nothing but Unicode white space."""
     return text.isNull() | ~text.rlike(f"[^{_WHITE_SPACE}]")
+
+
+def _fold_pages() -> list[list[str]]:
+    """The folded forms by page of code points and place on the page. A page ends with its last form."""
+    pages = [[] for _ in range((ord(max(_FOLDS)) >> _PAGE_BITS) + 1)]
+    for character, form in _FOLDS.items():
+        number, place = divmod(ord(character), 1 << _PAGE_BITS)
+        pages[number] += [""] * (place - len(pages[number])) + [form]
+    return pages
