@@ -16,12 +16,18 @@ POSTING_SKILLS = "hiring/posting_skills"
 PROCESSED_SIGHTINGS = "hiring/processed_sightings"
 
 PATH_SEPARATOR = " > "
-SNIPPET_LENGTH = 40
+CONTEXT_WORDS = 5
 
 # A name is mentioned only where none of these touches it, so that 'c' is not found in 'c++' or 'music'.
 # Before lower-casing, they include the Kelvin sign.
 _NAME_CHARACTER = f"[{LOWER_ALPHANUMERIC}+#]"
-_NAME_CHARACTER_IN_ANY_CASE = f"[{LOWER_ALPHANUMERIC}{string.ascii_uppercase}+#]|\N{KELVIN SIGN}"
+_NAME_CHARACTER_IN_ANY_CASE = f"[{LOWER_ALPHANUMERIC}{string.ascii_uppercase}+#\N{KELVIN SIGN}]"
+
+# A word reaches from one place where a name could begin to the next.
+_WORD = f"(?s)(?=[^ ]){_NAME_CHARACTER_IN_ANY_CASE}*+.? *+"
+
+# First words are hashed into this many slots, which bounds their broadcast for a taxonomy of any size.
+_SLOTS = 1 << 20
 
 
 def skill_forms(taxonomy: DataFrame) -> DataFrame:
@@ -36,16 +42,23 @@ def skill_forms(taxonomy: DataFrame) -> DataFrame:
 def skill_mentions(postings: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """In place of ``description``, one row per form found in it: skill, ``place`` and ``snippet``.
 
-    Every place where a name could begin yields a short snippet, which is joined to the forms on its
-    first word. The work grows with the text and not with the taxonomy, and streams can use it too.
+    Each word is looked up among the forms' first words, and only a hit gets a snippet, which is then joined
+    to the forms. The work grows with the text and not with the taxonomy, and streams can use it too.
     """
-    forms = materialize(skill_forms(taxonomy).withColumn("first_word", _first_word("form")))
-    reach = max(forms.agg(F.max(F.length("form"))).first()[0] or 0, SNIPPET_LENGTH)
-    starts = F.lit(f"(?s)(?<!{_NAME_CHARACTER_IN_ANY_CASE})(?=([^ ].{{0,{reach}}}+)).")
+    forms = materialize(skill_forms(taxonomy).withColumn("first_word", _first_word(F.col("form"))))
+    slot = F.hash("first_word").bitwiseAND(_SLOTS - 1).alias("slot")
+    slots = forms.groupBy(slot).agg((F.max(F.regexp_count("form", F.lit(_WORD))) + CONTEXT_WORDS).alias("reach"))
     carried = [column for column in postings.columns if column != "description"]
-    snippets = F.posexplode(F.regexp_extract_all("description", starts, 1)).alias("place", "snippet")
-    places = postings.select(*carried, snippets).withColumn("lowered", F.lower("snippet"))
-    candidates = places.withColumn("first_word", _first_word("lowered")).join(broadcast_if_few(forms), "first_word")
+    hits = (
+        postings.select(*carried, F.regexp_extract_all("description", F.lit(_WORD), 0).alias("words"))
+        .select("*", F.posexplode_outer("words").alias("place", "word"))
+        .withColumn("first_word", _first_word(F.lower("word")))
+        .select("*", slot)
+        .join(F.broadcast(slots), "slot")
+    )
+    snippet = F.rtrim(F.array_join(F.slice("words", F.col("place") + 1, F.col("reach")), ""))
+    places = hits.select(*carried, "place", "first_word", snippet.alias("snippet"))
+    candidates = places.withColumn("lowered", F.lower("snippet")).join(broadcast_if_few(forms), "first_word")
     following = F.substring("lowered", F.length("form") + 1, 1)
     mentions = candidates.where(F.col("lowered").startswith(F.col("form")) & ~following.rlike(_NAME_CHARACTER))
     return mentions.select(*carried, "skill_id", "skill_name", "place", "snippet")
@@ -86,6 +99,6 @@ def taxonomy_paths(taxonomy: DataFrame) -> DataFrame:
     return ancestry(taxonomy).join(taxonomy, "node_id").select("node_id", *columns, "in_cycle")
 
 
-def _first_word(text: str) -> Column:
+def _first_word(text: Column) -> Column:
     """Never null, so that a join does not compute it a second time just to rule nulls out."""
     return F.coalesce(F.regexp_extract(text, rf"(?s)\A(?:{_NAME_CHARACTER}+|.)", 0), F.lit(""))

@@ -38,6 +38,19 @@ def test_skills_match_whole_names_independently(table):
     assert_rows(found.select("skill_name", "frequency_mentioned"), [("Zed", 8), ("Zed++", 4)])
 
 
+def test_a_long_alias_is_found_and_widens_no_other_snippet(spark):
+    long_name = " ".join(["very"] * 40) + " long.net"
+    names = ["Go", long_name, "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}z"]
+    nodes = ({"node_id": at, "kind": "skill", "node_name": name, "is_active": True} for at, name in enumerate(names))
+    posting = {"posting_key": "a", "sighting_id": 1, "description": f"  GO, {long_name.upper()} {names[2]}"}
+    found = skills.posting_skills(
+        small_table(spark, [posting], "posting_key string, sighting_id bigint, description string"),
+        small_table(spark, nodes, SCHEMAS["skill_taxonomy"]),
+    )
+    expected = [(0, "GO," + " VERY" * skills.CONTEXT_WORDS), (1, f"{long_name.upper()} {names[2]}"), (2, names[2])]
+    assert_rows(found.select("skill_id", "context_snippet"), expected)
+
+
 def test_batches_merge_alike_in_any_order_and_when_repeated(store, table, data_dir):
     for remainder in (2, 0, 1, 2):
         postings.merge_sightings(store, table("job_postings").where(F.pmod("sighting_id", F.lit(3)) == remainder))
