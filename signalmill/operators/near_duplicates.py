@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.functions.batches import from_matrix, to_dense, unnest, used_indices
-from signalmill.operators.execution import materialize
-from signalmill.operators.joins import lookup_join
+from signalmill.operators.execution import computed_once, materialize
+from signalmill.operators.joins import broadcast_if_few, lookup_join
 from signalmill.operators.ordering import with_position
 from signalmill.operators.sampling import SEED
 
@@ -30,20 +30,31 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _TILE = ["leader", "seeker_block", "partner_block"]
 
 
+def bucket_index(documents: DataFrame, shape: tuple[int, int], seed: int = SEED) -> DataFrame:
+    """The ``id``, ``vector`` and ``buckets`` of each document that has terms.
+
+    ``documents`` has a unique bigint ``id`` and ``features``, a non-negative sparse vector of length one.
+    A row depends only on its own document, so an index of one ``band_shape`` and seed can be appended to.
+    """
+    vectors = computed_once(documents.select("id", F.unwrap_udt("features").alias("vector")))
+    return vectors.where(F.size("vector.indices") > 0).withColumn("buckets", _bucket_keys("vector", *shape, seed))
+
+
 def earliest_matches(
-    documents: DataFrame, threshold: float, after: int | None = None, seed: int = SEED, block_size: int = BLOCK_SIZE
+    index: DataFrame, threshold: float, after: int | None = None, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """(id, match, similarity) for the documents with cosine >= threshold to one with a smaller id.
 
-    ``documents`` has a unique bigint ``id`` and ``features``, a non-negative sparse vector of length
-    one. A match may be missed, rarely; a reported similarity is always exact. With ``after``, only
-    documents with a larger id look for a match, and buckets without one of them are left alone.
+    ``index`` is a stored ``bucket_index``. A match may be missed, rarely; a reported similarity is always
+    exact. With ``after``, only documents with a larger id look for a match, and only their buckets are grouped.
     """
-    if not 0.5 <= threshold <= 1:
-        raise ValueError(f"The threshold must lie between 0.5 and 1, not {threshold}")
-    vectors = materialize(documents.select("id", F.unwrap_udt("features").alias("vector")))
-    seeks = F.lit(True) if after is None else F.col("id") > after
-    members = _groups(vectors, threshold, seed, seeks)
+    vectors, entries = index.select("id", "vector"), index.select("id", F.explode("buckets").alias("bucket"))
+    seeks = F.lit(True)
+    if after is not None:
+        seeks = F.col("id") > after
+        touched = materialize(entries.where(seeks).select("bucket").distinct())
+        entries = entries.join(broadcast_if_few(touched), "bucket", "left_semi")
+    members = _groups(entries, seeks)
     best, waiting, blocks = None, members.where(seeks).withColumn("seat", F.col("position")), range(1)
     while True:
         found = _compared(_tiles(waiting, members, blocks, block_size), vectors, threshold)
@@ -59,15 +70,15 @@ def earliest_matches(
 
 def band_shape(document_count: int, threshold: float) -> tuple[int, int]:
     """Terms per bucket key, and keys per document. Longer keys keep chance meetings rare in larger corpora."""
+    if not 0.5 <= threshold <= 1:
+        raise ValueError(f"The threshold must lie between 0.5 and 1, not {threshold}")
     terms = min(max(math.ceil(math.log(document_count + 1, 20)), 4), 8)
     agreement = min(threshold**3, 0.9)
     return terms, math.ceil(math.log(MISS_RATE) / math.log(1 - agreement**terms))
 
 
-def _groups(vectors: DataFrame, threshold: float, seed: int, seeks: Column) -> DataFrame:
+def _groups(entries: DataFrame, seeks: Column) -> DataFrame:
     """(leader, id, position by id) for all documents that share a bucket. The leader is the earliest."""
-    keys = _bucket_keys(F.col("vector"), *band_shape(vectors.count(), threshold), seed)
-    entries = materialize(vectors.where(F.size("vector.indices") > 0).select("id", F.explode(keys).alias("bucket")))
     last_seeker = F.max(F.when(seeks, F.col("id")))
     buckets = entries.groupBy("bucket").agg(F.min("id").alias("leader"), last_seeker.alias("last"))
     shared = lookup_join(entries, buckets.where(F.col("last") > F.col("leader")), ["bucket"], "inner")
@@ -115,7 +126,7 @@ def _still_waiting(waiting: DataFrame, ahead: DataFrame, best: DataFrame) -> Dat
     return later.where(F.coalesce("match", "id") > F.col("next_id")).select("leader", "id", "position")
 
 
-def _bucket_keys(vector: Column, terms_per_key: int, keys: int, seed: int) -> Column:
+def _bucket_keys(vector: str, terms_per_key: int, keys: int, seed: int) -> Column:
     """Each key joins a few terms, drawn by squared weight in a race that is the same for all documents."""
 
     def draw_keys(vectors: pa.Array) -> pa.Array:

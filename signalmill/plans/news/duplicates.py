@@ -1,14 +1,17 @@
 """Flagging reprints: articles that nearly repeat an earlier one."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.operators.near_duplicates import earliest_matches
+from signalmill.operators.near_duplicates import band_shape, bucket_index, earliest_matches
 from signalmill.plans.news.preprocess import PROCESSED
 from signalmill.plans.news.terms import VOCABULARY, load_vocabulary
 from signalmill.sources.store import Store
 
 DUPLICATE_FLAGS = "news/duplicate_flags"
+DUPLICATE_INDEX = "news/duplicate_index"
 
 SIMILARITY_THRESHOLD = 0.85
 
@@ -17,25 +20,26 @@ def flag_near_duplicates(store: Store, threshold: float = SIMILARITY_THRESHOLD)
     """Store for every processed article whether it repeats an earlier one, which, and how closely.
 
     The flags are a narrow table beside the processed articles, so flagging never rewrites their text. While
-    vocabulary and threshold stay the same, only articles without a flag are checked.
+    vocabulary and threshold stay the same, only articles without a flag are checked, against a stored index.
+    That is built anew only when the corpus has grown so much that it needs longer bucket keys.
     """
     basis = {"vocabulary": store.latest(VOCABULARY).name, "threshold": threshold}
-    checked = None
-    if store.has(DUPLICATE_FLAGS):
-        same_basis = (F.col("vocabulary") == basis["vocabulary"]) & (F.col("threshold") == threshold)
-        checked = store.read(DUPLICATE_FLAGS).where(same_basis).agg(F.max("article_id")).first()[0]
     articles = store.read(PROCESSED)
-    features = load_vocabulary(store).vector("processed_text").alias("features")
-    matches = earliest_matches(articles.select(F.col("article_id").alias("id"), features), threshold, checked)
-    flags = articles.join(matches.toDF("article_id", "duplicate_of", "similarity"), "article_id", "left").select(
-        *("article_id", F.isnotnull("duplicate_of").alias("is_duplicate"), "duplicate_of", "similarity"),
-        *(F.lit(value).alias(name) for name, value in basis.items()),
-    )
-    if checked is None:
-        store.replace(DUPLICATE_FLAGS, flags)
-    else:
-        store.append(DUPLICATE_FLAGS, flags.where(F.col("article_id") > checked))
-    return store.read(DUPLICATE_FLAGS).drop(*basis)
+    shape = band_shape(articles.count(), threshold)
+
+    def index_rows(pending: DataFrame, _: int | None) -> DataFrame:
+        documents = pending.select("article_id", load_vocabulary(store).vector("processed_text"))
+        return bucket_index(documents.toDF("id", "features"), shape).withColumnRenamed("id", "article_id")
+
+    index = _extended(store, DUPLICATE_INDEX, articles, {**basis, "terms_per_key": shape[0]}, index_rows)
+
+    def flags(pending: DataFrame, checked: int | None) -> DataFrame:
+        matches = earliest_matches(index.withColumnRenamed("article_id", "id"), threshold, checked)
+        return pending.join(matches.toDF("article_id", "duplicate_of", "similarity"), "article_id", "left").select(
+            "article_id", F.isnotnull("duplicate_of").alias("is_duplicate"), "duplicate_of", "similarity"
+        )
+
+    return _extended(store, DUPLICATE_FLAGS, articles, basis, flags)
 
 
 def flagged_articles(store: Store) -> DataFrame:
@@ -47,3 +51,20 @@ def flagged_articles(store: Store) -> DataFrame:
     else:
         articles = articles.withColumn("duplicate_of", F.lit(None).cast("bigint"))
     return articles.withColumn("is_duplicate", F.isnotnull("duplicate_of"))
+
+
+def _extended(
+    store: Store, name: str, articles: DataFrame, basis: dict, derive: Callable[[DataFrame, int | None], DataFrame]
+) -> DataFrame:
+    """Bring a table derived from articles up to date; one made on another ``basis`` is replaced.
+
+    ``derive`` gets the articles after the last one in the table, and that one's id.
+    """
+    last = None
+    if store.has(name):
+        same_basis = F.struct(*basis) == F.struct(*(F.lit(value).alias(column) for column, value in basis.items()))
+        last = store.read(name).where(same_basis).agg(F.max("article_id")).first()[0]
+    pending = articles if last is None else articles.where(F.col("article_id") > last)
+    write = store.replace if last is None else store.append
+    write(name, derive(pending, last).withColumns({column: F.lit(value) for column, value in basis.items()}))
+    return store.read(name).drop(*basis)

@@ -3,14 +3,16 @@ import pytest
 from pyspark.ml.linalg import SparseVector
 
 from signalmill.operators import near_duplicates
-from signalmill.operators.near_duplicates import band_shape, earliest_matches
+from signalmill.operators.execution import materialize
+from signalmill.operators.near_duplicates import band_shape, bucket_index, earliest_matches
 
 TERMS = 2000
 
 
-def as_documents(spark, matrix: np.ndarray):
+def as_index(spark, matrix: np.ndarray):
     rows = [(number, SparseVector(TERMS, np.flatnonzero(row), row[row > 0])) for number, row in enumerate(matrix)]
-    return spark.createDataFrame(rows, ["id", "features"])
+    shape = near_duplicates.band_shape(len(rows), 0.85)
+    return materialize(bucket_index(spark.createDataFrame(rows, ["id", "features"]), shape))
 
 
 def normalised(rows) -> np.ndarray:
@@ -24,7 +26,7 @@ def text(random, length: int) -> np.ndarray:
 def check_against_all_pairs(spark, matrix: np.ndarray) -> None:
     similarities = np.tril(matrix @ matrix.T, -1)
     expected = {number: int(np.argmax(row >= 0.85)) for number, row in enumerate(similarities) if row.max() >= 0.85}
-    found = earliest_matches(as_documents(spark, matrix), 0.85, block_size=10).collect()
+    found = earliest_matches(as_index(spark, matrix), 0.85, block_size=10).collect()
     assert len({row.id for row in found}) == len(found)
     assert all(row.similarity >= 0.85 for row in found)
     assert [row.similarity for row in found] == pytest.approx([similarities[row.id, row.match] for row in found])
@@ -51,7 +53,7 @@ def test_a_large_group_of_copies_needs_one_wave_of_small_tiles(spark, monkeypatc
     compare = near_duplicates._compared
     monkeypatch.setattr(near_duplicates, "_compared", lambda tiles, *rest: waves.append(tiles) or compare(tiles, *rest))
     copies = normalised([text(np.random.default_rng(3), 30)] * 1000)
-    found = earliest_matches(as_documents(spark, copies), 0.85, block_size=10)
+    found = earliest_matches(as_index(spark, copies), 0.85, block_size=10)
     assert found.where("match = 0").count() == 999
     (tiles,) = waves
     assert [row["count"] for row in tiles.groupBy("seeker_block", "partner_block").count().collect()] == [20] * 100

@@ -123,6 +123,8 @@ class TestLearning:
             store.replace(preprocess.PROCESSED, arrived)
             flags = duplicates.flag_near_duplicates(store)
         assert len(store.folders(duplicates.DUPLICATE_FLAGS)) == 2
+        _, appended = store.folders(duplicates.DUPLICATE_INDEX)
+        assert min(column_values(store.spark.read.parquet(appended.path), "article_id")) >= 400
         earliest = "article_id, min(earlier_id), arg_min(similarity, earlier_id)"
         _, expected = expected_result(f"SELECT {earliest} FROM ({expected_sql.SIMILAR_PAIRS}) GROUP BY 1", learning_dir)
         assert expected and flags.count() == processed.count()
