@@ -43,7 +43,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     with DigestIndex(spark, scratch_folder(spark).path) as index:
         decisions = index.deduplicate(docs, delivery="documents")
-    return keep_documents(docs, decisions.where("kept"))
+    return keep_documents(docs, decisions, "kept")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null, empty and blank texts are one group.
     """
-    return keep_documents(docs, near_duplicate_groups(docs, shingle_words=4, radius=4).where("is_first"))
+    return keep_documents(docs, near_duplicate_groups(docs, shingle_words=4, radius=4), "is_first")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

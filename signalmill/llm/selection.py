@@ -4,9 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.llm.texts import document_key
+from signalmill.operators.execution import materialize
 
+# A key has 16 bytes, so a broadcast of this many stays within a few dozen megabytes.
+MAX_BROADCAST_KEYS = 500_000
 
-def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``key`` in ``chosen``. The texts are shuffled once."""
+
+def keep_documents(
+    docs: DataFrame, decisions: DataFrame, stays: str = "kept", max_broadcast_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each key that ``stays``.
+
+    ``decisions`` has a row for every row of ``docs``, with its ``key`` and that boolean column. The texts are
+    not shuffled at all if no row is repeated and at most ``max_broadcast_keys`` go, and otherwise once.
+    """
+    fates = decisions.groupBy("key").agg(F.bool_or(stays).alias("stays"), (F.count("*") > 1).alias("repeated"))
+    affected = materialize(fates.where(F.col("repeated") | ~F.col("stays")))
+    count, any_repeated = affected.agg(F.count("*"), F.bool_or("repeated")).first()
+    dropped = affected.where(~F.col("stays")).select("key")
     wrapped = docs.select(document_key().alias("key"), F.struct("*").alias("document"))
-    return wrapped.dropDuplicates(["key"]).join(chosen.select("key").distinct(), "key").select("document.*")
+    if any_repeated:
+        wrapped = wrapped.dropDuplicates(["key"])
+    if count <= max_broadcast_keys:
+        dropped = F.broadcast(dropped)
+    return wrapped.join(dropped, "key", "left_anti").select("document.*")

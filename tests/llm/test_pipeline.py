@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -47,8 +48,19 @@ def test_each_stage_decides_on_odd_rows_and_keeps_their_columns(spark, name, sta
 
 
 def test_applying_decisions_shuffles_the_documents_once(odd_docs, as_if_large):
-    chosen = materialize(odd_docs.select(document_key().alias("key")))
-    assert executed_plan(keep_documents(odd_docs, chosen)).count("Exchange hashpartitioning") == 2
+    decisions = materialize(odd_docs.select(document_key().alias("key"), F.isnotnull("text").alias("kept")))
+    kept = keep_documents(odd_docs, decisions, max_broadcast_keys=0)
+    assert executed_plan(kept).count("Exchange hashpartitioning") == 2
+    assert_rows(kept, {tuple(row) for row in odd_docs.collect() if row.text is not None})
+
+
+@pytest.mark.parametrize(("max_broadcast_keys", "shuffles"), [(10, 0), (9, 2)])
+def test_documents_are_not_shuffled_if_few_go(spark, as_if_large, max_broadcast_keys, shuffles):
+    docs = documents(spark, [(number, f"text {number}") for number in range(30)])
+    decisions = docs.select(document_key().alias("key"), (F.col("doc_id") >= 10).alias("kept"))
+    kept = keep_documents(docs, decisions, max_broadcast_keys=max_broadcast_keys)
+    assert executed_plan(kept).count("Exchange hashpartitioning") == shuffles
+    assert_rows(kept, docs.where("doc_id >= 10"))
 
 
 def test_every_odd_row_is_packed(spark):
