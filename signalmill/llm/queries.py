@@ -35,7 +35,7 @@ URL_POLICY = (
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as 'kind:start:end', with counts and a digest of those that the base rules find."""
+    """Each document's matches as 'kind:start:end', with counts and a digest of those that the base rules find."""
     docs = spread(read_table(spark, data_dir, "documents"))
     kinds = [rule.kind for rule in BASE_RULES]
 
@@ -45,7 +45,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column | str) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return docs.select("doc_id", secret_spans(F.col("text")).alias("found")).select(
+    return docs.select("doc_id", secret_spans(F.col("text"), whole_matches=True).alias("found")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

@@ -17,6 +17,7 @@ from signalmill.llm.texts import map_texts
 from signalmill.llm.trigrams import TrigramIndex, trigram_query
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+_SPANS_DDL = "array<struct<kind: string, start: int, end: int>>"
 
 
 @dataclass(frozen=True)
@@ -31,11 +32,10 @@ class Rule:
     group: int = 0
     min_length: int = 1
 
-    def spans(self, text: str) -> Iterator[tuple[int, int]]:
+    def spans(self, text: str, whole_matches: bool = False) -> Iterator[tuple[int, int]]:
         for match in re.finditer(self.pattern, text, re.ASCII):
-            start, end = match.span(self.group)
-            if end - start >= self.min_length:
-                yield start, end
+            if match.end(self.group) - match.start(self.group) >= self.min_length:
+                yield match.span(0 if whole_matches else self.group)
 
 
 # Assigned credentials, cloud access key ids and long hexadecimal keys.
@@ -70,27 +70,27 @@ class Scanner:
         self._rules = [(rule, trigram_query(rule.pattern)) for rule in rules]
         self._trigrams = sorted(set().union(*(query.trigrams() for _, query in self._rules)))
 
-    def scan(self, texts: pa.StringArray) -> list[list[tuple[str, int, int]]]:
-        """The (kind, start, end) of each text's secrets."""
+    def scan(self, texts: pa.StringArray, whole_matches: bool = False) -> list[list[tuple[str, int, int]]]:
+        """The (kind, start, end) of each text's secrets, or of the whole matches that hold them."""
         index = TrigramIndex(texts, self._trigrams)
         found = [[] for _ in range(len(texts))]
         for rule, query in self._rules:
             for row in index.search(query).tolist():
-                found[row] += [(rule.kind, *span) for span in rule.spans(texts[row].as_py())]
+                found[row] += [(rule.kind, *span) for span in rule.spans(texts[row].as_py(), whole_matches)]
         return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
 
-def secret_spans(text: Column, rules: Sequence[Rule] = DEFAULT_RULES) -> Column:
+def secret_spans(text: Column, rules: Sequence[Rule] = DEFAULT_RULES, whole_matches: bool = False) -> Column:
     """The secrets in the whole text as an array of (``kind``, ``start``, ``end``), in code points from 0.
 
     The end is exclusive. Spans are ordered by start, ties by the order of the rules; those of different
     rules may overlap. A null or empty text has none. Each row is scanned on its own, so repeated rows give
     repeated results, an empty table an empty one, and no other column matters.
+
+    With ``whole_matches`` a span also covers what gave the secret away, such as the ``password=`` before it.
     """
     scanner = Scanner(rules)
-    return map_texts(
-        text, lambda texts: pa.array(scanner.scan(texts), _SPANS), "array<struct<kind: string, start: int, end: int>>"
-    )
+    return map_texts(text, lambda texts: pa.array(scanner.scan(texts, whole_matches), _SPANS), _SPANS_DDL)
 
 
 def redact_secrets(text: Column, rules: Sequence[Rule] = DEFAULT_RULES, mask: str = "[REDACTED]") -> Column:
