@@ -1,6 +1,6 @@
 """The bridge to Python for the few things that Spark has no function for."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
@@ -46,18 +46,24 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def used_indices(vectors: pa.Array) -> np.ndarray:
-    """The sorted indices at which any of the unwrapped sparse vectors has a value."""
-    return np.flatnonzero(np.bincount(vectors.field("indices").flatten().to_numpy()))
-
-
-def to_dense(vectors: pa.Array, kept: np.ndarray) -> np.ndarray:
-    """Unwrapped sparse vectors as the rows of a matrix that has a column for each kept index."""
-    column_of = np.full(vectors.field("size")[0].as_py(), -1, np.int32)
-    column_of[kept] = np.arange(len(kept))
+def sparse_entries(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row number, index and value of every entry of unwrapped sparse vectors."""
     rows, indices = unnest(vectors.field("indices"))
-    columns = column_of[indices.to_numpy()]
-    wanted = columns >= 0
-    matrix = np.zeros((len(vectors), len(kept)))
-    matrix[rows[wanted], columns[wanted]] = vectors.field("values").flatten().to_numpy()[wanted]
-    return matrix
+    return rows, indices.to_numpy(), vectors.field("values").flatten().to_numpy()
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+    """Cut batches that are sorted by integer ``keys`` anew, so that none of their bounded groups is split.
+
+    Each batch comes with the row numbers at which its groups start and the last one ends.
+    """
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*unfinished, batch])
+        changes = np.any([np.diff(rows[key].to_numpy()) for key in keys], axis=0)
+        starts = [0, *(np.flatnonzero(changes) + 1).tolist()]
+        if starts[-1]:
+            yield rows[: starts[-1]], starts
+        unfinished = [rows[starts[-1] :]]
+    for rows in unfinished:
+        yield rows, [0, len(rows)]

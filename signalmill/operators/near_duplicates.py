@@ -8,14 +8,15 @@ match than the one they have. A group of copies, however large, is done after th
 """
 
 import math
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.functions.batches import from_matrix, to_dense, unnest, used_indices
+from signalmill.functions.batches import from_matrix, sparse_entries, whole_groups
 from signalmill.operators.execution import computed_once, materialize
 from signalmill.operators.joins import broadcast_if_few, lookup_join
 from signalmill.operators.ordering import with_position
@@ -101,19 +102,34 @@ def _tiles(waiting: DataFrame, members: DataFrame, blocks: range, block_size: in
 
 
 def _compared(tiles: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    def first_matches(tile: pa.Table) -> pa.Table:
-        seekers, partners = tile.filter(tile["seeks"]), tile.filter(pc.invert(tile["seeks"])).sort_by("id")
-        own, other = seekers["vector"].combine_chunks(), partners["vector"].combine_chunks()
-        terms = np.intersect1d(used_indices(own), used_indices(other), assume_unique=True)
-        similarities = to_dense(own, terms) @ to_dense(other, terms).T
-        ids, partner_ids = seekers["id"].to_numpy(), partners["id"].to_numpy()
-        matches = (similarities >= threshold - 1e-12) & (partner_ids < ids[:, None])
-        rows = np.flatnonzero(matches.any(axis=1))
-        first = matches[rows].argmax(axis=1)
-        return pa.table({"id": ids[rows], "match": partner_ids[first], "similarity": similarities[rows, first]})
-
-    grouped = tiles.join(vectors, "id").groupBy(_TILE)
-    return grouped.applyInArrow(first_matches, "id bigint, match bigint, similarity double")
+    """Most tiles hold a handful of documents, so they cross over to Python in order and many at a time."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, bounds in whole_groups(batches, _TILE):
+            yield _first_matches(rows, bounds, threshold)
+
+    ordered = tiles.join(vectors, "id").repartition(*_TILE).sortWithinPartitions(*_TILE, "seeks", "id")
+    return ordered.mapInArrow(compare, "id bigint, match bigint, similarity double")
+
+
+def _first_matches(rows: pa.RecordBatch, bounds: list[int], threshold: float) -> pa.RecordBatch:
+    """Each seeker's earliest match within its tile. A tile lists its partners by id, and then its seekers."""
+    ids, seeks = rows["id"].to_numpy(), rows["seeks"].to_numpy(zero_copy_only=False)
+    owners, terms, weights = sparse_entries(rows["vector"])
+    offsets = np.searchsorted(owners, np.arange(len(rows) + 1))
+    partner, similarity = np.full(len(rows), -1), np.zeros(len(rows))
+    for start, end in pairwise(bounds):
+        entries, split = slice(offsets[start], offsets[end]), end - seeks[start:end].sum()
+        used, columns = np.unique(terms[entries], return_inverse=True)
+        matrix = np.zeros((end - start, len(used)))
+        matrix[owners[entries] - start, columns] = weights[entries]
+        similarities = matrix[split - start :] @ matrix[: split - start].T
+        matches = (similarities >= threshold - 1e-12) & (ids[start:split] < ids[split:end, None])
+        seekers = np.flatnonzero(matches.any(axis=1))
+        first = matches[seekers].argmax(axis=1)
+        partner[split + seekers], similarity[split + seekers] = start + first, similarities[seekers, first]
+    found = partner >= 0
+    return pa.record_batch({"id": ids[found], "match": ids[partner[found]], "similarity": similarity[found]})
 
 
 def _earliest(matches: DataFrame) -> DataFrame:
@@ -130,9 +146,8 @@ def _bucket_keys(vector: str, terms_per_key: int, keys: int, seed: int) -> Colum
     """Each key joins a few terms, drawn by squared weight in a race that is the same for all documents."""
 
     def draw_keys(vectors: pa.Array) -> pa.Array:
-        rows, indices = unnest(vectors.field("indices"))
-        terms = indices.to_numpy().astype(np.int64)
-        handicaps = (vectors.field("values").flatten().to_numpy() ** -2).astype(np.float32)
+        rows, indices, weights = sparse_entries(vectors)
+        terms, handicaps = indices.astype(np.int64), (weights**-2).astype(np.float32)
         starts, term_count = np.searchsorted(rows, np.arange(len(vectors))), vectors.field("size")[0].as_py()
         random = np.random.default_rng(seed)
         buckets = np.repeat(np.arange(1, keys + 1, dtype=np.uint64)[:, None], len(vectors), axis=1) * _MIXER

@@ -40,7 +40,8 @@ def test_edited_copies_are_found(spark, as_if_large):
     check_against_all_pairs(spark, normalised(random.permutation([*originals, *edits, *np.zeros((2, TERMS))])))
 
 
-def test_a_match_deep_in_a_crowded_bucket_is_found(spark, monkeypatch):
+def test_a_match_deep_in_a_crowded_bucket_is_found_although_tiles_span_batches(spark, monkeypatch, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     monkeypatch.setattr(near_duplicates, "band_shape", lambda *_: (1, 1))
     random = np.random.default_rng(2)
     template = text(random, 40)
