@@ -41,3 +41,15 @@ def test_every_file_gives_its_text_or_a_reason(spark, tmp_path):
         "broken.pdf": "unreadable",
         "_draft.txt": "hidden",
     }
+
+
+def test_small_files_are_read_many_to_a_task(spark, tmp_path):
+    for number in range(400):
+        (tmp_path / f"{number}.txt").write_text(f"note {number}")
+    settings = spark.conf.getAll
+
+    documents = read_documents(spark, str(tmp_path))
+
+    assert {row.source: row.text for row in documents.collect()} == {f"{n}.txt": f"note {n}" for n in range(400)}
+    assert len(documents.inputFiles()) <= spark.sparkContext.defaultParallelism + 1
+    assert documents.sparkSession is spark and spark.conf.getAll == settings
