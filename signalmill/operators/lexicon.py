@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.functions.arrays import ordered_list
-from signalmill.functions.batches import nest, unnest
+from signalmill.functions.batches import in_slices, nest, unnest
 
 MAX_SHIPPED_WORDS = 1_000_000
 
@@ -41,7 +41,7 @@ def _looked_up(tokens: Column, entries: pa.Table) -> Column:
         forms = pc.coalesce(lemmas.take(entry), flat).filter(kept)
         return nest(rows[kept.to_numpy(zero_copy_only=False)], forms, len(token_lists))
 
-    return F.arrow_udf(base_forms, "array<string>")(tokens)
+    return F.arrow_udf(in_slices(base_forms), "array<string>")(tokens)
 
 
 def _joined(documents: DataFrame, id_column: str, entries: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.arrays import ngrams
-from signalmill.functions.batches import nest, unnest
+from signalmill.functions.batches import in_slices, nest, unnest
 from signalmill.functions.numbers import rank_key
 from signalmill.functions.text import ascii_fold
 from signalmill.operators.execution import collect_bounded
@@ -108,7 +108,7 @@ class Vocabulary:
             entries = pa.StructArray.from_arrays(fields, ["term", "term_index", "tf", "weight"])
             return nest(cells.rows, entries, len(word_lists))
 
-        return F.arrow_udf(term_weights, _WEIGHTS_TYPE)(self.settings.words(F.col(text)))
+        return F.arrow_udf(in_slices(term_weights), _WEIGHTS_TYPE)(self.settings.words(F.col(text)))
 
     def vector(self, text: str) -> Column:
         """The same weights as a sparse MLlib vector."""
@@ -124,7 +124,7 @@ class Vocabulary:
             }
             return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-        return F.arrow_udf(term_vectors, VectorUDT())(self.settings.words(F.col(text)))
+        return F.arrow_udf(in_slices(term_vectors), VectorUDT())(self.settings.words(F.col(text)))
 
     def save(self, folder: Location) -> None:
         self.table(folder.spark).coalesce(1).write.parquet((folder / "terms").path)
