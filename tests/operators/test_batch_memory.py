@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from signalmill.operators import lexicon
+from signalmill.operators import lexicon, near_duplicates
 from signalmill.operators.tfidf import TermSettings, Vocabulary
 
 WORDS = pa.array([f"word{number:04d}" for number in range(5000)])
@@ -49,3 +49,7 @@ def test_weights_take_little_more_than_their_result(plain_functions, word_lists)
 def test_base_forms_are_looked_up_a_few_rows_at_a_time(plain_functions, word_lists):
     entries = pa.table({"word": WORDS[:100], "lemma": WORDS[100:200], "is_stop": np.arange(100) < 50})
     assert_lean_and_row_wise(lexicon._looked_up(F.col("tokens"), entries), word_lists, 8)
+
+
+def test_vectors_take_little_more_than_their_result(plain_functions, word_lists):
+    assert_lean_and_row_wise(VOCABULARY.vector("text"), word_lists, 40)
