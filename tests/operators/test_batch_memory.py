@@ -53,3 +53,11 @@ def test_base_forms_are_looked_up_a_few_rows_at_a_time(plain_functions, word_lis
 
 def test_vectors_take_little_more_than_their_result(plain_functions, word_lists):
     assert_lean_and_row_wise(VOCABULARY.vector("text"), word_lists, 40)
+
+
+def test_empty_missing_and_very_long_texts_keep_their_places(plain_functions, word_lists):
+    odd = pa.array([None, WORDS.to_pylist() * 30, [], None], word_lists.type)
+    vectors, peak = traced(VOCABULARY.vector("text"), pa.concat_arrays([odd, word_lists, odd]))
+    for ends in (vectors[:4], vectors[-4:]):
+        assert [len(vector["indices"]) for vector in ends] == [0, 5000, 0, 0]
+    assert len(vectors) == len(word_lists) + 8 and peak < 50
