@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.functions.batches import from_matrix, sparse_entries, whole_groups
+from signalmill.functions.batches import from_matrix, in_slices, sparse_entries, whole_groups
 from signalmill.operators.execution import computed_once, materialize
 from signalmill.operators.joins import broadcast_if_few, lookup_join
 from signalmill.operators.ordering import with_position
@@ -158,4 +158,4 @@ def _bucket_keys(vector: str, terms_per_key: int, keys: int, seed: int) -> Colum
             buckets[key] = (buckets[key] ^ winners.astype(np.uint32)) * _MIXER
         return from_matrix(buckets.view(np.int64).T)
 
-    return F.arrow_udf(draw_keys, "array<bigint>")(vector)
+    return F.arrow_udf(in_slices(draw_keys), "array<bigint>")(vector)

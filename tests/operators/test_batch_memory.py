@@ -61,3 +61,8 @@ def test_empty_missing_and_very_long_texts_keep_their_places(plain_functions, wo
     for ends in (vectors[:4], vectors[-4:]):
         assert [len(vector["indices"]) for vector in ends] == [0, 5000, 0, 0]
     assert len(vectors) == len(word_lists) + 8 and peak < 50
+
+
+def test_bucket_keys_are_drawn_a_few_rows_at_a_time(plain_functions, word_lists):
+    vectors = VOCABULARY.vector("text")(word_lists)
+    assert_lean_and_row_wise(near_duplicates._bucket_keys("vector", 2, 3, seed=1), vectors, 15)
