@@ -3,7 +3,9 @@ from itertools import product
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
+from signalmill.functions.batches import map_values
 from signalmill.operators import metrics
 from tests.compare import assert_rows
 
@@ -63,3 +65,16 @@ def test_regression_scores_have_no_r2_for_equal_labels(spark):
     rows = [("varied", 1.0, 2.0), ("varied", 5.0, 2.0), ("flat", 0.1, 0.1), ("flat", 0.1, 0.1)]
     scores = metrics.regression_scores(spark.createDataFrame(rows, ["kind", "label", "prediction"]), ["kind"])
     assert_rows(scores, [("varied", 2, 2.0, 5**0.5, -0.25), ("flat", 2, 0.0, 0.0, None)])
+
+
+def test_rows_are_scored_once_for_all_their_labels(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def score(number):
+        calls.add(1)
+        return [0.5, 0.3, 0.2] if number else None
+
+    probabilities = map_values(F.col("id"), score, "array<double>").alias("probabilities")
+    scores = metrics.one_against_rest(spark.range(5).select(F.lit("a").alias("label"), probabilities), LABELS)
+    assert sorted(scores.collect()) == sorted([("a", True, 0.5), ("b", False, 0.3), ("c", False, 0.2)] * 4)
+    assert calls.value == 5
