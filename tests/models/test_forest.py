@@ -1,11 +1,14 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from signalmill.models import forest, trees
+from signalmill.models import forest, selection, trees
 from signalmill.models.catalog import ModelSpec
 from signalmill.models.classifier import Classifier
+from signalmill.models.importance import ranked_features
 from signalmill.operators.execution import materialize
 from tests.compare import column_values
 
@@ -68,3 +71,11 @@ def test_a_split_lowers_the_impurity_as_far_as_any_could(class_weights):
 def test_each_tree_draws_its_own_bootstrap():
     first, second = (trees.times_drawn(np.arange(100_000), tree) for tree in range(2))
     assert (first.mean(), first.var(), np.corrcoef(first, second)[0, 1]) == pytest.approx((1, 1, 0), abs=0.02)
+
+
+def test_a_loaded_forest_stays_in_its_table_and_scores_alike(model, rows, store):
+    model.save(store.root / "model")
+    loaded = Classifier.load(store.root / "model")
+    assert all(store.root.path in file for file in loaded.machines[0].table.inputFiles())
+    assert sorted(loaded.score(rows.repartition(3)).collect()) == sorted(model.score(rows).collect())
+    assert loaded.score(rows.where("id < 0")).collect() == []
