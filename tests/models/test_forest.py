@@ -79,3 +79,12 @@ def test_a_loaded_forest_stays_in_its_table_and_scores_alike(model, rows, store)
     assert all(store.root.path in file for file in loaded.machines[0].table.inputFiles())
     assert sorted(loaded.score(rows.repartition(3)).collect()) == sorted(model.score(rows).collect())
     assert loaded.score(rows.where("id < 0")).collect() == []
+
+
+def test_a_forest_scored_a_few_trees_at_a_time_gives_the_same_votes(model, rows, monkeypatch):
+    at_once = sorted(model.score(rows).collect())
+    size = sum(column_values(model.machines[0].table, "bytes"))
+    monkeypatch.setattr(forest, "BYTES_PER_PASS", size // 3)
+    monkeypatch.setattr(forest, "BYTES_PER_BROADCAST", size // 7)
+    in_passes = replace(model, machines=[replace(model.machines[0])])
+    assert sorted(in_passes.score(rows).collect()) == at_once and len(in_passes.machines[0]._passes) == 3
