@@ -88,3 +88,12 @@ def test_a_forest_scored_a_few_trees_at_a_time_gives_the_same_votes(model, rows,
     monkeypatch.setattr(forest, "BYTES_PER_BROADCAST", size // 7)
     in_passes = replace(model, machines=[replace(model.machines[0])])
     assert sorted(in_passes.score(rows).collect()) == at_once and len(in_passes.machines[0]._passes) == 3
+
+
+def test_a_stored_forest_ranks_the_deciding_features_first(model, rows):
+    assert isinstance(model.machines[0], forest.StoredForest)
+    ranked = ranked_features(model, rows.where("fold = 0"), ["first", "second", "noise", "constant"], shuffles=2)
+    ranking = {row.feature: row for row in ranked.collect()}
+    assert sum(row.builtin_importance for row in ranking.values()) == pytest.approx(1)
+    assert {ranking["first"].importance_rank, ranking["second"].importance_rank} == {1, 2}
+    assert ranking["constant"].builtin_importance == 0 and abs(ranking["noise"].permutation_importance) < 0.01
