@@ -97,3 +97,10 @@ def test_a_stored_forest_ranks_the_deciding_features_first(model, rows):
     assert sum(row.builtin_importance for row in ranking.values()) == pytest.approx(1)
     assert {ranking["first"].importance_rank, ranking["second"].importance_rank} == {1, 2}
     assert ranking["constant"].builtin_importance == 0 and abs(ranking["noise"].permutation_importance) < 0.01
+
+
+def test_stored_forests_are_cross_validated_side_by_side(rows, monkeypatch):
+    monkeypatch.setattr(forest, "MAX_DRIVER_LEAVES", 0)
+    spec = replace(BALANCED, settings={"trees": 10})
+    (folds,) = selection.cross_validate([spec], rows, selection.auc_of("high"), folds=2)
+    assert len(folds.scores) == 2 and min(folds.scores) > 0.98
