@@ -53,3 +53,14 @@ def test_small_files_are_read_many_to_a_task(spark, tmp_path):
     assert {row.source: row.text for row in documents.collect()} == {f"{n}.txt": f"note {n}" for n in range(400)}
     assert len(documents.inputFiles()) <= spark.sparkContext.defaultParallelism + 1
     assert documents.sparkSession is spark and spark.conf.getAll == settings
+
+
+def test_word_files_are_extracted_many_to_a_task(spark, tmp_path):
+    for number in range(300):
+        with zipfile.ZipFile(tmp_path / f"{number}.docx", "w") as archive:
+            archive.writestr("word/document.xml", WORD_DOCUMENT)
+
+    documents = read_documents(spark, str(tmp_path))
+
+    assert [row.text for row in documents.collect()] == ["Keep R&D\t\nclose"] * 300
+    assert len(documents.inputFiles()) <= spark.sparkContext.defaultParallelism + 1
