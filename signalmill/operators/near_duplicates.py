@@ -27,6 +27,7 @@ MISS_RATE = 0.01
 BLOCK_SIZE = 512
 
 _WAVE_GROWTH = 8
+_TERMS_PER_PRODUCT = 2048
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _TILE = ["leader", "seeker_block", "partner_block"]
 
@@ -120,10 +121,8 @@ def _first_matches(rows: pa.RecordBatch, bounds: list[int], threshold: float) ->
     partner, similarity = np.full(len(rows), -1), np.zeros(len(rows))
     for start, end in pairwise(bounds):
         entries, split = slice(offsets[start], offsets[end]), end - seeks[start:end].sum()
-        used, columns = np.unique(terms[entries], return_inverse=True)
-        matrix = np.zeros((end - start, len(used)))
-        matrix[owners[entries] - start, columns] = weights[entries]
-        similarities = matrix[split - start :] @ matrix[: split - start].T
+        shape = end - split, split - start
+        similarities = _similarities(owners[entries] - start, terms[entries], weights[entries], *shape)
         matches = (similarities >= threshold - 1e-12) & (ids[start:split] < ids[split:end, None])
         seekers = np.flatnonzero(matches.any(axis=1))
         first = matches[seekers].argmax(axis=1)
@@ -132,6 +131,20 @@ def _first_matches(rows: pa.RecordBatch, bounds: list[int], threshold: float) ->
     return pa.record_batch({"id": ids[found], "match": ids[partner[found]], "similarity": similarity[found]})
 
 
+def _similarities(
+    owners: np.ndarray, terms: np.ndarray, weights: np.ndarray, seekers: int, partners: int
+) -> np.ndarray:
+    """A tile's seekers by its partners. Only some of its terms are laid out as a dense matrix at a time."""
+    used, columns = np.unique(terms, return_inverse=True)
+    similarities = np.zeros((seekers, partners))
+    for first in range(0, len(used), _TERMS_PER_PRODUCT):
+        own = (first <= columns) & (columns < first + _TERMS_PER_PRODUCT)
+        matrix = np.zeros((partners + seekers, min(len(used) - first, _TERMS_PER_PRODUCT)))
+        matrix[owners[own], columns[own] - first] = weights[own]
+        similarities += matrix[partners:] @ matrix[:partners].T
+    return similarities
+
+
 def _earliest(matches: DataFrame) -> DataFrame:
     return matches.groupBy("id").agg(F.min("match").alias("match"), F.min_by("similarity", "match").alias("similarity"))
 

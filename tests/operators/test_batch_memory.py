@@ -66,3 +66,11 @@ def test_empty_missing_and_very_long_texts_keep_their_places(plain_functions, wo
 def test_bucket_keys_are_drawn_a_few_rows_at_a_time(plain_functions, word_lists):
     vectors = VOCABULARY.vector("text")(word_lists)
     assert_lean_and_row_wise(near_duplicates._bucket_keys("vector", 2, 3, seed=1), vectors, 15)
+
+
+def test_a_tile_of_many_different_terms_is_not_laid_out_whole():
+    terms = [list(range(number * 100, number * 100 + 100)) for number in [*range(399), 7]]
+    vectors = [{"indices": own, "values": [0.1] * 100} for own in terms]
+    tile = pa.record_batch({"id": np.arange(400), "seeks": np.arange(400) >= 200, "vector": vectors})
+    matches, peak = traced(near_duplicates._first_matches, tile, [0, 400], 0.85)
+    assert matches.to_pylist() == [{"id": 399, "match": 7, "similarity": pytest.approx(1)}] and peak < 30
