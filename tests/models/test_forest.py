@@ -104,3 +104,12 @@ def test_stored_forests_are_cross_validated_side_by_side(rows, monkeypatch):
     spec = replace(BALANCED, settings={"trees": 10})
     (folds,) = selection.cross_validate([spec], rows, selection.auc_of("high"), folds=2)
     assert len(folds.scores) == 2 and min(folds.scores) > 0.98
+
+
+def test_the_trees_of_a_large_forest_reach_the_tasks_without_a_broadcast(spark, rows, monkeypatch):
+    priced = rows.withColumn("label", (F.col("id") % 97).cast("double"))
+    fitted = forest.StoredForest.fit({"trees": 6, "depth": 8, "bins": 32}, priced, 8000)
+    expected = sorted(fitted.with_votes(priced, "votes").collect())
+    monkeypatch.setattr(forest, "BYTES_PER_BROADCAST", 1000)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda _: pytest.fail("The trees went through the driver"))
+    assert sorted(replace(fitted).with_votes(priced, "votes").collect()) == expected
