@@ -103,3 +103,12 @@ class TestErrors:
     def test_ties_go_to_the_smaller_listing(self, predictions):
         extremes = errors.best_and_worst(predictions, count=2).select("side", "side_rank", "listing_id")
         assert_rows(extremes, [("best", 1, 1), ("best", 2, 2), ("worst", 1, 3), ("worst", 2, 1)])
+
+
+def test_the_audit_applies_a_saved_forest_without_broadcasting_it(spark, store, table, monkeypatch):
+    monkeypatch.setattr("signalmill.models.forest.MAX_DRIVER_LEAVES", 0)
+    monkeypatch.setattr("signalmill.models.forest.BYTES_PER_BROADCAST", 1)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda _: pytest.fail("The trees went through the driver"))
+    report = audit.audit_prices(store, table("property_listings"), [ModelSpec("random_forest", {"trees": 3})]).collect()
+    sizes = dict(ingest.read_properties(store).groupBy("state").count().collect())
+    assert report and all(row.num_predictions == sizes[row.state] for row in report)
