@@ -21,26 +21,32 @@ def permutation_importance(
     """Per ``feature_index``, the mean and deviation of the fall in accuracy when it is shuffled among the rows.
 
     A shuffle pairs the rows at equal positions in two pseudo-random orders. Each pair then yields one
-    variant per feature, with that value taken from the partner, and all variants are scored in one pass.
+    variant per feature in which the two differ, with that value taken from the partner, and all variants are
+    scored in one pass. Where the two agree, the row's own prediction stands.
     """
-    values = rows.select("id", "label", vector_to_array("features").alias("values"))
-    copies = values.withColumn("shuffle", F.explode(F.sequence(F.lit(1), F.lit(shuffles))))
-    correct = F.avg((F.col("label") == F.col("predicted")).cast("int"))
-    receivers, donors, baseline = together(
+    values = vector_to_array("features").alias("values")
+    copies = rows.select("id", values, F.explode(F.sequence(F.lit(1), F.lit(shuffles))).alias("shuffle"))
+    correct = (F.col("label") == F.col("predicted")).cast("int")
+    judged = materialize(model.score(rows).select("id", "label", values, correct.alias("was_correct")))
+    receivers, donors, (hits, total) = together(
         rows.sparkSession,
-        lambda: with_position(values, shuffled("id", seed)),
+        lambda: with_position(judged, shuffled("id", seed)),
         lambda: with_position(copies, shuffled("id", F.col("shuffle") + seed), ["shuffle"]),
-        lambda: model.score(rows).agg(correct).first()[0],
+        lambda: judged.agg(F.count_if(F.col("was_correct") == 1), F.count("was_correct")).first(),
     )
     pairs = receivers.join(donors.select("shuffle", "position", F.col("values").alias("donated")), "position")
-    chosen = F.col("feature_index")
+    chosen, each_feature = F.col("feature_index"), F.explode(F.sequence(F.lit(0), F.lit(feature_count - 1)))
     swapped = F.transform("values", lambda value, at: F.when(at == chosen, F.col("donated")[at]).otherwise(value))
     variants = (
         spread(materialize(pairs))
-        .withColumn("feature_index", F.explode(F.sequence(F.lit(0), F.lit(feature_count - 1))))
-        .select("shuffle", chosen, "label", array_to_vector(swapped).alias("features"))
+        .withColumn("feature_index", each_feature)
+        .where(F.col("values")[chosen] != F.col("donated")[chosen])
+        .select("shuffle", chosen, "label", "was_correct", array_to_vector(swapped).alias("features"))
     )
-    falls = model.score(variants).groupBy(chosen, "shuffle").agg((F.lit(baseline) - correct).alias("fall"))
+    changed = model.score(variants).select(chosen, "shuffle", (correct - F.col("was_correct")).alias("gained"))
+    unchanged = donors.where(F.col("position") == 1).select(each_feature, "shuffle", F.lit(0))
+    fall = F.try_divide(F.lit(hits), F.lit(total)) - F.try_divide(hits + F.sum("gained"), F.lit(total))
+    falls = changed.union(unchanged).groupBy(chosen, "shuffle").agg(fall.alias("fall"))
     return falls.groupBy(chosen).agg(
         F.avg("fall").alias("permutation_importance"), F.stddev_pop("fall").alias("permutation_std")
     )
