@@ -1,9 +1,11 @@
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from signalmill.models import boosting
 from signalmill.models.catalog import ModelSpec
+from signalmill.models.classifier import Classifier, fit_many
 from signalmill.models.regressor import Regressor
 from signalmill.operators.execution import materialize
 
@@ -45,3 +47,23 @@ def test_a_label_that_never_varies_is_predicted_without_a_split(rows, monkeypatc
     model = Regressor.fit(SPEC, rows.where("id < 3").withColumn("label", F.lit(0.1)), FILLS)
     assert by_id(model.predict(rows), "prediction") == pytest.approx(0.1)
     assert not model.machine.featureImportances.toArray().any()
+
+
+def test_classifiers_that_share_their_passes_equal_those_of_mllib(rows, store, monkeypatch):
+    flipped = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
+    label = ((F.col("label") > 2.5) != flipped).cast("string")
+    examples = rows.withColumns({"label": label, "features": array_to_vector(F.array(*FILLS))})
+    short, shallow = SPEC.variants({"trees": [2], "depth": [3, 2]})
+    fits = [(SPEC, F.col("fold") != 0), (shallow, F.col("fold") != 1)]
+    expected = fit_many(examples, [*fits, (short, F.col("fold") != 0)])
+    monkeypatch.setattr(boosting, "MIN_ROWS", 0)
+
+    models = fit_many(examples, fits)
+
+    for model, other in zip([*models, models[0].with_first_trees(short)], expected, strict=True):
+        assert isinstance(model.machines[0], boosting.BoostedTrees)
+        chances = by_id(model.score(examples), "probabilities")
+        assert chances == pytest.approx(by_id(other.score(examples), "probabilities"))
+        assert model.importances(len(FILLS)) == pytest.approx(other.importances(len(FILLS)))
+    models[0].save(store.root / "model")
+    assert Classifier.load(store.root / "model").machines == models[0].machines
