@@ -1,8 +1,8 @@
 """Cutting texts into overlapping chunks. Lengths count code points."""
 
-import re
-from collections import deque
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ def natural_chunks(text: Column, size: int = CHUNK_SIZE, overlap: int = CHUNK_OV
     _check(size, overlap)
 
     def chunks_of(whole: str) -> list[str]:
-        packed = _packed(_pieces(whole, SEPARATORS, size), size, overlap)
+        packed = _packed(whole, size, overlap)
         return [content for chunk in packed if (content := chunk.strip(" \t\n\r"))]
 
     return map_values(text, chunks_of, "array<string>")
@@ -41,27 +41,26 @@ def _check(size: int, overlap: int) -> None:
         raise ValueError(f"The overlap ({overlap}) must be at least 0 and less than the chunk size ({size})")
 
 
-def _pieces(text: str, separators: Sequence[str], size: int) -> Iterator[str]:
+def _piece_lengths(text: str, separators: Sequence[str], size: int) -> list[int]:
     """Cut after every first separator, and pieces that are still too long after the next ones."""
     if not separators:
-        yield from text
-        return
-    for piece in re.findall(f"(?s).*?{separators[0]}|.+", text):
-        if len(piece) <= size:
-            yield piece
-        else:
-            yield from _pieces(piece, separators[1:], size)
-
-
-def _packed(pieces: Iterator[str], size: int, overlap: int) -> Iterator[str]:
+        return [1] * len(text)
+    extra = len(separators[0])
+    lengths = [length + extra for length in map(len, text.split(separators[0]))]
+    lengths[-1] -= extra
+    if max(lengths) <= size:
+        return lengths
+    short = []
+    for length, end in zip(lengths, accumulate(lengths)):
+        short += [length] if length <= size else _piece_lengths(text[end - length : end], separators[1:], size)
+    return short
+
+
+def _packed(text: str, size: int, overlap: int) -> Iterator[str]:
     """Fill each chunk greedily, and begin the next with the last pieces of the previous one."""
-    chunk: deque[str] = deque()
-    length = 0
-    for piece in pieces:
-        if length + len(piece) > size:
-            yield "".join(chunk)
-            while length > min(overlap, size - len(piece)):
-                length -= len(chunk.popleft())
-        chunk.append(piece)
-        length += len(piece)
-    yield "".join(chunk)
+    bounds, first = list(accumulate(_piece_lengths(text, SEPARATORS, size), initial=0)), 0
+    while (beyond := bisect_right(bounds, bounds[first] + size, first)) < len(bounds):
+        end = bounds[beyond - 1]
+        yield text[bounds[first] : end]
+        first = bisect_left(bounds, max(end - overlap, bounds[beyond] - size), first)
+    yield text[bounds[first] :]

@@ -12,6 +12,7 @@ from signalmill.functions.batches import map_values
 BINARY_TYPES = ("pdf", "docx")
 
 _WORD = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
+_PARAGRAPH, _RUN, _TEXT = (f"{_WORD}{name}" for name in ("p", "r", "t"))
 _WORD_BREAKS = {f"{_WORD}tab": "\t", f"{_WORD}br": "\n", f"{_WORD}cr": "\n"}
 
 
@@ -33,14 +34,12 @@ def _docx_text(content: bytes) -> str:
     """The paragraphs that are not blank, one per line."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         document = ElementTree.fromstring(archive.read("word/document.xml"))
-    paragraphs = (
-        "".join(
-            part.text or "" if part.tag == f"{_WORD}t" else _WORD_BREAKS.get(part.tag, "")
-            for part in paragraph.iterfind(f".//{_WORD}r/*")
-        )
-        for paragraph in document.iter(f"{_WORD}p")
-    )
-    return "\n".join(paragraph for paragraph in paragraphs if paragraph.strip())
+    return "\n".join(filter(str.strip, map(_paragraph_text, document.iter(_PARAGRAPH))))
+
+
+def _paragraph_text(paragraph: ElementTree.Element) -> str:
+    parts = [part for run in paragraph.iter(_RUN) for part in run]
+    return "".join([part.text or "" if part.tag == _TEXT else _WORD_BREAKS.get(part.tag, "") for part in parts])
 
 
 def _pdf_text(content: bytes) -> str:

@@ -1,8 +1,10 @@
+import cProfile
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from signalmill.functions import chunks as chunking
 from signalmill.functions.chunks import fixed_chunks, natural_chunks
 
 SIZE, OVERLAP = 20, 6
@@ -47,3 +49,11 @@ def test_natural_chunks_follow_the_rules(apply):
 def test_the_overlap_must_leave_room_to_advance(spark, chunker):
     with pytest.raises(ValueError, match="overlap"):
         chunker(F.col("text"), 10, 10)
+
+
+def test_a_long_line_is_packed_without_a_call_per_word(monkeypatch):
+    monkeypatch.setattr(chunking, "map_values", lambda text, function, _: function(text))
+    with cProfile.Profile() as profile:
+        found = natural_chunks("word " * 14_020)
+    assert found == [" ".join(["word"] * 160)] * 100
+    assert sum(entry.callcount for entry in profile.getstats()) < 2000
