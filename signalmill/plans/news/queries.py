@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from signalmill.operators.execution import spread
 from signalmill.plans.news import categories, duplicates, editorial, ingest, preprocess, refresh, terms, topics
+from signalmill.session import SMALL_BATCHES, session_with
 from signalmill.sources.store import Store
 from signalmill.sources.tables import SNAPSHOT_TIME, read_table
 
@@ -153,6 +154,7 @@ def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_processed(spark: SparkSession, data_dir: str) -> Store:
     """A store with just what the later steps read, written in one pass over the archive."""
+    spark = session_with(spark, SMALL_BATCHES)
     store = Store.temporary(spark)
     processed = preprocess.preprocess_articles(_articles(spark, data_dir), _lexicon(spark, data_dir))
     store.append(preprocess.PROCESSED, processed.select("article_id", "processed_text", "token_count", "category"))
