@@ -38,3 +38,8 @@ def long_articles(spark, tmp_path, monkeypatch):
 def test_tuning_takes_long_articles_in_small_batches(long_articles):
     search = queries.topic_grid_search(*long_articles).collect()
     assert [(row.train_rows, row.mean_score) for row in search] == [(160, 1.0)] * 4
+
+
+def test_evaluation_takes_long_articles_in_small_batches(long_articles):
+    report = queries.topic_model_evaluation(*long_articles).collect()
+    assert [(row.support, row.true_positives) for row in report] == [(100, 100)] * 2
