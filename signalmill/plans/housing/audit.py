@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from signalmill.models.catalog import ModelSpec
 from signalmill.operators.execution import union_all
+from signalmill.operators.joins import never_broadcast
 from signalmill.plans.housing import errors, features, ingest, model
 from signalmill.sources.store import Store
 
@@ -32,5 +33,5 @@ def accuracy_by_state(
     if (latest := own.agg(F.max(run)).first()[0]) is None:
         raise FileNotFoundError(f"The store holds no predictions of '{model_name}' in version '{version}'")
     states = ingest.read_properties(store).select("property_id", "state")
-    located = own.where(run == latest).drop("state").join(states, "property_id")
+    located = own.where(run == latest).drop("state").join(never_broadcast(states), "property_id")
     return errors.most_accurate_states(located, count).select(F.lit(model_name).alias("model_name"), "*")

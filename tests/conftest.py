@@ -1,11 +1,13 @@
 """The session, data and store that the tests share."""
 
 import os
+import re
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from signalmill.session import build_session
 from signalmill.sources.store import Store
@@ -74,3 +76,17 @@ def configure(spark):
 def as_if_large(configure):
     """Plan as for large data: nothing is broadcast and small partitions are not merged."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def broadcast_keys(monkeypatch) -> set[str]:
+    """The key columns of the broadcast joins that are planned for all tables written during one test."""
+    keys, write = set(), DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, path: str) -> None:
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        keys.update(re.findall(r"(\w+)#\d+", " ".join(re.findall("BroadcastHashJoin.*", plan))))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return keys

@@ -112,3 +112,8 @@ def test_the_audit_applies_a_saved_forest_without_broadcasting_it(spark, store,
     report = audit.audit_prices(store, table("property_listings"), [ModelSpec("random_forest", {"trees": 3})]).collect()
     sizes = dict(ingest.read_properties(store).groupBy("state").count().collect())
     assert report and all(row.num_predictions == sizes[row.state] for row in report)
+
+
+def test_the_audit_gathers_no_table_of_properties_on_the_driver(store, table, broadcast_keys):
+    report = store.replace("report", audit.audit_prices(store, table("property_listings"), [ModelSpec("ridge")]))
+    assert report.count() and broadcast_keys and "property_id" not in broadcast_keys
