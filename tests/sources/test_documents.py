@@ -1,6 +1,10 @@
 import zipfile
 
+import pytest
+from pyspark.sql import DataFrameReader
+
 from signalmill.sources.documents import read_documents
+from signalmill.sources.location import Location
 
 WORD_DOCUMENT = """<w:document xmlns:w="http://schemas.openxmlformats.org/wordprocessingml/2006/main"><w:body>
 <w:p><w:pPr><w:tabs><w:tab/></w:tabs></w:pPr><w:r><w:t>Keep </w:t></w:r><w:r><w:t>R&amp;D</w:t><w:tab/></w:r></w:p>
@@ -64,3 +68,24 @@ def test_word_files_are_extracted_many_to_a_task(spark, tmp_path):
 
     assert [row.text for row in documents.collect()] == ["Keep R&D\t\nclose"] * 300
     assert len(documents.inputFiles()) <= spark.sparkContext.defaultParallelism + 1
+
+
+def test_tasks_find_the_same_documents_without_a_listing_on_the_driver(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "50% of the notes"
+    (folder / "older").mkdir(parents=True)
+    for name in ("a b+c.txt", "100%.md", ".secret.txt", "_draft.txt", ".gone.txt.crc", "late.txt._COPYING_"):
+        (folder / name).write_text(f"About {name}")
+    (folder / "empty.txt").touch()
+    (folder / "link.txt").symlink_to(folder / "100%.md")
+    with_subfolder = read_documents(spark, str(folder)).collect()
+    (folder / "older").rmdir()
+    for owner, name in ((DataFrameReader, "load"), (Location, "file_count"), (Location, "glob")):
+        monkeypatch.setattr(owner, name, lambda *_: pytest.fail("The driver listed the folder"))
+
+    for path in (str(folder), f"file://{folder}/"):
+        assert sorted(read_documents(spark, path).collect()) == sorted(with_subfolder)
+    assert len(with_subfolder) == 6
+
+
+def test_an_empty_folder_has_no_documents(spark, tmp_path):
+    assert read_documents(spark, str(tmp_path)).collect() == []
