@@ -1,7 +1,9 @@
 import zipfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from signalmill.sources.documents import read_documents
 from signalmill.sources.location import Location
@@ -89,3 +91,24 @@ def test_tasks_find_the_same_documents_without_a_listing_on_the_driver(spark, tm
 
 def test_an_empty_folder_has_no_documents(spark, tmp_path):
     assert read_documents(spark, str(tmp_path)).collect() == []
+
+
+def test_large_word_files_reach_the_extraction_in_small_batches(spark, tmp_path, configure, monkeypatch):
+    for number in range(40):
+        with zipfile.ZipFile(tmp_path / f"{number}.docx", "w") as archive:
+            archive.writestr("word/document.xml", WORD_DOCUMENT)
+            archive.writestr("word/media/picture.bmp", bytes(1 << 20))
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "64m"})
+    arrow_udf = F.arrow_udf
+
+    def in_small_batches(function, result_type):
+        def checked(values: pa.Array) -> pa.Array:
+            if values.nbytes > 6e6:
+                raise MemoryError(f"A batch of {values.nbytes} bytes")
+            return function(values)
+
+        return arrow_udf(checked, result_type)
+
+    monkeypatch.setattr(F, "arrow_udf", in_small_batches)
+
+    assert [row.text for row in read_documents(spark, str(tmp_path)).collect()] == ["Keep R&D\t\nclose"] * 40
