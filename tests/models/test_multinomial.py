@@ -1,4 +1,8 @@
+import pickle
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -31,3 +35,29 @@ def test_many_regressions_reach_their_optimum_in_shared_passes(spark, monkeypatc
         assert errors.mean(axis=0) == pytest.approx(0, abs=5e-4)
     scored = sorted(model.score(rows).select("id", "probabilities").collect())
     assert np.array([row.probabilities for row in scored]) == pytest.approx(chances)
+
+
+def test_a_task_packs_its_rows_in_bounded_memory(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, Vectors.sparse(100, [0], [1.0]))], ["id", "features"])
+    packers, map_in_arrow = [], type(rows).mapInArrow
+
+    def watched(frame, packer, schema):
+        packers.append(packer)
+        return map_in_arrow(frame, packer, schema)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", watched)
+    multinomial._groups(rows, F.lit(0), 30, [multinomial.Problem(None, F.lit(True))], 101)
+    row = {"label": 0, "learners": [True], "vector": {"indices": list(range(100)), "values": [0.1] * 100}}
+    batch = pa.RecordBatch.from_pylist([row] * 1000)
+
+    def group_sizes(batches):
+        return [len(pickle.loads(packed["group"][0].as_py()).labels) for packed in packers[0](iter(batches))]
+
+    tracemalloc.start()
+    try:
+        sizes, (_, peak) = group_sizes([batch] * 30), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert sum(sizes) == 30_000 and peak < 40e6
+    assert group_sizes([batch[:300]] * 100) == sizes
