@@ -7,9 +7,10 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from signalmill.models import classifier, multinomial
+from signalmill.models import classifier, multinomial, selection
 from signalmill.models.catalog import ModelSpec
 from signalmill.operators.execution import materialize
+from tests.compare import assert_rows
 
 
 def test_many_regressions_reach_their_optimum_in_shared_passes(spark, monkeypatch):
@@ -61,3 +62,22 @@ def test_a_task_packs_its_rows_in_bounded_memory(spark, monkeypatch):
 
     assert sum(sizes) == 30_000 and peak < 40e6
     assert group_sizes([batch[:300]] * 100) == sizes
+
+
+def test_a_learning_curve_scores_all_its_regressions_in_one_pass(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    features = random.random((400, 12)) * (random.random((400, 12)) < 0.2)
+    labels = (features @ random.normal(0, 3, (12, 3)) + random.gumbel(size=(400, 3))).argmax(axis=1)
+    vectors = [Vectors.sparse(12, own.nonzero()[0], own[own != 0]) for own in features]
+    records = [*zip(range(400), labels.astype(str).tolist(), vectors), (400, None, Vectors.dense(features[0]))]
+    rows = materialize(spark.createDataFrame(records, ["id", "label", "features"]))
+
+    def curve():
+        return selection.learning_curve(ModelSpec("logistic_regression"), rows, (50, 100), folds=2).collect()
+
+    with monkeypatch.context() as patch:
+        patch.setattr(multinomial, "MAX_COEFFICIENTS", 0)
+        one_by_one = curve()
+    monkeypatch.setattr(classifier.Classifier, "score", lambda *_: pytest.fail("A model made a pass of its own"))
+
+    assert_rows(curve(), one_by_one)
