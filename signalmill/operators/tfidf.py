Keep rare terms out of the tasks of keyword search

Symptom: In kb_keyword_search every task held all distinct words and word pairs of its split, so its hash table grew with the split until it had to spill, although only 5,000 terms are kept.
Evidence: On 0.51 GB the term count took up to 369 MB for a 16 MB split and shuffled 82.6 million rows. An executor reached 2,903 MB, and 3,006 MB on a repeat, above its 3,000 MB. Nothing spills yet at this size, so spill itself was not measured.
Fix: Vocabulary.fit(screen=True) first totals the terms by hash bucket, then counts only those in buckets full enough to hold a vocabulary term, which gives the same vocabulary. Keyword search uses it, and hands its texts to Python in the library's usual 4 MB batches.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1663 -> 1050 s, shuffle 3.08 -> 1.21 GB, spill 2.27 -> 0.00 GB, read 2.53 -> 3.31 GB, longest task 105 -> 28 s, peak JVM execution memory of a task 885 -> 51 MB; at 6 GB of input CPU 8379 -> 5884 s, shuffle 11.34 -> 0.69 GB, spill 13.19 -> 0.00 GB, read 15.36 -> 20.09 GB, longest task 156 -> 54 s, peak JVM execution memory of a task 885 -> 134 MB; with hot keys, at 1 GB of input CPU 404 -> 410 s, shuffle 0.68 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.61 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 235 -> 42 MB.

@@ -1,8 +1,9 @@
 """TF-IDF over words and word pairs, with sublinear term frequency, smoothed IDF and unit length.
 
-Fitting is one aggregation by term. The vocabulary has a fixed greatest size, so it travels to the
-tasks and weighing documents needs no shuffle, in batches and streams alike. MLlib's own IDF differs in
-its smoothing and has no sublinear frequencies.
+Fitting is one aggregation by term, before which a large corpus can be screened for the terms worth
+counting. The vocabulary has a fixed greatest size, so it travels to the tasks and weighing documents needs
+no shuffle, in batches and streams alike. MLlib's own IDF differs in its smoothing and has no sublinear
+frequencies.
 """
 
 import json
@@ -28,6 +29,9 @@ from signalmill.sources.location import Location
 
 MAX_STOP_WORDS = 100_000
 
+# Hash buckets for each place in a vocabulary. With far more buckets than places, most hold only rare terms.
+_BUCKETS_PER_TERM = 50
+
 _TERMS_SCHEMA = "term string, term_index int, doc_freq bigint, term_count bigint, idf double"
 _WEIGHTS_TYPE = "array<struct<term:string,term_index:int,tf:int,weight:double>>"
 
@@ -73,24 +77,17 @@ class Vocabulary:
         return len(self.terms)
 
     @classmethod
-    def fit(cls, documents: DataFrame, text: str, settings: TermSettings) -> "Vocabulary":
-        """Keep the most frequent terms among those that are neither too rare nor too common."""
+    def fit(cls, documents: DataFrame, text: str, settings: TermSettings, screen: bool = False) -> "Vocabulary":
+        """Keep the most frequent terms among those that are neither too rare nor too common.
+
+        With ``screen``, one more pass first rules out the rare terms, so that no task holds or shuffles them.
+        The vocabulary is the same. It suits a large corpus that is a stored table.
+        """
         document_count = documents.count()
         most_documents = int(Decimal(str(settings.max_document_share)) * document_count)
-        # A document lists its distinct terms and then all occurrences, so that one pass counts both.
         listed = documents.select(settings.terms(F.col(text)).alias("terms"))
-        listed = listed.withColumn("distinct", F.array_distinct("terms")).withColumn("kinds", F.size("distinct"))
-        entries = listed.select("kinds", F.posexplode(F.concat("distinct", "terms")).alias("position", "term"))
-        first = F.col("position") < F.col("kinds")
-        kept = (
-            entries.groupBy("term")
-            .agg(F.count_if(first).alias("doc_freq"), F.count_if(~first).alias("term_count"))
-            .where(F.col("doc_freq").between(settings.min_documents, most_documents))
-            .orderBy(F.desc("term_count"), "term")
-            .limit(settings.max_terms)
-            .toArrow()
-            .sort_by("term")
-        )
+        choose = _screened_terms if screen else _frequent_terms
+        kept = choose(listed, settings, most_documents).sort_by("term")
         idf = np.log((1 + document_count) / (1 + kept["doc_freq"].to_numpy())) + 1
         indexed = kept.add_column(1, "term_index", pa.array(np.arange(len(kept), dtype=np.int32)))
         return cls(settings, document_count, indexed.append_column("idf", pa.array(idf)))
@@ -151,6 +148,53 @@ def heaviest(weights: Column, count: int) -> Column:
     return F.slice(F.sort_array(keyed), 1, count)["entry"]
 
 
+def _frequent_terms(
+    listed: DataFrame, settings: TermSettings, most_documents: int, buckets: DataFrame | None = None
+) -> pa.Table:
+    """The most frequent eligible terms with their counts, out of all terms or those in the given ``buckets``."""
+    # A document lists its distinct terms and then all occurrences, so that one pass counts both.
+    listed = listed.withColumn("distinct", F.array_distinct("terms")).withColumn("kinds", F.size("distinct"))
+    entries = listed.select("kinds", F.posexplode(F.concat("distinct", "terms")).alias("position", "term"))
+    if buckets is not None:
+        entries = entries.join(F.broadcast(buckets), _bucket(settings) == F.col("bucket"), "left_semi")
+    first = F.col("position") < F.col("kinds")
+    return (
+        entries.groupBy("term")
+        .agg(F.count_if(first).alias("doc_freq"), F.count_if(~first).alias("term_count"))
+        .where(F.col("doc_freq").between(settings.min_documents, most_documents))
+        .orderBy(F.desc("term_count"), "term")
+        .limit(settings.max_terms)
+        .toArrow()
+    )
+
+
+def _screened_terms(listed: DataFrame, settings: TermSettings, most_documents: int) -> pa.Table:
+    """``_frequent_terms`` of all terms, found by counting only those in the fullest hash buckets.
+
+    No term occurs more often than all terms of its bucket together. So the result is exact once every bucket
+    that reaches the count of the last term kept has been counted. If the first choice of buckets misses some,
+    the second cannot, because further terms only raise that count.
+    """
+    # For a plain explode, Spark would make every list of terms again just to see whether it is empty.
+    occurrences = listed.select(F.explode_outer("terms").alias("term"))
+    totals = occurrences.groupBy(_bucket(settings).alias("bucket")).count().toArrow()
+    totals = totals.sort_by([("count", "descending")])
+    chosen = 2 * settings.max_terms
+    while True:
+        buckets = listed.sparkSession.createDataFrame(totals[:chosen].select(["bucket"]))
+        kept = _frequent_terms(listed, settings, most_documents, buckets)
+        is_full = 0 < len(kept) == settings.max_terms
+        least_count = pc.min(kept["term_count"]).as_py() if is_full else settings.min_documents
+        needed = np.count_nonzero(totals["count"].to_numpy() >= least_count)
+        if needed <= chosen:
+            return kept
+        chosen = needed
+
+
+def _bucket(settings: TermSettings) -> Column:
+    return F.pmod(F.hash("term"), F.lit(_BUCKETS_PER_TERM * max(settings.max_terms, 1)))
+
+
 class _Cells(NamedTuple):
     """The non-zero cells of a batch's document-term matrix, by row and then by term index."""
 

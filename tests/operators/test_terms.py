@@ -3,6 +3,7 @@ from math import hypot, log
 import pytest
 from pyspark.sql import functions as F
 
+from signalmill.operators.execution import small_table
 from signalmill.operators.lexicon import MAX_SHIPPED_WORDS, with_base_forms
 from signalmill.operators.tfidf import TermSettings, Vocabulary
 from tests.compare import assert_rows, column_values, executed_plan
@@ -50,3 +51,21 @@ def test_a_loaded_vocabulary_weighs_unseen_texts_without_a_shuffle(spark, store,
 def test_an_empty_vocabulary_gives_no_weights(spark):
     documents = spark.createDataFrame([("only once",)], ["text"])
     assert column_values(documents, Vocabulary.fit(documents, "text", TermSettings()).weights("text")) == [[]]
+
+
+ODD_TEXTS = [None, "", " ", "42", "caf\u00e9 cafe", *TEXTS, *TEXTS]
+TIED_TEXTS = [f"{letter * 3} {letter * 4}" for letter in "abcdefghijklmnopqrstuvwxyz"] * 2
+# The most frequent terms are all in too many documents or in just one.
+CROWDED_TEXTS = [f"one two three four five six {text}" for text in (*TEXTS, "solo act " * 50)]
+
+
+@pytest.mark.parametrize(
+    ("texts", "max_terms"),
+    [(ODD_TEXTS, 3), (ODD_TEXTS, 100), (TIED_TEXTS, 4), (CROWDED_TEXTS, 2), ([None, ""], 4), ([], 4)],
+    ids=["odd", "room to spare", "tied", "crowded", "no terms", "no documents"],
+)
+def test_screening_gives_the_same_vocabulary(spark, texts, max_terms):
+    documents = small_table(spark, ({"text": text} for text in texts), "text string")
+    settings = TermSettings(max_terms=max_terms, stop_words=["the"])
+    screened, plain = (Vocabulary.fit(documents, "text", settings, screen) for screen in (True, False))
+    assert screened == plain
