@@ -65,6 +65,26 @@ def test_table_and_quarantine_each_read_only_their_own_rows(spark, store, extrac
         assert store.read(load.quarantine_name(table)).columns == [*columns, "outcome", "row_count"]
 
 
+def test_outcomes_are_counted_without_another_pass(spark, store, extracts_dir):
+    counts = load.load_extracts(store, extracts_dir)
+
+    assert counts.inputFiles() == []
+    assert counts.dtypes == [("table_name", "string"), ("outcome", "string"), ("row_count", "bigint")]
+    expected = {
+        "crm_accounts": {"loaded": 1, "invalid": 1},
+        "crm_customers": {"loaded": 3, "repeated": 3, "missing": 2, "orphan": 1, "email_taken": 1},
+        "usage_events": {"loaded": EVENTS // 2, "orphan": EVENTS // 2},
+        "billing_invoices": {"loaded": 1},
+        "support_tickets": {"missing": 1},
+    }
+    assert_rows(counts, [(table, *count) for table, own in expected.items() for count in own.items()])
+
+
+def test_a_first_load_needs_no_pass_to_count_the_parents(spark, store, extracts_dir, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda rows: pytest.fail(f"Counted {rows.columns}"))
+    load.load_extracts(store, extracts_dir)
+
+
 def test_settling_emails_reads_the_customers_once(spark, extracts_dir):
     customers = read_csv(spark, f"{extracts_dir}/crm_customers.csv", SCHEMAS["crm_customers"])
     with recorded_stages(spark) as stages:
